@@ -1,0 +1,32 @@
+"""Where jobs write: a fresh folder under the shared checkpoint folder of the session.
+
+On a cluster ``spark.checkpoint.dir`` names a shared, durable folder every executor
+can reach; written tables and stream checkpoints go there, never to a machine-local
+temporary folder. Only when the session has no such setting (a local session, as
+in tests) is a local temporary folder created and set as the checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; set to a new local temporary folder only if unset."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    local = tempfile.mkdtemp(prefix="eventmart-")
+    spark.sparkContext.setCheckpointDir(local)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique path under the checkpoint folder for one job's output."""
+    return f"{checkpoint_root(spark)}/eventmart/{name}-{uuid.uuid4().hex}"
