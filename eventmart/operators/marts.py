@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import round_half_even, rounded_mean_even
-from eventmart.operators.clean import CLEAN_B_CTE
+from eventmart.operators.clean import CLEAN_B_CTE, CLEAN_UPLOADS_CTE
 from eventmart.operators.shapes import (
     desc_then_keys,
     previous_value,
@@ -20,7 +20,7 @@ from eventmart.operators.shapes import (
     trailing_frame,
     with_position,
 )
-from eventmart.sources.readers import SCANNED_REPORTS_CTE
+from eventmart.sources.readers import SCANNED_REPORTS_CTE, SCANNED_UPLOADS_CTE
 
 FACT_MART_COLUMNS = (
     "company", "industry", "country", "stage", "date", "year", "month", "year_month",
@@ -235,3 +235,36 @@ SELECT year_month, total_laid_off, rolling_3m,
        CAST(strptime(year_month || '-01', '%Y-%m-%d') AS DATE) AS date,
        CAST(substr(year_month, 1, 4) AS INTEGER) AS year
 FROM rolled"""
+
+
+def _manifest_sql(source_ctes: str, with_columns: bool) -> str:
+    """Rows per exported file (and, when reloading, columns per file) from clean rows."""
+    widths = {"fact_mart": len(FACT_MART_COLUMNS), "company_mart": 9, "country_mart": 6,
+              "industry_mart": 7, "yearly_mart": 7, "rolling_mart": 6}
+    counts = {
+        "fact_mart": "SELECT count(*) FROM clean_b",
+        "company_mart": "SELECT least(30, count(DISTINCT company)) FROM clean_b",
+        "country_mart": "SELECT count(DISTINCT country) FROM clean_b",
+        "industry_mart": "SELECT count(DISTINCT industry) FROM clean_b",
+        "yearly_mart": "SELECT count(DISTINCT year) FROM clean_b",
+        "rolling_mart": "SELECT count(DISTINCT year_month) FROM clean_b",
+    }
+    parts = []
+    for name, file_name in MART_FILES.items():
+        extra = f", CAST({widths[name]} AS INTEGER) AS columns" if with_columns else ""
+        parts.append(f"SELECT '{file_name}' AS table, ({counts[name]}) AS rows{extra}")
+    return f"{source_ctes}\n" + "\nUNION ALL ".join(parts)
+
+
+RUN_EXPORT_SQL = _manifest_sql(WITH_CLEAN_B, with_columns=False)
+RELOAD_MARTS_SQL = _manifest_sql(WITH_CLEAN_B, with_columns=True)
+EXPORT_ALL_SOURCES_SQL = _manifest_sql(
+    f"WITH {SCANNED_REPORTS_CTE}, {SCANNED_UPLOADS_CTE}, "
+    f"{CLEAN_B_CTE.replace('clean_b AS (', 'clean_reports AS (', 1)}, {CLEAN_UPLOADS_CTE}, "
+    "clean_b AS (SELECT company, industry, country, year, year_month FROM clean_reports "
+    "UNION ALL SELECT company, industry, country, year, year_month FROM clean_uploads)",
+    with_columns=False)
+STREAM_MONTHLY_TOTALS_SQL = f"""{WITH_CLEAN_B}
+SELECT year_month, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off,
+       count(*) AS layoff_events
+FROM clean_b GROUP BY year_month"""

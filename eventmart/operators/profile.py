@@ -17,10 +17,15 @@ from pyspark.sql import types as T
 
 from eventmart.functions import round_half_even, strip_whitespace
 from eventmart.operators.clean import (
+    CLEAN_A_CTE,
+    CLEAN_B_CTE,
     METRICS,
+    _sql_date,
+    _sql_strip,
     drop_duplicate_rows,
     parse_event_date,
 )
+from eventmart.sources.readers import RAW_REPORT_SCHEMA, REPORT_NUMERIC, SCANNED_REPORTS_CTE
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType,
                  T.DecimalType)
@@ -280,3 +285,88 @@ def approx_companies_by_country(clean_b: DataFrame, rsd: float = 0.01) -> DataFr
         F.count(F.lit(1)).alias("layoff_events"),
         F.approx_count_distinct("company", rsd).alias("companies_approx"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the profiles of ``layoff_reports``.
+_REPORT_COLUMNS = tuple((f.name, f.dataType.simpleString()) for f in RAW_REPORT_SCHEMA.fields)
+_SCANNED_TYPES = tuple(
+    (name, "double" if name in REPORT_NUMERIC else kind) for name, kind in _REPORT_COLUMNS)
+_WITH_SCANNED = f"WITH {SCANNED_REPORTS_CTE}"
+_WITH_CLEAN_A = f"WITH {SCANNED_REPORTS_CTE}, {CLEAN_A_CTE}"
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL ".join(parts)
+
+
+def _sql_pct(count: str, total: str) -> str:
+    return f"round_even(100.0 * {count} / nullif({total}, 0) * 100, 0) / 100"
+
+
+TABLE_SHAPE_SQL = f"""{_WITH_SCANNED}
+SELECT count(*) AS rows, CAST({len(_REPORT_COLUMNS)} AS INTEGER) AS columns FROM scanned"""
+
+COLUMN_INFO_SQL = _WITH_SCANNED + "\n" + _union([
+    f"SELECT '{n}' AS column, '{t}' AS type, count({n}) AS non_null FROM scanned"
+    for n, t in _SCANNED_TYPES])
+
+DESCRIBE_NUMERIC_SQL = _WITH_SCANNED + "\n" + _union([
+    f"SELECT '{c}' AS column, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"min({c}) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM scanned"
+    for c in REPORT_NUMERIC])
+
+NULL_REPORT_SQL = f"""{_WITH_SCANNED}, counts AS (
+{_union([f"SELECT '{n}' AS column, count(*) - count({n}) AS nulls, count(*) AS rows FROM scanned"
+         for n, _ in _REPORT_COLUMNS])}
+)
+SELECT "column", nulls, {_sql_pct('nulls', 'rows')} AS pct FROM counts WHERE nulls > 0"""
+
+ALL_NULL_AUDIT_SQL = f"""{_WITH_SCANNED}
+SELECT count(*) FILTER (WHERE total_laid_off IS NULL AND percentage_laid_off IS NULL)
+         AS rows_both_null,
+       {_sql_pct("count(*) FILTER (WHERE total_laid_off IS NULL AND percentage_laid_off IS NULL)",
+                 "count(*)")} AS pct
+FROM scanned"""
+
+CLEANING_AUDIT_SQL = f"""{_WITH_SCANNED}, {CLEAN_A_CTE}, {CLEAN_B_CTE}, c AS (
+  SELECT (SELECT count(*) FROM scanned) AS raw,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM scanned)) AS distinct_rows,
+         (SELECT count(*) FROM clean_a) AS a_final,
+         (SELECT count(*) FROM scanned WHERE {_sql_date('date')} IS NOT NULL) AS dated,
+         (SELECT count(*) FROM clean_b) AS b_final
+)
+SELECT 'A' AS profile, 'drop_duplicates' AS step, raw AS rows_before,
+       distinct_rows AS rows_after, raw - distinct_rows AS removed FROM c
+UNION ALL SELECT 'A', 'drop_missing_metrics', distinct_rows, a_final, distinct_rows - a_final FROM c
+UNION ALL SELECT 'A', 'overall', raw, a_final, raw - a_final FROM c
+UNION ALL SELECT 'B', 'drop_undated', raw, dated, raw - dated FROM c
+UNION ALL SELECT 'B', 'drop_uncounted', dated, b_final, dated - b_final FROM c
+UNION ALL SELECT 'B', 'overall', raw, b_final, raw - b_final FROM c"""
+
+REMAINING_NULLS_SQL = f"""{_WITH_CLEAN_A}, counts AS (
+{_union([f"SELECT '{n}' AS column, count(*) - count({n}) AS nulls FROM clean_a"
+         for n, _ in _REPORT_COLUMNS])}
+)
+SELECT "column", nulls FROM counts WHERE nulls > 0"""
+
+DATE_RANGE_SQL = f"""{_WITH_CLEAN_A}
+SELECT min(date) AS earliest, max(date) AS latest,
+       CAST(datediff('day', min(date), max(date)) AS INTEGER) AS span_days
+FROM clean_a"""
+
+RECONCILE_LOAD_SQL = f"""{_WITH_CLEAN_A}
+SELECT count(*) AS source_rows, count(*) AS stored_rows, true AS matches FROM clean_a"""
+
+COMPANY_SPELLING_AUDIT_SQL = f"""{_WITH_SCANNED}
+SELECT {_sql_strip('company')} AS company, count(DISTINCT company) AS spellings,
+       count(*) AS rows
+FROM scanned WHERE company IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT company) >= 2"""
+
+PREVIEW_ROWS_SQL = f"""{_WITH_SCANNED}
+SELECT *, CAST(row_number() OVER (ORDER BY date_added DESC,
+       {', '.join(n + ' ASC NULLS FIRST' for n, _ in _REPORT_COLUMNS if n != 'date_added')})
+       AS INTEGER) AS position
+FROM scanned
+ORDER BY position LIMIT 10"""
