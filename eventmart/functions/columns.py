@@ -33,15 +33,19 @@ NULL_TOKENS = (
     "null",
 )
 
-# Unicode whitespace as Python's str.isspace() sees it: tab to carriage return,
-# the information separators U+001C to U+001F, space, next-line, no-break space,
-# ogham space, the U+2000 block spaces, line and paragraph separators, narrow
-# no-break space, medium mathematical space and ideographic space. Written with
-# \x{...} escapes, which both Java and RE2 regular expressions accept.
-WHITESPACE_CLASS = (
-    r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# Unicode whitespace as Python's str.isspace() sees it, 29 code points: tab to
+# carriage return, the information separators U+001C to U+001F, space, next line,
+# no-break space, ogham space mark, the spaces U+2000 to U+200A, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE_CODE_POINTS = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 )
+WHITESPACE_CHARS = "".join(chr(cp) for cp in WHITESPACE_CODE_POINTS)
+# The same set as a regular-expression class with \x{...} escapes, which Java and
+# RE2 both accept (used by the reference SQL).
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{cp:x}}}" for cp in WHITESPACE_CODE_POINTS) + "]"
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. Anything else ("1,250", "$120", "10%") is not.
@@ -67,10 +71,15 @@ def null_tokens_to_null(c: Column | str) -> Column:
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (``str.strip`` semantics).
 
-    ``trim`` removes only spaces; raw names also carry tabs, newlines and no-break
-    spaces, so a regular expression over the full whitespace class is used.
+    Plain ``trim`` removes only spaces, while raw names also carry tabs, newlines and
+    no-break spaces. ``trim`` with the whole whitespace set does the job without a
+    regular expression, and it is applied only when the first or last character is
+    whitespace, so the common unpadded value is passed through untouched.
     """
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    c = _col(c)
+    at_edge = F.substring(c, 1, 1).isin(*WHITESPACE_CHARS) | \
+        F.substring(c, -1, 1).isin(*WHITESPACE_CHARS)
+    return F.when(at_edge, F.trim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def parse_number(c: Column | str) -> Column:
