@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from eventmart.functions import exact_sum, round_half_away, rounded_mean, sql_like
 from eventmart.operators.shapes import desc_then_keys, top_k, trailing_frame
 from eventmart.operators.views import WITH_FACT, sql_exact, sql_round_half_away
+from eventmart.sources.workspace import checkpointed
 
 # Upper bound on rows for a side that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
@@ -153,23 +154,29 @@ def requests_of_kind(requests: DataFrame, kind: str, *cols: str) -> DataFrame:
 def sector_slices_batch(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """Every saved ``sector`` request answered as ``slice_by_industry``, tagged with its id.
 
-    Companies are ranked once per industry, independent of any request; each request
-    then keeps the first ``top_n`` of its industry (all of them when ``top_n`` is null
-    or negative, none when it is 0).
+    Requests whose ``top_n`` is null or negative take every company of their industry
+    and need no ranking. For the others, companies are ranked once per industry and
+    only the first K are kept, K being the largest ``top_n`` asked for; a literal K
+    lets Spark cut each partition to its top K per industry before the shuffle, so a
+    large industry never sorts all of its companies in one task. Each request then
+    keeps the first ``top_n`` of its industry (none when ``top_n`` is 0).
     """
     reqs = requests_of_kind(requests, "sector", "industry", "top_n")
-    per_company = _company_country_summary(fact, ["industry", "company", "country"])
-    ranked = per_company.withColumn(
-        "position",
-        F.row_number().over(Window.partitionBy("industry").orderBy(
-            *desc_then_keys("total_laid_off", ["company", "country"]))),
-    )
-    joined = ranked.join(reqs, on="industry", how="inner")
-    keep = F.col("top_n").isNull() | (F.col("top_n") < 0) | (F.col("position") <= F.col("top_n"))
-    return joined.where(keep).select(
-        "request_id", "company", "country", "total_laid_off", "layoff_events",
-        "avg_per_event", "first_event", "last_event",
-    )
+    per_company = checkpointed(
+        _company_country_summary(fact, ["industry", "company", "country"]))
+    columns = ["request_id", "company", "country", "total_laid_off", "layoff_events",
+               "avg_per_event", "first_event", "last_event"]
+    wants_all = F.col("top_n").isNull() | (F.col("top_n") < 0)
+    everything = per_company.join(reqs.where(wants_all), on="industry").select(*columns)
+    limited = reqs.where(F.col("top_n") > 0)
+    k = limited.agg(F.max("top_n")).first()[0]
+    if not k:
+        return everything
+    position = F.row_number().over(Window.partitionBy("industry").orderBy(
+        *desc_then_keys("total_laid_off", ["company", "country"])))
+    leaders = per_company.withColumn("position", position).where(F.col("position") <= k)
+    firsts = leaders.join(limited, on="industry").where(F.col("position") <= F.col("top_n"))
+    return everything.unionByName(firsts.select(*columns))
 
 
 def region_slices_batch(fact: DataFrame, requests: DataFrame) -> DataFrame:
@@ -211,8 +218,10 @@ def combined_slices_batch(fact: DataFrame, requests: DataFrame) -> DataFrame:
     reqs = requests_of_kind(requests, "combined", "industry", "country", "year_start",
                             "year_end").withColumnsRenamed(
         {"industry": "industry_pattern", "country": "country_pattern"})
-    per_group = _industry_year_summary(fact, COMBINED_KEYS)
-    dims = fact.select("industry", "country").distinct()
+    # The aggregated rows feed both the pattern match and the answer; they are
+    # materialised once so the fact rows are scanned and deduplicated only once.
+    per_group = checkpointed(_industry_year_summary(fact, COMBINED_KEYS))
+    dims = per_group.select("industry", "country").distinct()
     matches = _pattern_matches(dims, reqs).select(
         "industry", "country", "request_id", "year_start", "year_end")
     joined = per_group.join(matches, on=["industry", "country"], how="inner")
@@ -225,9 +234,9 @@ def rolling_slices_batch(fact: DataFrame, requests: DataFrame, periods: int = 3)
     """Every saved ``rolling`` request answered as ``slice_rolling``; frames stay per request."""
     reqs = requests_of_kind(requests, "rolling", "industry", "country").withColumnsRenamed(
         {"industry": "industry_pattern", "country": "country_pattern"})
-    per_month = fact.groupBy("industry", "country", "year_month").agg(
-        exact_sum("total_laid_off").alias("monthly_exact"))
-    dims = fact.select("industry", "country").distinct()
+    per_month = checkpointed(fact.groupBy("industry", "country", "year_month").agg(
+        exact_sum("total_laid_off").alias("monthly_exact")))
+    dims = per_month.select("industry", "country").distinct()
     matches = _pattern_matches(dims, reqs).select("industry", "country", "request_id")
     monthly = (
         per_month.join(matches, on=["industry", "country"], how="inner")

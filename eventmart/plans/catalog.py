@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmart.operators import charts, clean, headline, marts, measures, profile, reports, \
     slicers, views
 from eventmart.plans import jobs
-from eventmart.plans.workspace import scratch_path
+from eventmart.sources.workspace import scratch_path
 from eventmart.sources import readers, sinks
 from eventmart.streaming import ingest
 
