@@ -63,9 +63,20 @@ def type_raw_text(raw: DataFrame, numeric: tuple[str, ...]) -> DataFrame:
     return raw.select(*cols)
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when a scan yields fewer splits than slots.
+
+    A Parquet row group is read by one task, so a small table written as a single
+    row group would be parsed by one core while the others idle. Large inputs have
+    many more splits than slots and pass through unchanged, with no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_raw_reports(spark: SparkSession, path: str) -> DataFrame:
     """The raw report table as stored: every event column text, ``date_added`` a timestamp."""
-    return spark.read.schema(RAW_REPORT_SCHEMA).parquet(path)
+    return spread_thin_scan(spark.read.schema(RAW_REPORT_SCHEMA).parquet(path))
 
 
 def scan_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +89,7 @@ def scan_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Manual spreadsheet uploads under their own column names, typed like reports."""
-    raw = spark.read.schema(RAW_UPLOAD_SCHEMA).parquet(path)
+    raw = spread_thin_scan(spark.read.schema(RAW_UPLOAD_SCHEMA).parquet(path))
     return type_raw_text(raw, UPLOAD_NUMERIC)
 
 
