@@ -370,3 +370,10 @@ SELECT *, CAST(row_number() OVER (ORDER BY date_added DESC,
        AS INTEGER) AS position
 FROM scanned
 ORDER BY position LIMIT 10"""
+
+ALL_NULL_SAMPLE_SQL = f"""{_WITH_SCANNED}
+SELECT *, CAST(row_number() OVER (ORDER BY date_added DESC,
+       {', '.join(n + ' ASC NULLS FIRST' for n, _ in _REPORT_COLUMNS if n != 'date_added')})
+       AS INTEGER) AS position
+FROM scanned WHERE total_laid_off IS NULL AND percentage_laid_off IS NULL
+ORDER BY position LIMIT 10"""

@@ -159,6 +159,11 @@ def all_null_audit(spark, data_dir):
     return profile.all_null_audit(_scanned(spark, data_dir))
 
 
+def all_null_sample(spark, data_dir):
+    """Up to ten reports missing both metrics, in a stated order, shown beside the audit."""
+    return profile.all_null_sample(_scanned(spark, data_dir))
+
+
 def cleaning_audit(spark, data_dir):
     return profile.cleaning_audit(_scanned(spark, data_dir))
 

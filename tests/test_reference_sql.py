@@ -33,6 +33,7 @@ CASES = {
     "describe_numeric": profile.DESCRIBE_NUMERIC_SQL,
     "null_report": profile.NULL_REPORT_SQL,
     "all_null_audit": profile.ALL_NULL_AUDIT_SQL,
+    "all_null_sample": profile.ALL_NULL_SAMPLE_SQL,
     "cleaning_audit": profile.CLEANING_AUDIT_SQL,
     "remaining_nulls": profile.REMAINING_NULLS_SQL,
     "date_range": profile.DATE_RANGE_SQL,
