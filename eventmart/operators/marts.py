@@ -21,6 +21,7 @@ from eventmart.operators.shapes import (
     with_position,
 )
 from eventmart.sources.readers import SCANNED_REPORTS_CTE, SCANNED_UPLOADS_CTE
+from eventmart.sources.workspace import checkpointed
 
 FACT_MART_COLUMNS = (
     "company", "industry", "country", "stage", "date", "year", "month", "year_month",
@@ -43,32 +44,40 @@ def fact_mart(clean_b: DataFrame) -> DataFrame:
     return clean_b.select(*[c for c in FACT_MART_COLUMNS if c in clean_b.columns])
 
 
-def _most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per ``key``, the most frequent ``value``; ties go to the smallest in code-point order."""
-    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
+def _most_frequent(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``, the ``value`` with the most rows; ties go to the smallest in code-point order."""
+    per_value = counts.groupBy(key, value).agg(F.sum("events").alias("n"))
     best = F.min_by(F.col(value), F.struct(-F.col("n"), F.col(value)))
-    return counts.groupBy(key).agg(best.alias(value))
+    return per_value.groupBy(key).agg(best.alias(value))
 
 
 def company_mart(clean_b: DataFrame, k: int = 30) -> DataFrame:
     """Top ``k`` companies (exact text, null dropped) with totals, dates, usual industry and country.
 
-    Totals are ranked first with a plain hash aggregate and a distributed top-k;
-    the usual industry and country are then computed only for the ``k`` survivors,
-    which are broadcast (their number is ``k``) to filter the clean rows.
+    The clean rows are read once, into one row per (company, industry, country);
+    that aggregate holds everything the mart needs and is checkpointed because two
+    branches read it. Totals per company are ranked with a distributed top-k, and the
+    usual industry and country are worked out only for the ``k`` survivors, which are
+    broadcast (there are ``k`` of them) to filter the aggregate.
     """
     named = clean_b.where(F.col("company").isNotNull())
-    totals = named.groupBy("company").agg(
-        F.sum("total_laid_off").alias("total_laid_off"),
-        F.count(F.lit(1)).alias("layoff_events"),
-        F.min("date").alias("first_layoff"),
-        F.max("date").alias("last_layoff"),
+    per_combo = checkpointed(named.groupBy("company", "industry", "country").agg(
+        F.sum("total_laid_off").alias("total"),
+        F.count(F.lit(1)).alias("events"),
+        F.min("date").alias("first"),
+        F.max("date").alias("last"),
+    ))
+    totals = per_combo.groupBy("company").agg(
+        F.sum("total").alias("total_laid_off"),
+        F.sum("events").alias("layoff_events"),
+        F.min("first").alias("first_layoff"),
+        F.max("last").alias("last_layoff"),
     )
     top = ranked_top_k(totals, desc_then_keys("total_laid_off", ["company"]), k,
                        dtype="bigint")
-    rows_of_top = named.join(F.broadcast(top.select("company")), on="company", how="left_semi")
-    usual = _most_frequent(rows_of_top, "company", "industry").join(
-        _most_frequent(rows_of_top, "company", "country"), on="company")
+    of_top = per_combo.join(F.broadcast(top.select("company")), on="company", how="left_semi")
+    usual = _most_frequent(of_top, "company", "industry").join(
+        _most_frequent(of_top, "company", "country"), on="company")
     return top.join(F.broadcast(usual), on="company", how="left").select(
         "company", "total_laid_off", "layoff_events", "first_layoff", "last_layoff",
         "industry", "country", "rank",

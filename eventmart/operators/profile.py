@@ -22,7 +22,6 @@ from eventmart.operators.clean import (
     METRICS,
     _sql_date,
     _sql_strip,
-    drop_duplicate_rows,
     parse_event_date,
 )
 from eventmart.sources.readers import RAW_REPORT_SCHEMA, REPORT_NUMERIC, SCANNED_REPORTS_CTE
@@ -80,19 +79,38 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull())
 
 
-def _exact_quartiles(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
-    """Linear-interpolation quantiles (pandas ``describe``) from a frequency table.
+def _value_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column, value, n): how often each non-null value occurs, in one map-side-combined pass.
+
+    Its size is the number of distinct values per column, not the number of rows.
+    """
+    return _long_values(df, cols).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _exact_describe(freq: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Count, mean, sample deviation, min, max and interpolated quantiles from frequencies.
 
     For ``n`` values sorted as v[0..n-1], quantile p is v[lo] + (h - lo)(v[lo+1] - v[lo])
     with h = (n - 1)p and lo = floor(h). Each distinct value covers the positions
-    [start, end) of the sorted order, so v[i] is the value whose range holds i.
+    [start, end) of the sorted order, so v[i] is the value whose range holds i. The
+    deviation is taken around the mean in a second pass over the frequencies, which
+    stays accurate where a sum of squares would cancel.
     """
-    freq = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     by_col = Window.partitionBy("column")
     cum = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = freq.withColumn("end", F.sum("n").over(cum)).withColumns({
-        "start": F.col("end") - F.col("n"), "total": F.sum("n").over(by_col)})
-    aggs = []
+    ranged = freq.withColumns({
+        "end": F.sum("n").over(cum),
+        "total": F.sum("n").over(by_col),
+        "mean": F.sum(F.col("n") * F.col("value")).over(by_col) / F.sum("n").over(by_col),
+    }).withColumn("start", F.col("end") - F.col("n"))
+    aggs = [
+        F.max("total").alias("count"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2)),
+                            F.max("total") - 1)).alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
     for i, p in enumerate(probabilities):
         h = (F.col("total") - 1) * F.lit(p)
         lo = F.floor(h)
@@ -103,10 +121,10 @@ def _exact_quartiles(values: DataFrame, probabilities: Sequence[float]) -> DataF
             F.max(h - lo).alias(f"frac{i}"),
         ]
     q = ranged.groupBy("column").agg(*aggs)
-    return q.select("column", *[
+    return q.select("column", "count", "mean", "std", "min", *[
         (F.col(f"lo{i}") + F.col(f"frac{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(name)
         for i, name in enumerate(["q25", "q50", "q75"][: len(probabilities)])
-    ])
+    ], "max")
 
 
 def _column_frame(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -117,19 +135,12 @@ def _column_frame(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    Over no values the count is 0 and the rest null.
+    One pass over the rows builds a value-frequency table; every statistic is then
+    computed from it. Over no values the count is 0 and the rest null.
     """
     cols = list(cols) if cols else numeric_columns(df)
-    values = _long_values(df, cols)
-    moments = values.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quartiles = _exact_quartiles(values, QUARTILES)
-    out = _column_frame(df, cols).join(moments, "column", "left").join(quartiles, "column", "left")
+    stats = _exact_describe(_value_frequencies(df, cols), QUARTILES)
+    out = _column_frame(df, cols).join(stats, "column", "left")
     return out.select(
         "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min", "q25", "q50", "q75", "max",
@@ -205,31 +216,31 @@ def cleaning_audit(scanned: DataFrame) -> DataFrame:
     """Rows before, after and removed at each dropping step of both profiles, and overall.
 
     Profile A: ``drop_duplicates`` then ``drop_missing_metrics``; profile B:
-    ``drop_undated`` then ``drop_uncounted``. Both branches are unioned and counted in
-    a single aggregation.
+    ``drop_undated`` then ``drop_uncounted``. One pass: rows are grouped on every
+    column (the deduplication itself) with a count of copies and the row-wise flags
+    of profile B, and all six steps are read off that one aggregate.
     """
-    raw = scanned.select(
-        F.lit(False).alias("deduped"),
-        parse_event_date("date").isNotNull().alias("dated"),
-        F.col("total_laid_off").isNotNull().alias("counted"),
-        both_null().alias("no_metrics"),
-    )
-    deduped = drop_duplicate_rows(scanned).select(
-        F.lit(True).alias("deduped"), F.lit(None).cast("boolean").alias("dated"),
-        F.lit(None).cast("boolean").alias("counted"), both_null().alias("no_metrics"),
-    )
-    c = raw.unionByName(deduped).agg(
-        F.count_if(~F.col("deduped")).alias("raw"),
-        F.count_if(F.col("deduped")).alias("distinct"),
-        F.count_if(F.col("deduped") & ~F.col("no_metrics")).alias("a_final"),
-        F.count_if(~F.col("deduped") & F.col("dated")).alias("dated"),
-        F.count_if(~F.col("deduped") & F.col("dated") & F.col("counted")).alias("b_final"),
-    )
+    flags = scanned.withColumns({
+        "_dated": parse_event_date("date").isNotNull(),
+        "_counted": F.col("total_laid_off").isNotNull(),
+    })
+    distinct_rows = flags.groupBy(*scanned.columns, "_dated", "_counted").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    copies = F.col("_copies")
+    c = distinct_rows.agg(
+        F.sum(copies).alias("raw"),
+        F.count(F.lit(1)).alias("distinct"),
+        F.count_if(~both_null()).alias("a_final"),
+        F.coalesce(F.sum(F.when(F.col("_dated"), copies)), F.lit(0)).alias("dated"),
+        F.coalesce(F.sum(F.when(F.col("_dated") & F.col("_counted"), copies)), F.lit(0))
+        .alias("b_final"),
+    ).select(F.coalesce("raw", F.lit(0)).alias("raw"), "distinct", "a_final", "dated", "b_final")
 
     def step(profile: str, name: str, before: str, after: str) -> Column:
         return F.struct(F.lit(profile).alias("profile"), F.lit(name).alias("step"),
-                        F.col(before).alias("rows_before"), F.col(after).alias("rows_after"),
-                        (F.col(before) - F.col(after)).alias("removed"))
+                        F.col(before).cast("bigint").alias("rows_before"),
+                        F.col(after).cast("bigint").alias("rows_after"),
+                        (F.col(before) - F.col(after)).cast("bigint").alias("removed"))
 
     return c.select(_rows(
         step("A", "drop_duplicates", "raw", "distinct"),

@@ -55,10 +55,12 @@ def type_raw_text(raw: DataFrame, numeric: tuple[str, ...]) -> DataFrame:
     cols = []
     for field in raw.schema.fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
+        if field.name in numeric:
+            # No null spelling is a plain number, so numbers parse from the raw text
+            # directly; this keeps the expression small.
+            c = parse_number(c)
+        elif isinstance(field.dataType, T.StringType):
             c = null_tokens_to_null(c)
-            if field.name in numeric:
-                c = parse_number(c)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
 
