@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventmart.functions import parse_event_date, parse_number, sql_like, strip_whitespace
 from eventmart.operators import charts, clean, headline, marts, measures, profile, reports, \
     slicers, views
-from eventmart.sources.readers import RAW_REPORT_SCHEMA, REPORT_NUMERIC, type_raw_text
+from eventmart.sources.readers import RAW_REPORT_SCHEMA, REPORT_NUMERIC, scan_csv, type_raw_text
 
 STAMP = dt.datetime(2024, 1, 1, 12, 0, 0)
 
@@ -285,3 +285,41 @@ def test_views_sum_to_fact_total(clean_a):
         assert view(fact).agg(F.sum("total_laid_off")).first()[0] == pytest.approx(total)
     assert slicers.slice_combined(fact, "%", "%", 1900, 2100).agg(
         F.sum("total_laid_off")).first()[0] == pytest.approx(total)
+
+
+def test_country_share_under_a_country_slicer_can_exceed_one(clean_b):
+    fm = marts.fact_mart(clean_b)
+    share = measures.kpi_country_share(fm, "United States", {"country": ["India"]}).first()[0]
+    assert share == pytest.approx(305 / 57)
+
+
+def test_mart_rounds_an_exact_tie_to_even(spark):
+    # Two percentages whose mean is exactly 0.09625: half to even gives 0.0962,
+    # half away from zero would give 0.0963.
+    rows = [("Tie", "Tech", "Utopia", "Seed", "2023-01-01", "1", v, "") for v in ("0.0925", "0.1")]
+    cb = clean.clean_for_export(type_raw_text(raw_frame(spark, rows), REPORT_NUMERIC))
+    assert marts.industry_mart(cb).first().avg_pct_laid_off == 0.0962
+    ca = clean.clean_for_analysis(type_raw_text(raw_frame(spark, rows), REPORT_NUMERIC))
+    assert reports.industry_ranking_report(views.fact_view(ca)).first().avg_pct_laid_off == 0.0963
+
+
+def test_scan_csv_reads_text_then_types(spark, tmp_path):
+    # A made-up spreadsheet export: quoted commas and line breaks, null spellings,
+    # padded numbers and a header with spaces and capitals.
+    path = tmp_path / "reports.csv"
+    path.write_text(
+        'Company,Location,Industry, Total Laid Off ,Percentage_Laid_Off,Date,Source,Stage,'
+        'Funds_Raised_Millions,Country\n'
+        '"Acme, Inc.",Springfield,Retail, 1250 ,0.1,2023-01-05,"line one\nline two",Seed,NA,USA\n'
+        'Bolt,,N/A,"1,250",,1/5/2023,,Series A, 7.5 ,Germany\n',
+        encoding="utf-8")
+    numeric = (" Total Laid Off ", "Percentage_Laid_Off", "Funds_Raised_Millions")
+    scanned = clean.normalize_headers(scan_csv(spark, str(path), numeric=numeric))
+    rows = sorted(scanned.collect(), key=lambda r: r.company)
+    assert rows[0].company == "Acme, Inc." and rows[0].total_laid_off == 1250.0
+    assert rows[0].source == "line one\nline two" and rows[0].funds_raised_millions is None
+    assert rows[1].industry is None and rows[1].location is None
+    assert rows[1].total_laid_off is None and rows[1].funds_raised_millions == 7.5
+    cleaned = clean.clean_for_export(scanned)
+    assert [r.company for r in cleaned.collect()] == ["Acme, Inc."]
+
