@@ -61,7 +61,3 @@ def previous_value(value: str, order: str) -> Column:
     """The value of the nearest earlier row present (missing periods are skipped)."""
     return F.lag(value).over(Window.orderBy(order))
 
-
-def count_distinct_non_null(col: str) -> Column:
-    """Exact count of distinct non-null values."""
-    return F.count_distinct(col)
