@@ -115,17 +115,31 @@ def run_sql(spark, data_dir, sql: str | None = None, **params):
     return spark.sql(sql, args=params)
 
 
+def _landing(spark: SparkSession, table_path: str) -> tuple[str, str]:
+    """Folder and file pattern a stream watches for the table at ``table_path``.
+
+    A table stored as one file is watched in its folder under its own name; a table
+    stored as a folder of part files is watched as that folder.
+    """
+    files = spark.read.parquet(table_path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(table_path.rstrip("/").split("/")[-1]):
+        folder, name = table_path.rstrip("/").rsplit("/", 1)
+        return folder, name
+    return table_path, "*.parquet"
+
+
 def stream_ingest_reports(spark, data_dir):
     table_dir = scratch_path(spark, "ingested")
-    ingest.ingest_reports(spark, data_dir, table_dir, f"{table_dir}_checkpoint",
-                          file_glob="layoff_reports*.parquet")
+    landing, pattern = _landing(spark, reports_path(data_dir))
+    ingest.ingest_reports(spark, landing, table_dir, f"{table_dir}_checkpoint", file_glob=pattern)
     return ingest.read_ingested(spark, table_dir)
 
 
 def stream_monthly_totals(spark, data_dir):
     snapshot_dir = scratch_path(spark, "monthly_totals")
-    ingest.monthly_totals(spark, data_dir, snapshot_dir, f"{snapshot_dir}_checkpoint",
-                          file_glob="layoff_reports*.parquet")
+    landing, pattern = _landing(spark, reports_path(data_dir))
+    ingest.monthly_totals(spark, landing, snapshot_dir, f"{snapshot_dir}_checkpoint",
+                          file_glob=pattern)
     return ingest.read_monthly_totals(spark, snapshot_dir)
 
 

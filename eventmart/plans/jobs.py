@@ -21,7 +21,7 @@ from eventmart.operators import headline, profile
 from eventmart.operators.clean import clean_for_analysis, clean_for_export, \
     clean_uploads_for_export, uploads_as_reports
 from eventmart.operators.marts import MART_FILES, build_marts
-from eventmart.sources.readers import scan_reports, scan_uploads
+from eventmart.sources.readers import scan_csv, scan_reports, scan_uploads
 from eventmart.sources.sinks import export_csv, write_table
 
 
@@ -33,9 +33,22 @@ class AnalysisResult:
     outputs: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def run_analysis(spark: SparkSession, reports_path: str, table_path: str) -> AnalysisResult:
-    """Profile, clean (profile A), store, reconcile and answer the headline questions."""
-    scanned = scan_reports(spark, reports_path)
+def scan_source(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw reports from Parquet (declared schema) or from a headed CSV export."""
+    if fmt == "csv":
+        return scan_csv(spark, path)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported report format: {fmt}")
+    return scan_reports(spark, path)
+
+
+def run_analysis(spark: SparkSession, reports_path: str, table_path: str,
+                 fmt: str = "parquet") -> AnalysisResult:
+    """Profile, clean (profile A), store, reconcile and answer the headline questions.
+
+    The stored table at ``table_path`` is replaced on every run, never appended to.
+    """
+    scanned = scan_source(spark, reports_path, fmt)
     outputs = {
         "table_shape": profile.table_shape(scanned),
         "column_info": profile.column_info(scanned),
@@ -69,9 +82,13 @@ def _export(spark: SparkSession, clean_b: DataFrame, out_dir: str) -> DataFrame:
         clean_b.unpersist()
 
 
-def run_export(spark: SparkSession, reports_path: str, out_dir: str) -> DataFrame:
-    """Clean with profile B, build the six marts, write them as CSV; returns the manifest."""
-    return _export(spark, clean_for_export(scan_reports(spark, reports_path)), out_dir)
+def run_export(spark: SparkSession, reports_path: str, out_dir: str,
+               fmt: str = "parquet") -> DataFrame:
+    """Clean with profile B, build the six marts, write them as CSV; returns the manifest.
+
+    Files of the same names under ``out_dir`` are replaced.
+    """
+    return _export(spark, clean_for_export(scan_source(spark, reports_path, fmt)), out_dir)
 
 
 def combined_clean_rows(spark: SparkSession, reports_path: str, uploads_path: str) -> DataFrame:

@@ -17,6 +17,7 @@ snapshot, and readers take the latest one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventmart.operators.clean import clean_for_export
@@ -59,9 +60,20 @@ def ingest_reports(spark: SparkSession, landing_dir: str, table_dir: str, checkp
     return writer.trigger(processingTime="1 minute").start(table_dir)
 
 
+def _empty_clean(spark: SparkSession) -> DataFrame:
+    return clean_for_export(type_raw_text(
+        spark.createDataFrame([], RAW_REPORT_SCHEMA), REPORT_NUMERIC))
+
+
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored table written by ``ingest_reports`` (only committed files are read)."""
-    return spark.read.parquet(table_dir)
+    """The stored table written by ``ingest_reports`` (only committed files are read).
+
+    Empty, with the cleaned schema, when nothing has arrived yet.
+    """
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException:
+        return _empty_clean(spark)
 
 
 def _write_snapshot(snapshot_dir: str):
@@ -96,8 +108,13 @@ def monthly_totals(spark: SparkSession, landing_dir: str, snapshot_dir: str,
 
 
 def read_monthly_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The latest complete snapshot of monthly totals."""
-    snapshots = spark.read.parquet(snapshot_dir)
+    """The latest complete snapshot of monthly totals; empty when nothing has arrived yet."""
+    try:
+        snapshots = spark.read.parquet(snapshot_dir)
+    except AnalysisException:
+        return _empty_clean(spark).groupBy("year_month").agg(
+            F.sum("total_laid_off").alias("total_laid_off"),
+            F.count(F.lit(1)).alias("layoff_events"))
     latest = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == latest).select(
         "year_month", "total_laid_off", "layoff_events")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from eventmart.operators import clean, marts, views
-from eventmart.plans import jobs
+from eventmart.plans import catalog, jobs
 from eventmart.plans.catalog import reports_path, run_sql, uploads_path
 from eventmart.sources import readers, sinks
 from eventmart.streaming import ingest
@@ -147,3 +147,22 @@ def test_monthly_totals_update_late_months_and_resume(spark, folder, workdir):
     assert same_multiset(final, expected)
     late = {r.year_month: r.total_laid_off for r in final.collect()}
     assert any(late[m] > early[m] for m in early if m < "2024-01")
+
+
+def test_stream_queries_watch_a_table_stored_as_a_folder(spark, folder, workdir):
+    raw = readers.read_raw_reports(spark, reports_path(folder))
+    raw.repartition(4).write.parquet(f"{workdir}/layoff_reports.parquet")
+    got = catalog.stream_monthly_totals(spark, workdir)
+    expected = clean.clean_for_export(readers.scan_reports(spark, reports_path(folder))).groupBy(
+        "year_month").agg(F.sum("total_laid_off").alias("total_laid_off"),
+                          F.count(F.lit(1)).alias("layoff_events"))
+    assert same_multiset(got, expected)
+    ingested = catalog.stream_ingest_reports(spark, workdir)
+    assert ingested.count() == expected.agg(F.sum("layoff_events")).first()[0]
+
+
+def test_analysis_job_reads_a_csv_export(spark, folder, workdir):
+    scanned = readers.scan_reports(spark, reports_path(folder))
+    scanned.write.options(**sinks.CSV_WRITE_OPTIONS).csv(f"{workdir}/raw.csv")
+    result = jobs.run_analysis(spark, f"{workdir}/raw.csv", f"{workdir}/clean", fmt="csv")
+    assert result.table.count() == clean.clean_for_analysis(scanned).count()
