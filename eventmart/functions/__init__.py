@@ -5,6 +5,7 @@ from eventmart.functions.columns import (
     WHITESPACE_CLASS,
     exact,
     exact_sum,
+    exact_total,
     fold_ascii,
     null_tokens_to_null,
     parse_event_date,
@@ -23,6 +24,7 @@ __all__ = [
     "WHITESPACE_CLASS",
     "exact",
     "exact_sum",
+    "exact_total",
     "fold_ascii",
     "null_tokens_to_null",
     "parse_event_date",

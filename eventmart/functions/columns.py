@@ -165,6 +165,11 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(exact(c))
 
 
+def exact_total(c: Column | str) -> Column:
+    """Exact sum returned as the nearest double, the same whatever the row order."""
+    return exact_sum(c).cast("double")
+
+
 def rounded_mean(c: Column | str, places: int = 0) -> Column:
     """Exact mean rounded half away from zero, as a double; null over no values."""
     return F.round(F.avg(exact(c)), places).cast("double")

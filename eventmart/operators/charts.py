@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions import safe_div
+from eventmart.functions import exact_total, safe_div
 from eventmart.operators.headline import INDUSTRY_TOTALS_SQL, TOP_COMPANIES_SQL
 from eventmart.operators.marts import COUNTRY_MART_SQL, FACT_MART_SQL, INDUSTRY_MART_SQL
 from eventmart.operators.measures import companies_expr, events_expr, total_expr
@@ -23,7 +23,7 @@ def company_bars(top_companies: DataFrame) -> DataFrame:
     """One bar per company of the top pairs; a company listed under several countries stacks."""
     return (
         top_companies.groupBy("company")
-        .agg(F.sum("total_layoffs").alias("total_layoffs"))
+        .agg(exact_total("total_layoffs").alias("total_layoffs"))
         .orderBy(F.col("total_layoffs").asc(), F.col("company").asc_nulls_first())
     )
 
@@ -108,7 +108,8 @@ def kpi_cards_batch(fact_mart: DataFrame, requests: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the chart tables and cards over ``layoff_reports``
 # (and ``slicer_requests`` for the card batch), built on the reference SQL of their inputs.
 COMPANY_BARS_SQL = f"""WITH t AS ({TOP_COMPANIES_SQL})
-SELECT company, sum(total_layoffs) AS total_layoffs FROM t GROUP BY company"""
+SELECT company, CAST(sum(CAST(total_layoffs AS DECIMAL(28, 8))) AS DOUBLE) AS total_layoffs
+FROM t GROUP BY company"""
 
 TOP_INDUSTRY_BARS_SQL = f"""WITH t AS ({INDUSTRY_TOTALS_SQL})
 SELECT * FROM t ORDER BY total_layoffs DESC, industry LIMIT 15"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions import rounded_mean
+from eventmart.functions import exact_sum, exact_total, rounded_mean
 from eventmart.operators.clean import CLEAN_A_CTE
 from eventmart.operators.shapes import desc_then_keys, top_k, trailing_frame
 from eventmart.sources.readers import SCANNED_REPORTS_CTE
@@ -27,7 +27,7 @@ def top_companies(clean_a: DataFrame, k: int = 20) -> DataFrame:
     counts and the latest event date; ties go to company, then country, ascending.
     """
     grouped = _counted(clean_a).groupBy("company", "country").agg(
-        F.sum("total_laid_off").alias("total_layoffs"),
+        exact_total("total_laid_off").alias("total_layoffs"),
         F.count(F.lit(1)).alias("total_events"),
         F.max("date").alias("most_recent_event"),
     )
@@ -40,7 +40,7 @@ def _dimension_totals(clean_a: DataFrame, dim: str) -> DataFrame:
         .where(F.col(dim) != F.lit("Unknown"))
         .groupBy(dim)
         .agg(
-            F.sum("total_laid_off").alias("total_layoffs"),
+            exact_total("total_laid_off").alias("total_layoffs"),
             F.count(F.lit(1)).alias("total_events"),
             rounded_mean("total_laid_off", 0).alias("avg_layoffs_per_event"),
         )
@@ -65,7 +65,7 @@ def yearly_totals(clean_a: DataFrame) -> DataFrame:
         _counted(clean_a)
         .where(F.col("date").isNotNull())
         .groupBy(F.date_format("date", "yyyy").alias("year"))
-        .agg(F.sum("total_laid_off").alias("total_layoffs"),
+        .agg(exact_total("total_laid_off").alias("total_layoffs"),
              F.count(F.lit(1)).alias("total_events"))
         .orderBy("year")
     )
@@ -81,10 +81,13 @@ def rolling_monthly_total(clean_a: DataFrame, periods: int = 3) -> DataFrame:
         _counted(clean_a)
         .where(F.col("date").isNotNull())
         .groupBy(F.date_format("date", "yyyy-MM").alias("month"))
-        .agg(F.sum("total_laid_off").alias("monthly_layoffs"))
+        .agg(exact_sum("total_laid_off").alias("monthly_exact"))
     )
-    return monthly.withColumn(
-        "rolling_3_month_total", F.sum("monthly_layoffs").over(trailing_frame("month", periods))
+    return monthly.select(
+        "month",
+        F.col("monthly_exact").cast("double").alias("monthly_layoffs"),
+        F.sum("monthly_exact").over(trailing_frame("month", periods)).cast("double")
+        .alias("rolling_3_month_total"),
     ).orderBy("month")
 
 
@@ -92,7 +95,7 @@ def rolling_monthly_total(clean_a: DataFrame, periods: int = 3) -> DataFrame:
 _CLEAN_A = f"WITH {SCANNED_REPORTS_CTE}, {CLEAN_A_CTE}"
 
 TOP_COMPANIES_SQL = f"""{_CLEAN_A}
-SELECT company, country, sum(total_laid_off) AS total_layoffs,
+SELECT company, country, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_layoffs,
        count(*) AS total_events, max(date) AS most_recent_event
 FROM clean_a WHERE total_laid_off IS NOT NULL
 GROUP BY company, country
@@ -100,7 +103,7 @@ ORDER BY total_layoffs DESC, company ASC NULLS FIRST, country ASC NULLS FIRST
 LIMIT 20"""
 
 _DIMENSION_TOTALS_SQL = """
-SELECT {dim}, sum(total_laid_off) AS total_layoffs, count(*) AS total_events,
+SELECT {dim}, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_layoffs, count(*) AS total_events,
        CAST(round(CAST(avg(CAST(total_laid_off AS DECIMAL(28, 8))) AS DECIMAL(38, 10)), 0) AS DOUBLE)
          AS avg_layoffs_per_event
 FROM clean_a WHERE total_laid_off IS NOT NULL AND {dim} <> 'Unknown'
@@ -111,16 +114,16 @@ TOP_COUNTRIES_SQL = _CLEAN_A + _DIMENSION_TOTALS_SQL.format(dim="country") + "\n
 INDUSTRY_TOTALS_SQL = _CLEAN_A + _DIMENSION_TOTALS_SQL.format(dim="industry")
 
 YEARLY_TOTALS_SQL = f"""{_CLEAN_A}
-SELECT strftime(date, '%Y') AS year, sum(total_laid_off) AS total_layoffs,
+SELECT strftime(date, '%Y') AS year, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_layoffs,
        count(*) AS total_events
 FROM clean_a WHERE total_laid_off IS NOT NULL AND date IS NOT NULL
 GROUP BY 1 ORDER BY 1"""
 
 ROLLING_MONTHLY_TOTAL_SQL = f"""{_CLEAN_A}, monthly AS (
-  SELECT strftime(date, '%Y-%m') AS month, sum(total_laid_off) AS monthly_layoffs
+  SELECT strftime(date, '%Y-%m') AS month, sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS monthly
   FROM clean_a WHERE total_laid_off IS NOT NULL AND date IS NOT NULL GROUP BY 1
 )
-SELECT month, monthly_layoffs,
-       sum(monthly_layoffs) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+SELECT month, CAST(monthly AS DOUBLE) AS monthly_layoffs,
+       CAST(sum(monthly) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS DOUBLE)
          AS rolling_3_month_total
 FROM monthly ORDER BY month"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_sum, round_half_away, rounded_mean
+from eventmart.functions import exact_total, exact_sum, round_half_away, rounded_mean
 from eventmart.operators.shapes import (
     desc_then_keys,
     previous_value,
@@ -25,7 +25,7 @@ from eventmart.operators.views import WITH_FACT, sql_exact, sql_round_half_away
 def company_ranking_report(fact: DataFrame, k: int = 30) -> DataFrame:
     """The ``k`` company, country and industry groups with the most people laid off, ranked."""
     grouped = fact.groupBy("company", "country", "industry").agg(
-        F.sum("total_laid_off").alias("total_laid_off"),
+        exact_total("total_laid_off").alias("total_laid_off"),
         F.count(F.lit(1)).alias("layoff_events"),
         rounded_mean("total_laid_off", 0).alias("avg_per_event"),
         F.min("date").alias("first_layoff"),
@@ -54,7 +54,7 @@ def country_ranking_report(fact: DataFrame) -> DataFrame:
 def industry_ranking_report(fact: DataFrame) -> DataFrame:
     """Every industry: total, events, distinct companies, rounded averages, rank."""
     grouped = fact.groupBy("industry").agg(
-        F.sum("total_laid_off").alias("total_laid_off"),
+        exact_total("total_laid_off").alias("total_laid_off"),
         F.count(F.lit(1)).alias("layoff_events"),
         F.count_distinct("company").alias("companies"),
         rounded_mean("total_laid_off", 0).alias("avg_per_event"),
@@ -95,7 +95,7 @@ def rolling_trend_report(fact: DataFrame, periods: int = 3) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for each report over ``layoff_reports``.
 COMPANY_RANKING_REPORT_SQL = f"""{WITH_FACT}, grouped AS (
-  SELECT company, country, industry, sum(total_laid_off) AS total_laid_off,
+  SELECT company, country, industry, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
          count(*) AS layoff_events,
          {sql_round_half_away('avg(' + sql_exact('total_laid_off') + ')', 0)} AS avg_per_event,
          min(date) AS first_layoff, max(date) AS last_layoff
@@ -109,20 +109,20 @@ ORDER BY total_laid_off DESC, company ASC NULLS FIRST, country ASC NULLS FIRST,
 LIMIT 30"""
 
 COUNTRY_RANKING_REPORT_SQL = f"""{WITH_FACT}
-SELECT country, sum(total_laid_off) AS total_laid_off, count(*) AS layoff_events,
+SELECT country, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off, count(*) AS layoff_events,
        count(DISTINCT company) AS companies,
        {sql_round_half_away('100 * sum(' + sql_exact('total_laid_off') + ') / nullif(sum(sum(' + sql_exact('total_laid_off') + ')) OVER (), 0)', 2)}
          AS pct_of_global,
-       CAST(row_number() OVER (ORDER BY sum(total_laid_off) DESC, country ASC NULLS FIRST)
+       CAST(row_number() OVER (ORDER BY CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) DESC, country ASC NULLS FIRST)
          AS INTEGER) AS rank
 FROM fact GROUP BY country"""
 
 INDUSTRY_RANKING_REPORT_SQL = f"""{WITH_FACT}
-SELECT industry, sum(total_laid_off) AS total_laid_off, count(*) AS layoff_events,
+SELECT industry, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off, count(*) AS layoff_events,
        count(DISTINCT company) AS companies,
        {sql_round_half_away('avg(' + sql_exact('total_laid_off') + ')', 0)} AS avg_per_event,
        {sql_round_half_away('avg(' + sql_exact('percentage_laid_off') + ')', 4)} AS avg_pct_laid_off,
-       CAST(row_number() OVER (ORDER BY sum(total_laid_off) DESC, industry ASC NULLS FIRST)
+       CAST(row_number() OVER (ORDER BY CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) DESC, industry ASC NULLS FIRST)
          AS INTEGER) AS rank
 FROM fact GROUP BY industry"""
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_sum, round_half_away, rounded_mean, sql_like
+from eventmart.functions import exact_total, exact_sum, round_half_away, rounded_mean, sql_like
 from eventmart.operators.shapes import desc_then_keys, top_k, trailing_frame
 from eventmart.operators.views import WITH_FACT, sql_exact, sql_round_half_away
 from eventmart.sources.workspace import checkpointed
@@ -43,7 +43,7 @@ def _param(value) -> Column:
 
 def _company_country_summary(fact: DataFrame, keys: list[str]) -> DataFrame:
     return fact.groupBy(*keys).agg(
-        F.sum("total_laid_off").alias("total_laid_off"),
+        exact_total("total_laid_off").alias("total_laid_off"),
         F.count(F.lit(1)).alias("layoff_events"),
         rounded_mean("total_laid_off", 0).alias("avg_per_event"),
         F.min("date").alias("first_event"),
@@ -64,7 +64,7 @@ def slice_by_industry(fact: DataFrame, industry: str | None = "Hardware",
 
 def _industry_year_summary(fact: DataFrame, keys: list[str]) -> DataFrame:
     return fact.groupBy(*keys).agg(
-        F.sum("total_laid_off").alias("total_laid_off"),
+        exact_total("total_laid_off").alias("total_laid_off"),
         F.count(F.lit(1)).alias("layoff_events"),
         rounded_mean("total_laid_off", 0).alias("avg_per_event"),
     )
@@ -82,7 +82,7 @@ def slice_by_country(fact: DataFrame, country: str | None = "United States",
 
 def _timeline_summary(fact: DataFrame) -> DataFrame:
     return fact.groupBy("year", "quarter", "industry").agg(
-        F.sum("total_laid_off").alias("total_laid_off"),
+        exact_total("total_laid_off").alias("total_laid_off"),
         F.count_distinct("company").alias("companies_affected"),
         F.count(F.lit(1)).alias("layoff_events"),
     )
@@ -259,7 +259,7 @@ def sql_like_text(value: str, pattern: str) -> str:
 _AVG0 = sql_round_half_away("avg(" + sql_exact("f.total_laid_off") + ")", 0)
 
 SLICE_BY_INDUSTRY_SQL = f"""{WITH_FACT}
-SELECT company, country, sum(total_laid_off) AS total_laid_off, count(*) AS layoff_events,
+SELECT company, country, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off, count(*) AS layoff_events,
        {sql_round_half_away('avg(' + sql_exact('total_laid_off') + ')', 0)} AS avg_per_event,
        min(date) AS first_event, max(date) AS last_event
 FROM fact WHERE industry = 'Hardware'
@@ -268,19 +268,19 @@ ORDER BY total_laid_off DESC, company ASC NULLS FIRST, country ASC NULLS FIRST
 LIMIT 10"""
 
 SLICE_BY_COUNTRY_SQL = f"""{WITH_FACT}
-SELECT industry, year, sum(total_laid_off) AS total_laid_off, count(*) AS layoff_events,
+SELECT industry, year, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off, count(*) AS layoff_events,
        {sql_round_half_away('avg(' + sql_exact('total_laid_off') + ')', 0)} AS avg_per_event
 FROM fact WHERE country = 'United States' AND year BETWEEN 2022 AND 2023
 GROUP BY industry, year"""
 
 SLICE_BY_TIMELINE_SQL = f"""{WITH_FACT}
-SELECT year, quarter, industry, sum(total_laid_off) AS total_laid_off,
+SELECT year, quarter, industry, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
        count(DISTINCT company) AS companies_affected, count(*) AS layoff_events
 FROM fact WHERE year BETWEEN 2022 AND 2023
 GROUP BY year, quarter, industry"""
 
 SLICE_COMBINED_SQL = f"""{WITH_FACT}
-SELECT company, industry, country, year, quarter, sum(total_laid_off) AS total_laid_off,
+SELECT company, industry, country, year, quarter, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
        count(*) AS layoff_events,
        {sql_round_half_away('avg(' + sql_exact('total_laid_off') + ')', 0)} AS avg_per_event
 FROM fact
@@ -300,7 +300,7 @@ FROM monthly"""
 
 SECTOR_SLICES_BATCH_SQL = f"""{WITH_FACT}, grouped AS (
   SELECT r.request_id, r.top_n, f.company, f.country,
-         sum(f.total_laid_off) AS total_laid_off, count(*) AS layoff_events,
+         CAST(sum(CAST(f.total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off, count(*) AS layoff_events,
          {_AVG0} AS avg_per_event, min(f.date) AS first_event, max(f.date) AS last_event
   FROM slicer_requests r JOIN fact f ON f.industry = r.industry
   WHERE r.kind = 'sector'
@@ -315,7 +315,7 @@ SELECT request_id, company, country, total_laid_off, layoff_events, avg_per_even
 FROM ranked WHERE top_n IS NULL OR top_n < 0 OR position <= top_n"""
 
 REGION_SLICES_BATCH_SQL = f"""{WITH_FACT}
-SELECT r.request_id, f.industry, f.year, sum(f.total_laid_off) AS total_laid_off,
+SELECT r.request_id, f.industry, f.year, CAST(sum(CAST(f.total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
        count(*) AS layoff_events, {_AVG0} AS avg_per_event
 FROM slicer_requests r JOIN fact f
   ON f.country = r.country AND f.year BETWEEN r.year_start AND r.year_end
@@ -323,7 +323,7 @@ WHERE r.kind = 'region'
 GROUP BY r.request_id, f.industry, f.year"""
 
 TIMELINE_SLICES_BATCH_SQL = f"""{WITH_FACT}
-SELECT r.request_id, f.year, f.quarter, f.industry, sum(f.total_laid_off) AS total_laid_off,
+SELECT r.request_id, f.year, f.quarter, f.industry, CAST(sum(CAST(f.total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
        count(DISTINCT f.company) AS companies_affected, count(*) AS layoff_events
 FROM slicer_requests r JOIN fact f ON f.year BETWEEN r.year_start AND r.year_end
 WHERE r.kind = 'timeline'
@@ -331,7 +331,7 @@ GROUP BY r.request_id, f.year, f.quarter, f.industry"""
 
 COMBINED_SLICES_BATCH_SQL = f"""{WITH_FACT}
 SELECT r.request_id, f.company, f.industry, f.country, f.year, f.quarter,
-       sum(f.total_laid_off) AS total_laid_off, count(*) AS layoff_events,
+       CAST(sum(CAST(f.total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off, count(*) AS layoff_events,
        {_AVG0} AS avg_per_event
 FROM slicer_requests r JOIN fact f
   ON {sql_like_text('f.industry', 'r.industry')} AND {sql_like_text('f.country', 'r.country')}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_sum, round_half_away, rounded_mean
+from eventmart.functions import exact_total, exact_sum, round_half_away, rounded_mean
 from eventmart.operators.clean import CLEAN_A_CTE
 from eventmart.operators.shapes import share_of_total, trailing_frame
 from eventmart.sources.readers import SCANNED_REPORTS_CTE
@@ -45,7 +45,7 @@ def company_summary_view(fact: DataFrame) -> DataFrame:
     """Per company, country and industry: events, total, averages, first and last dates."""
     return fact.groupBy("company", "country", "industry").agg(
         F.count(F.lit(1)).alias("layoff_events"),
-        F.sum("total_laid_off").alias("total_laid_off"),
+        exact_total("total_laid_off").alias("total_laid_off"),
         rounded_mean("total_laid_off", 0).alias("avg_per_event"),
         F.min("date").alias("first_layoff_date"),
         F.max("date").alias("last_layoff_date"),
@@ -58,7 +58,7 @@ def industry_summary_view(fact: DataFrame) -> DataFrame:
     return fact.groupBy("industry").agg(
         F.count(F.lit(1)).alias("layoff_events"),
         F.count_distinct("company").alias("companies_affected"),
-        F.sum("total_laid_off").alias("total_laid_off"),
+        exact_total("total_laid_off").alias("total_laid_off"),
         rounded_mean("total_laid_off", 0).alias("avg_per_event"),
         rounded_mean("percentage_laid_off", 4).alias("avg_pct_laid_off"),
         F.min("date").alias("first_layoff_date"),
@@ -154,7 +154,7 @@ FACT_VIEW_SQL = f"{WITH_FACT}\nSELECT * FROM fact"
 
 COMPANY_SUMMARY_VIEW_SQL = f"""{WITH_FACT}
 SELECT company, country, industry, count(*) AS layoff_events,
-       sum(total_laid_off) AS total_laid_off,
+       CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
        {sql_round_half_away('avg(' + sql_exact('total_laid_off') + ')', 0)} AS avg_per_event,
        min(date) AS first_layoff_date, max(date) AS last_layoff_date,
        {sql_round_half_away('avg(' + sql_exact('percentage_laid_off') + ')', 4)} AS avg_pct_laid_off
@@ -162,7 +162,7 @@ FROM fact GROUP BY company, country, industry"""
 
 INDUSTRY_SUMMARY_VIEW_SQL = f"""{WITH_FACT}
 SELECT industry, count(*) AS layoff_events, count(DISTINCT company) AS companies_affected,
-       sum(total_laid_off) AS total_laid_off,
+       CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
        {sql_round_half_away('avg(' + sql_exact('total_laid_off') + ')', 0)} AS avg_per_event,
        {sql_round_half_away('avg(' + sql_exact('percentage_laid_off') + ')', 4)} AS avg_pct_laid_off,
        min(date) AS first_layoff_date, max(date) AS last_layoff_date
@@ -170,7 +170,7 @@ FROM fact GROUP BY industry"""
 
 COUNTRY_SUMMARY_VIEW_SQL = f"""{WITH_FACT}
 SELECT country, count(*) AS layoff_events, count(DISTINCT company) AS companies_affected,
-       sum(total_laid_off) AS total_laid_off,
+       CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
        {sql_round_half_away('100 * sum(' + sql_exact('total_laid_off') + ') / nullif(sum(sum(' + sql_exact('total_laid_off') + ')) OVER (), 0)', 2)}
          AS pct_of_global
 FROM fact GROUP BY country"""
