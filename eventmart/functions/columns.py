@@ -44,7 +44,7 @@ WHITESPACE_CODE_POINTS = (
 )
 WHITESPACE_CHARS = "".join(chr(cp) for cp in WHITESPACE_CODE_POINTS)
 # The same set as a regular-expression class with \x{...} escapes, which Java and
-# RE2 both accept (used by the reference SQL).
+# RE2 both accept (used by the equivalent SQL).
 WHITESPACE_CLASS = "[" + "".join(f"\\x{{{cp:x}}}" for cp in WHITESPACE_CODE_POINTS) + "]"
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
@@ -113,7 +113,7 @@ def round_half_away(c: Column | str, places: int = 0) -> Column:
 def round_half_even(c: Column | str, places: int = 0) -> Column:
     """Nearest integer to ``x * 10**places``, ties to even, divided by ``10**places``.
 
-    This is the rounding of pandas and NumPy. ``bround`` rounds the decimal text
+    This is NumPy's ``rint`` convention. ``bround`` rounds the decimal text
     instead and disagrees on values such as 0.125 stored in binary.
     """
     scale = 10.0**places

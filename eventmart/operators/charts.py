@@ -1,4 +1,4 @@
-"""The tables behind the dashboard and notebook charts, and the sliced KPI cards.
+"""The tables behind the dashboard and analysis charts, and the sliced KPI cards.
 
 Chart inputs are already small results (a top-20, one row per industry or country),
 so these are projections, sorts and windows over bounded rows.
@@ -105,8 +105,8 @@ def kpi_cards_batch(fact_mart: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the chart tables and cards over ``layoff_reports``
-# (and ``slicer_requests`` for the card batch), built on the reference SQL of their inputs.
+# Equivalent SQL (DuckDB dialect) for the chart tables and cards over ``layoff_reports``
+# (and ``slicer_requests`` for the card batch), built on the equivalent SQL of their inputs.
 COMPANY_BARS_SQL = f"""WITH t AS ({TOP_COMPANIES_SQL})
 SELECT company, CAST(sum(CAST(total_layoffs AS DECIMAL(28, 8))) AS DOUBLE) AS total_layoffs
 FROM t GROUP BY company"""

@@ -168,7 +168,7 @@ def uploads_as_reports(clean_uploads: DataFrame) -> DataFrame:
     })
 
 
-# Reference SQL (DuckDB dialect) for both profiles, stated independently of the
+# Equivalent SQL (DuckDB dialect) for both profiles, stated independently of the
 # DataFrame code above; the tests compare each profile with it.
 def _sql_strip(expr: str) -> str:
     return f"regexp_replace({expr}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"

@@ -91,7 +91,7 @@ def rolling_monthly_total(clean_a: DataFrame, periods: int = 3) -> DataFrame:
     ).orderBy("month")
 
 
-# Reference SQL (DuckDB dialect) for each headline question over ``layoff_reports``.
+# Equivalent SQL (DuckDB dialect) for each headline question over ``layoff_reports``.
 _CLEAN_A = f"WITH {SCANNED_REPORTS_CTE}, {CLEAN_A_CTE}"
 
 TOP_COMPANIES_SQL = f"""{_CLEAN_A}

@@ -1,7 +1,7 @@
 """The six dashboard marts, built from profile-B clean rows (``clean_b``).
 
-Halves round to even here (``round_half_even``), matching the pandas export the
-dashboard was built on; the ranked SQL reports round halves away from zero. Marts
+Halves round to even here (``round_half_even``), as the dashboard figures are
+rounded; the ranked SQL reports round halves away from zero. Marts
 are self-contained tables with no relationships between them.
 """
 
@@ -163,7 +163,7 @@ def build_marts(clean_b: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# Reference SQL (DuckDB dialect) for each mart over ``layoff_reports``.
+# Equivalent SQL (DuckDB dialect) for each mart over ``layoff_reports``.
 WITH_CLEAN_B = f"WITH {SCANNED_REPORTS_CTE}, {CLEAN_B_CTE}"
 
 

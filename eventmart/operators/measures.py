@@ -243,8 +243,8 @@ def kpi_total_formatted(fact_mart: DataFrame, filters: Filters = None) -> DataFr
     return _one(fact_mart, filters, F.when(t.isNotNull(), F.format_number(t, 0)).alias("label"))
 
 
-# Reference SQL (DuckDB dialect) for each measure, over marts built from
-# ``layoff_reports``; the mart CTEs are the reference SQL of the marts.
+# Equivalent SQL (DuckDB dialect) for each measure, over marts built from
+# ``layoff_reports``; the mart CTEs are the equivalent SQL of the marts.
 def _with_mart(mart_sql: str, name: str) -> str:
     return f"WITH {name} AS ({mart_sql})"
 
@@ -254,7 +254,7 @@ def _r1(expr: str) -> str:
 
 
 def measure_sql(mart_sql: str) -> dict[str, str]:
-    """Reference SQL for every measure over the given mart SQL texts (name -> SQL)."""
+    """Equivalent SQL for every measure over the given mart SQL texts (name -> SQL)."""
     fm = _with_mart(mart_sql["fact_mart"], "m")
     cm = _with_mart(mart_sql["company_mart"], "m")
     ym = _with_mart(mart_sql["yearly_mart"], "m")

@@ -298,7 +298,7 @@ def approx_companies_by_country(clean_b: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-# Reference SQL (DuckDB dialect) for the profiles of ``layoff_reports``.
+# Equivalent SQL (DuckDB dialect) for the profiles of ``layoff_reports``.
 _REPORT_COLUMNS = tuple((f.name, f.dataType.simpleString()) for f in RAW_REPORT_SCHEMA.fields)
 _SCANNED_TYPES = tuple(
     (name, "double" if name in REPORT_NUMERIC else kind) for name, kind in _REPORT_COLUMNS)

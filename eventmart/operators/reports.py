@@ -93,7 +93,7 @@ def rolling_trend_report(fact: DataFrame, periods: int = 3) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for each report over ``layoff_reports``.
+# Equivalent SQL (DuckDB dialect) for each report over ``layoff_reports``.
 COMPANY_RANKING_REPORT_SQL = f"""{WITH_FACT}, grouped AS (
   SELECT company, country, industry, CAST(sum(CAST(total_laid_off AS DECIMAL(28, 8))) AS DOUBLE) AS total_laid_off,
          count(*) AS layoff_events,

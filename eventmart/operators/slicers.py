@@ -247,7 +247,7 @@ def rolling_slices_batch(fact: DataFrame, requests: DataFrame, periods: int = 3)
         "request_id", "year_month", "monthly_total", "rolling_3m_avg")
 
 
-# Reference SQL (DuckDB dialect) over ``layoff_reports`` and ``slicer_requests``.
+# Equivalent SQL (DuckDB dialect) over ``layoff_reports`` and ``slicer_requests``.
 _LIKE_FOLD = "translate({x}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 

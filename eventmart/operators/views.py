@@ -128,7 +128,7 @@ def register_views(spark: SparkSession, clean_a: DataFrame) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) for the views over ``layoff_reports``.
+# Equivalent SQL (DuckDB dialect) for the views over ``layoff_reports``.
 FACT_CTE = """fact AS (
   SELECT company, industry, country, stage, date,
          CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,

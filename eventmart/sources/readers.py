@@ -125,7 +125,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return type_raw_text(reader.schema(schema).csv(path), numeric)
 
 
-# Reference SQL (DuckDB dialect) for the scan, used by the tests as an independent
+# Equivalent SQL (DuckDB dialect) for the scan, used by the tests as an independent
 # statement of what ``scan_reports`` returns over the ``layoff_reports`` table.
 def _sql_null_tokens(col: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)

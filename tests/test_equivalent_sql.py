@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement gives the same rows as that statement in DuckDB.
+"""Every query with a equivalent SQL statement gives the same rows as that statement in DuckDB.
 
 The statements live beside the code they describe and are written independently of
 the DataFrame plans. They run over the same Parquet tables, both on a regular
@@ -115,6 +115,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folder, con, name):
+def test_query_matches_equivalent_sql(spark, folder, con, name):
     result = getattr(catalog, name)(spark, folder)
     assert_same_rows(result, con, CASES[name])
