@@ -7,6 +7,7 @@ written, so a manifest never costs a second pass over the written rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +87,15 @@ def export_csv(spark: SparkSession, marts: Mapping[str, DataFrame], out_dir: str
     Each mart goes to ``<out_dir>/<file name>.csv``. The manifest has one row per
     file: ``table`` (file name without extension) and ``rows`` (data rows written).
     """
-    manifest = []
-    for name, df in marts.items():
+    def write(name: str) -> tuple[str, int]:
         file_name = file_names[name]
-        rows = write_csv(df, f"{out_dir}/{file_name}.csv", single_part=name in SMALL_MARTS)
-        manifest.append((file_name, rows))
+        return file_name, write_csv(marts[name], f"{out_dir}/{file_name}.csv",
+                                    single_part=name in SMALL_MARTS)
+
+    # The writes are independent Spark jobs; submitting them together lets the
+    # short jobs of the small marts use slots the large fact-mart write leaves free.
+    with ThreadPoolExecutor(max_workers=max(1, len(marts))) as pool:
+        manifest = list(pool.map(write, list(marts)))
     return spark.createDataFrame(manifest, "table string, rows bigint")
 
 
