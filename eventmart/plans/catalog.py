@@ -20,14 +20,17 @@ from eventmart.streaming import ingest
 
 
 def reports_path(data_dir: str) -> str:
+    """The raw reports table under ``data_dir``."""
     return f"{data_dir}/layoff_reports.parquet"
 
 
 def uploads_path(data_dir: str) -> str:
+    """The manual uploads table under ``data_dir``."""
     return f"{data_dir}/layoff_uploads.parquet"
 
 
 def requests_path(data_dir: str) -> str:
+    """The saved dashboard requests table under ``data_dir``."""
     return f"{data_dir}/slicer_requests.parquet"
 
 
@@ -54,36 +57,44 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scans, cleaning and jobs ---------------------------------------------------
 
 def scan_reports(spark, data_dir):
+    """Raw reports with null spellings as null and the three numeric columns as numbers."""
     return _scanned(spark, data_dir)
 
 
 def clean_for_analysis(spark, data_dir):
+    """Cleaning profile A: deduplicated, metric-bearing, filled, dated and stripped rows."""
     return _clean_a(spark, data_dir)
 
 
 def clean_for_export(spark, data_dir):
+    """Cleaning profile B: dated, counted rows with truncated counts and calendar columns."""
     return _clean_b(spark, data_dir)
 
 
 def clean_uploads_for_export(spark, data_dir):
+    """Profile-B cleaning of manual uploads under their own column names."""
     return clean.clean_uploads_for_export(readers.scan_uploads(spark, uploads_path(data_dir)))
 
 
 def run_analysis(spark, data_dir):
+    """Analysis job: profile, clean with profile A, store, reconcile; returns the stored table."""
     return jobs.run_analysis(spark, reports_path(data_dir),
                              scratch_path(spark, "clean_table")).table
 
 
 def run_export(spark, data_dir):
+    """Export job: six marts written as headed CSV; returns rows per file."""
     return jobs.run_export(spark, reports_path(data_dir), scratch_path(spark, "export"))
 
 
 def export_all_sources(spark, data_dir):
+    """Export over reports and uploads together; returns rows per file."""
     return jobs.export_all_sources(spark, reports_path(data_dir), uploads_path(data_dir),
                                    scratch_path(spark, "export_all"))
 
 
 def reload_marts(spark, data_dir):
+    """Export, then read the six files back with declared types; rows and columns per file."""
     out_dir = scratch_path(spark, "export")
     jobs.run_export(spark, reports_path(data_dir), out_dir)
     loaded = sinks.load_marts(spark, out_dir, marts.MART_FILES)
@@ -91,12 +102,14 @@ def reload_marts(spark, data_dir):
 
 
 def register_views(spark, data_dir):
+    """Store the clean table and (re)define the five named views; rows per view."""
     stored_path = scratch_path(spark, "clean_table")
     sinks.write_table(_clean_a(spark, data_dir), stored_path)
     return views.register_views(spark, spark.read.parquet(stored_path))
 
 
 def reconcile_load(spark, data_dir):
+    """Store the clean table and compare the stored row count with the cleaned count."""
     result = jobs.run_analysis(spark, reports_path(data_dir), scratch_path(spark, "clean_table"))
     return result.outputs["reconcile_load"]
 
@@ -129,6 +142,7 @@ def _landing(spark: SparkSession, table_path: str) -> tuple[str, str]:
 
 
 def stream_ingest_reports(spark, data_dir):
+    """Stream the reports through profile B into a stored table; returns that table."""
     table_dir = scratch_path(spark, "ingested")
     landing, pattern = _landing(spark, reports_path(data_dir))
     ingest.ingest_reports(spark, landing, table_dir, f"{table_dir}_checkpoint", file_glob=pattern)
@@ -136,6 +150,7 @@ def stream_ingest_reports(spark, data_dir):
 
 
 def stream_monthly_totals(spark, data_dir):
+    """Stream the reports into running monthly totals; returns the latest totals."""
     snapshot_dir = scratch_path(spark, "monthly_totals")
     landing, pattern = _landing(spark, reports_path(data_dir))
     ingest.monthly_totals(spark, landing, snapshot_dir, f"{snapshot_dir}_checkpoint",
@@ -146,30 +161,37 @@ def stream_monthly_totals(spark, data_dir):
 # Profiling ------------------------------------------------------------------
 
 def table_shape(spark, data_dir):
+    """Row and column counts of the scanned reports."""
     return profile.table_shape(_scanned(spark, data_dir))
 
 
 def preview_rows(spark, data_dir):
+    """The ten newest scanned reports in a stated order, numbered."""
     return profile.preview(_scanned(spark, data_dir), 10)
 
 
 def column_info(spark, data_dir):
+    """Name, type and non-null count of every scanned column."""
     return profile.column_info(_scanned(spark, data_dir))
 
 
 def describe_numeric(spark, data_dir):
+    """Count, mean, deviation, min, exact quartiles and max of the numeric columns."""
     return profile.describe_numeric(_scanned(spark, data_dir))
 
 
 def describe_numeric_approx(spark, data_dir):
+    """Exact counts and sketch-based quartiles of the numeric columns, for very large inputs."""
     return profile.describe_numeric_approx(_scanned(spark, data_dir))
 
 
 def null_report(spark, data_dir):
+    """Null counts and shares of the scanned columns that have nulls, highest share first."""
     return profile.null_report(_scanned(spark, data_dir))
 
 
 def all_null_audit(spark, data_dir):
+    """Count and share of reports missing both head count and percentage."""
     return profile.all_null_audit(_scanned(spark, data_dir))
 
 
@@ -179,274 +201,339 @@ def all_null_sample(spark, data_dir):
 
 
 def cleaning_audit(spark, data_dir):
+    """Rows before, after and removed at each dropping step of both profiles."""
     return profile.cleaning_audit(_scanned(spark, data_dir))
 
 
 def remaining_nulls(spark, data_dir):
+    """Columns still holding nulls after profile A, with their counts."""
     return profile.remaining_nulls(_clean_a(spark, data_dir))
 
 
 def date_range(spark, data_dir):
+    """Earliest and latest event dates after profile A, and the days between."""
     return profile.date_range(_clean_a(spark, data_dir))
 
 
 def company_spelling_audit(spark, data_dir):
+    """Company names reported under several paddings, which profile A counts apart."""
     return profile.company_spelling_audit(_scanned(spark, data_dir))
 
 
 def approx_companies_by_country(spark, data_dir):
+    """Country totals with an approximate distinct company count."""
     return profile.approx_companies_by_country(_clean_b(spark, data_dir))
 
 
 # Headline questions -----------------------------------------------------------
 
 def top_companies(spark, data_dir):
+    """The 20 company-country pairs with the most people laid off."""
     return headline.top_companies(_clean_a(spark, data_dir))
 
 
 def top_countries(spark, data_dir):
+    """The 20 countries with the most people laid off, Unknown excluded."""
     return headline.top_countries(_clean_a(spark, data_dir))
 
 
 def industry_totals(spark, data_dir):
+    """Totals, events and average per event for every industry but Unknown."""
     return headline.industry_totals(_clean_a(spark, data_dir))
 
 
 def yearly_totals(spark, data_dir):
+    """People laid off and events per calendar year."""
     return headline.yearly_totals(_clean_a(spark, data_dir))
 
 
 def rolling_monthly_total(spark, data_dir):
+    """Monthly totals with a rolling three-month sum over months present."""
     return headline.rolling_monthly_total(_clean_a(spark, data_dir))
 
 
 # Views ------------------------------------------------------------------------
 
 def fact_view(spark, data_dir):
+    """Dated, counted clean events with calendar columns."""
     return _fact(spark, data_dir)
 
 
 def company_summary_view(spark, data_dir):
+    """Per company, country and industry: events, totals, averages and dates."""
     return views.company_summary_view(_fact(spark, data_dir))
 
 
 def industry_summary_view(spark, data_dir):
+    """Per industry: events, companies, totals, averages and dates."""
     return views.industry_summary_view(_fact(spark, data_dir))
 
 
 def country_summary_view(spark, data_dir):
+    """Per country: events, companies, total and share of the global total."""
     return views.country_summary_view(_fact(spark, data_dir))
 
 
 def monthly_trend_view(spark, data_dir):
+    """Monthly totals with a rounded rolling three-month mean."""
     return views.monthly_trend_view(_fact(spark, data_dir))
 
 
 # Slicers ----------------------------------------------------------------------
 
 def slice_by_industry(spark, data_dir):
+    """Top ten companies within Hardware."""
     return slicers.slice_by_industry(_fact(spark, data_dir), "Hardware", 10)
 
 
 def slice_by_country(spark, data_dir):
+    """United States totals per industry and year, 2022 to 2023."""
     return slicers.slice_by_country(_fact(spark, data_dir), "United States", 2022, 2023)
 
 
 def slice_by_timeline(spark, data_dir):
+    """Totals per year, quarter and industry, 2022 to 2023."""
     return slicers.slice_by_timeline(_fact(spark, data_dir), 2022, 2023)
 
 
 def slice_combined(spark, data_dir):
+    """Pattern slice over all industries and countries, 2022 to 2023."""
     return slicers.slice_combined(_fact(spark, data_dir), "%", "%", 2022, 2023)
 
 
 def slice_rolling(spark, data_dir):
+    """Monthly totals and rolling mean for the United States."""
     return slicers.slice_rolling(_fact(spark, data_dir), "United States", "%")
 
 
 def sector_slices_batch(spark, data_dir):
+    """Every saved sector request answered, tagged with its id."""
     return slicers.sector_slices_batch(_fact(spark, data_dir), _requests(spark, data_dir))
 
 
 def region_slices_batch(spark, data_dir):
+    """Every saved region request answered, tagged with its id."""
     return slicers.region_slices_batch(_fact(spark, data_dir), _requests(spark, data_dir))
 
 
 def timeline_slices_batch(spark, data_dir):
+    """Every saved timeline request answered, tagged with its id."""
     return slicers.timeline_slices_batch(_fact(spark, data_dir), _requests(spark, data_dir))
 
 
 def combined_slices_batch(spark, data_dir):
+    """Every saved combined request answered, tagged with its id."""
     return slicers.combined_slices_batch(_fact(spark, data_dir), _requests(spark, data_dir))
 
 
 def rolling_slices_batch(spark, data_dir):
+    """Every saved rolling request answered, tagged with its id."""
     return slicers.rolling_slices_batch(_fact(spark, data_dir), _requests(spark, data_dir))
 
 
 # Ranked reports ----------------------------------------------------------------
 
 def company_ranking_report(spark, data_dir):
+    """The 30 largest company, country and industry groups, ranked."""
     return reports.company_ranking_report(_fact(spark, data_dir))
 
 
 def country_ranking_report(spark, data_dir):
+    """Every country ranked, with its share of the global total."""
     return reports.country_ranking_report(_fact(spark, data_dir))
 
 
 def industry_ranking_report(spark, data_dir):
+    """Every industry ranked, with rounded averages."""
     return reports.industry_ranking_report(_fact(spark, data_dir))
 
 
 def yearly_change_report(spark, data_dir):
+    """Yearly totals with change from the previous year present."""
     return reports.yearly_change_report(_fact(spark, data_dir))
 
 
 def rolling_trend_report(spark, data_dir):
+    """Monthly totals with a rounded rolling three-month mean, for export."""
     return reports.rolling_trend_report(_fact(spark, data_dir))
 
 
 # Marts -------------------------------------------------------------------------
 
 def fact_mart(spark, data_dir):
+    """Profile-B events in dashboard column order."""
     return marts.fact_mart(_clean_b(spark, data_dir))
 
 
 def company_mart(spark, data_dir):
+    """Top 30 companies with dates, usual industry and country, rank and average."""
     return marts.company_mart(_clean_b(spark, data_dir))
 
 
 def country_mart(spark, data_dir):
+    """Every country with companies, share of the global total and rank."""
     return marts.country_mart(_clean_b(spark, data_dir))
 
 
 def industry_mart(spark, data_dir):
+    """Every industry with companies, averages and rank."""
     return marts.industry_mart(_clean_b(spark, data_dir))
 
 
 def yearly_mart(spark, data_dir):
+    """Yearly totals, companies, countries and change from the previous year present."""
     return marts.yearly_mart(_clean_b(spark, data_dir))
 
 
 def rolling_mart(spark, data_dir):
+    """Monthly totals, rounded rolling mean, peak flag, month start and year."""
     return marts.rolling_mart(_clean_b(spark, data_dir))
 
 
 # Measures ------------------------------------------------------------------------
 
 def kpi_total(spark, data_dir):
+    """Measure: total people laid off."""
     return measures.kpi_total(fact_mart(spark, data_dir))
 
 
 def kpi_events(spark, data_dir):
+    """Measure: number of events."""
     return measures.kpi_events(fact_mart(spark, data_dir))
 
 
 def kpi_companies(spark, data_dir):
+    """Measure: distinct companies, a missing name counting once."""
     return measures.kpi_companies(fact_mart(spark, data_dir))
 
 
 def kpi_countries(spark, data_dir):
+    """Measure: distinct countries."""
     return measures.kpi_countries(fact_mart(spark, data_dir))
 
 
 def kpi_avg_per_event(spark, data_dir):
+    """Measure: people laid off per event, unrounded."""
     return measures.kpi_avg_per_event(fact_mart(spark, data_dir))
 
 
 def kpi_avg_pct(spark, data_dir):
+    """Measure: mean percentage laid off."""
     return measures.kpi_avg_pct(fact_mart(spark, data_dir))
 
 
 def kpi_year_total(spark, data_dir):
+    """Measure: people laid off in 2023, whatever year slicer is set."""
     return measures.kpi_year_total(fact_mart(spark, data_dir), 2023)
 
 
 def kpi_industry_total(spark, data_dir):
+    """Measure: people laid off in AI, whatever industry slicer is set."""
     return measures.kpi_industry_total(fact_mart(spark, data_dir), "AI")
 
 
 def kpi_country_total(spark, data_dir):
+    """Measure: people laid off in the United States."""
     return measures.kpi_country_total(fact_mart(spark, data_dir), "United States")
 
 
 def kpi_country_share(spark, data_dir):
+    """Measure: the United States share of all people laid off."""
     return measures.kpi_country_share(fact_mart(spark, data_dir), "United States")
 
 
 def kpi_country_share_label(spark, data_dir):
+    """Label: the United States share as a percent text."""
     return measures.kpi_country_share_label(fact_mart(spark, data_dir), "United States")
 
 
 def kpi_top_company_total(spark, data_dir):
+    """Measure: total of the top-ranked company."""
     return measures.kpi_top_company_total(company_mart(spark, data_dir))
 
 
 def kpi_top_company_name(spark, data_dir):
+    """Measure: name of the top-ranked company."""
     return measures.kpi_top_company_name(company_mart(spark, data_dir))
 
 
 def kpi_peak_year_total(spark, data_dir):
+    """Measure: yearly mart total for 2023."""
     return measures.kpi_peak_year_total(yearly_mart(spark, data_dir), 2023)
 
 
 def kpi_yoy_label(spark, data_dir):
+    """Label: latest year's percent change against the previous year present."""
     return measures.kpi_yoy_label(yearly_mart(spark, data_dir))
 
 
 def kpi_rolling_peak(spark, data_dir):
+    """Measure: the peak rounded rolling three-month mean."""
     return measures.kpi_rolling_peak(rolling_mart(spark, data_dir))
 
 
 def kpi_rolling_peak_label(spark, data_dir):
+    """Label: the rolling peak with separators and its month."""
     return measures.kpi_rolling_peak_label(rolling_mart(spark, data_dir))
 
 
 def kpi_industry_avg(spark, data_dir):
+    """Measure: Hardware's average per event."""
     return measures.kpi_industry_avg(industry_mart(spark, data_dir), "Hardware")
 
 
 def kpi_industry_mart_total(spark, data_dir):
+    """Measure: AI's total from the industry mart."""
     return measures.kpi_industry_mart_total(industry_mart(spark, data_dir), "AI")
 
 
 def kpi_industry_ratio(spark, data_dir):
+    """Measure: Hardware's average per event over AI's total, as defined for the dashboard."""
     return measures.kpi_industry_ratio(industry_mart(spark, data_dir), "Hardware", "AI")
 
 
 def kpi_total_thousands(spark, data_dir):
+    """Label: total in thousands with one decimal and a K."""
     return measures.kpi_total_thousands(fact_mart(spark, data_dir))
 
 
 def kpi_total_formatted(spark, data_dir):
+    """Label: total with thousands separators."""
     return measures.kpi_total_formatted(fact_mart(spark, data_dir))
 
 
 # Chart data and cards ------------------------------------------------------------
 
 def company_bars(spark, data_dir):
+    """Chart data: one stacked bar per company of the top pairs."""
     return charts.company_bars(top_companies(spark, data_dir))
 
 
 def top_industry_bars(spark, data_dir):
+    """Chart data: the 15 industries with the most people laid off."""
     return charts.top_industry_bars(industry_totals(spark, data_dir), 15)
 
 
 def top_country_bars(spark, data_dir):
+    """Chart data: the 15 top-ranked countries."""
     return charts.top_country_bars(country_mart(spark, data_dir), 15)
 
 
 def top_country_shares(spark, data_dir):
+    """Chart data: the five top countries and their shares of those five."""
     return charts.top_country_shares(country_mart(spark, data_dir), 5)
 
 
 def frequency_vs_severity(spark, data_dir):
+    """Chart data: events against average size per industry."""
     return charts.frequency_vs_severity(industry_mart(spark, data_dir))
 
 
 def sliced_kpi_cards(spark, data_dir):
+    """Cards: companies, events and average under AI/Hardware and 2022/2023 slicers."""
     return charts.sliced_kpi_cards(fact_mart(spark, data_dir), ["AI", "Hardware"], [2022, 2023])
 
 
 def kpi_cards_batch(spark, data_dir):
+    """Every saved cards request answered."""
     return charts.kpi_cards_batch(fact_mart(spark, data_dir), _requests(spark, data_dir))
