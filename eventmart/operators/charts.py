@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import exact_total, safe_div
@@ -17,6 +17,7 @@ from eventmart.operators.marts import COUNTRY_MART_SQL, FACT_MART_SQL, INDUSTRY_
 from eventmart.operators.measures import companies_expr, events_expr, total_expr
 from eventmart.operators.shapes import desc_then_keys, top_k
 from eventmart.operators.slicers import bounded_broadcast
+from eventmart.sources.workspace import checkpointed
 
 
 def company_bars(top_companies: DataFrame) -> DataFrame:
@@ -76,33 +77,57 @@ def kpi_cards_batch(fact_mart: DataFrame, requests: DataFrame) -> DataFrame:
     """Every saved ``cards`` request: company, event and average cards under its slicers.
 
     A null industry clears the industry slicer and a null bound leaves that side of
-    the year range open. Fact rows are first reduced to one row per (industry, year,
-    company), so distinct companies stay exact while the request join works on
-    aggregated rows; requests with nothing kept still get a row of zeros.
+    the year range open; a start after the end keeps nothing. No request is ever
+    paired with company-level rows. The fact rows are reduced once (checkpointed) to
+    (industry, company, year); from that come events and totals per (industry, year)
+    and, for distinct companies, the set of years each company appears in, per
+    industry and over all industries. Companies are then counted per distinct year
+    set, a set far smaller than the companies themselves, and a request counts every
+    year set holding a year in its range. Exact, and a missing company name counts
+    as one company. Requests with nothing kept get a row of zeros.
     """
     reqs = bounded_broadcast(
         requests.where(F.col("kind") == "cards")
         .select("request_id", F.col("industry").alias("req_industry"), "year_start", "year_end"))
-    per_company = fact_mart.groupBy("industry", "year", "company").agg(
-        F.sum("total_laid_off").alias("total"), F.count(F.lit(1)).alias("events"))
-    cond = (
-        (reqs["req_industry"].isNull() | (per_company["industry"] == reqs["req_industry"]))
-        & (reqs["year_start"].isNull() | (per_company["year"] >= reqs["year_start"]))
-        & (reqs["year_end"].isNull() | (per_company["year"] <= reqs["year_end"]))
-    )
-    matched = per_company.join(reqs, cond, "inner")
-    has_null = F.coalesce(F.max(F.col("company").isNull().cast("long")), F.lit(0))
-    cards = matched.groupBy("request_id").agg(
-        (F.count_distinct("company") + has_null).alias("total_companies"),
-        F.sum("events").alias("total_events"),
-        F.sum("total").alias("total"),
-    )
-    return reqs.select("request_id").join(cards, on="request_id", how="left").select(
-        "request_id",
-        F.coalesce("total_companies", F.lit(0)).cast("bigint").alias("total_companies"),
-        F.coalesce("total_events", F.lit(0)).cast("bigint").alias("total_events"),
-        safe_div(F.col("total"), F.col("total_events")).alias("avg_layoffs_per_event"),
-    )
+    base = checkpointed(fact_mart.groupBy("industry", "company", "year").agg(
+        F.sum("total_laid_off").alias("total"), F.count(F.lit(1)).alias("events")))
+
+    def year_wanted(year: Column) -> Column:
+        return ((F.col("year_start").isNull() | (year >= F.col("year_start")))
+                & (F.col("year_end").isNull() | (year <= F.col("year_end"))))
+
+    def industry_wanted(industry: Column) -> Column:
+        return F.col("req_industry").isNull() | (industry == F.col("req_industry"))
+
+    per_year = base.groupBy("industry", "year").agg(
+        F.sum("total").alias("total"), F.sum("events").alias("events"))
+    sums = (per_year.join(reqs, industry_wanted(per_year["industry"]) & year_wanted(per_year["year"]))
+            .groupBy("request_id")
+            .agg(F.sum("events").alias("total_events"), F.sum("total").alias("total")))
+
+    def companies_by_year_set(keys: list[str]) -> DataFrame:
+        years = base.groupBy(*keys, "company").agg(F.array_sort(F.collect_set("year")).alias("years"))
+        return years.groupBy(*keys, "years").agg(F.count(F.lit(1)).alias("companies"))
+
+    in_one = companies_by_year_set(["industry"])
+    named = reqs.where(F.col("req_industry").isNotNull())
+    one_industry = in_one.join(
+        named, (in_one["industry"] == named["req_industry"]) & F.exists("years", year_wanted))
+    any_industry = companies_by_year_set([]).join(
+        reqs.where(F.col("req_industry").isNull()), F.exists("years", year_wanted))
+    companies = one_industry.select("request_id", "companies").unionByName(
+        any_industry.select("request_id", "companies")).groupBy("request_id").agg(
+        F.sum("companies").alias("total_companies"))
+
+    return (reqs.select("request_id")
+            .join(companies, on="request_id", how="left")
+            .join(sums, on="request_id", how="left")
+            .select(
+                "request_id",
+                F.coalesce("total_companies", F.lit(0)).cast("bigint").alias("total_companies"),
+                F.coalesce("total_events", F.lit(0)).cast("bigint").alias("total_events"),
+                safe_div(F.col("total"), F.col("total_events")).alias("avg_layoffs_per_event"),
+            ))
 
 
 # Equivalent SQL (DuckDB dialect) for the chart tables and cards over ``layoff_reports``
