@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import minhash, substrings
+from eventmart.llm import language, minhash, mixing, packing, substrings
+from eventmart.llm.storage import stored
 
 
 @F.arrow_udf("string")
@@ -32,3 +33,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the smallest document id of its group of near-duplicates."""
     return minhash.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: its tokens and its place in a sequence of 1,024 tokens."""
+    return packing.pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
+        "doc_id", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "doc_tokens",
+        "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: predicted language and score, and whether it was held out of training.
+
+    A third of the documents, by a checksum of their ids, never reaches the model.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit(*language.training_rows(documents.where(~held_out)))
+    return (documents.select("doc_id", held_out.alias("held_out"),
+                             language.predicted(F.col("text"), model).alias("p"))
+            .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score"))
+
+
+def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its topic and tokens, its chance to stay in the mixture, and the draw."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    described = stored(mixing.with_topic(documents).select("doc_id", "source", "lang", "topic", "tokens"), "topics")
+    return mixing.mixed(described)
