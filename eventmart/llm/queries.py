@@ -11,12 +11,14 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from eventmart.llm import language, minhash, mixing, packing, substrings
+from eventmart.llm import language, minhash, mixing, packing, substrings, warc
 from eventmart.llm.storage import stored
+from eventmart.sources.workspace import scratch_path
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _word_digest(text: pa.Array) -> pa.Array:
     """SHA-256 of the words of each text joined by single spaces; null counts as empty."""
     return pa.array([hashlib.sha256(b" ".join((t or b"").split())).hexdigest()
@@ -60,3 +62,12 @@ def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     described = stored(mixing.with_topic(documents).select("doc_id", "source", "lang", "topic", "tokens"), "topics")
     return mixing.mixed(described)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: size, digest and kind of its archive record, as read back from the archives."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    index = stored(warc.write_archives(pages, scratch_path(spark, "archives")), "archive-index")
+    return warc.read_archives(index).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventmart.llm import arrays
 
@@ -66,7 +67,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.when(total == 0, 1.0).otherwise(shared / total)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def as_text(fingerprints: pa.Array) -> pa.Array:
     """A fingerprint as text: the low 32 bits of its hashes in order, in base64."""
     ends = np.append(0, np.cumsum(pc.fill_null(
