@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventmart.llm import language, minhash, mixing, packing, substrings, warc
+from eventmart.llm import extract, language, minhash, mixing, neighbours, packing, substrings, warc
 from eventmart.llm.storage import stored
 from eventmart.sources.workspace import scratch_path
 
@@ -71,3 +71,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(index).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text and the number of characters."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return extract.extract_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links at cosine 0.9 or more, their component, and whether it is kept."""
+    return neighbours.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
