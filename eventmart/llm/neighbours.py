@@ -14,6 +14,7 @@ that any two of them must be linked are counted without a comparison.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from math import acos, ceil, cos, log, log2, pi
 
@@ -138,7 +139,7 @@ def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     sized = members.join(sizes, "component")
     core = sized.where("core").select("id", (F.col("core_size") - 1).alias("n"))
     # Every member outside the core meets all members, tile by tile.
-    tiled = sized.where("outer > 0").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    tiled = sized.where("outer > 0").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
     steps = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     left = tiled.where("not core").select("*", steps).select(
         F.xxhash64("component", "tile", "other").alias("pair"), "id", "vector", "core", F.lit(True).alias("left"))
@@ -191,13 +192,15 @@ def _unit(column: Column) -> Column:
 
 
 def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "embedding",
-                           threshold: float = 0.9, size: int = 10, least_recall: float = 0.98) -> DataFrame:
+                           threshold: float = 0.9, size: int = 10, least_recall: float = 0.98,
+                           most_searches: int = 6) -> DataFrame:
     """One row per row of ``df``: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors are linked at a cosine of ``threshold`` or more. ``component_id`` is the smallest id
     reachable by links, ``kept`` marks the vector that has it. Vectors that are null, empty, zero
     or hold null or non-finite components link with nothing, and so do those whose length differs
-    from that of most. An id that repeats counts once, with the smallest of its vectors; a row
+    from that of most. The audit asks for ``least_recall`` within
+    ``most_searches`` searches and warns otherwise. An id that repeats counts once, with the smallest of its vectors; a row
     without an id has no component. Other columns are ignored; an empty table gives none.
     """
     rows = df.select(F.col(f"`{id}`").alias("id"), _unit(F.col(f"`{embedding}`")).alias("vector"))
@@ -207,9 +210,8 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "
     vectors = stored(vectors.where(F.size("vector") == width), "vectors")
     least = max(0.0, 2 * threshold ** 2 - 1)
 
-    graph, seed = None, 0
-    while True:
-        seed += 1
+    graph = None
+    for seed in range(1, most_searches + 1):
         new = _first_graph(vectors, n, width, threshold, least, size, seed, miss=0.002)
         graph = stored(_best(new if graph is None else graph.union(new), size), "graph")
         before = None
@@ -223,8 +225,11 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "
         groups = components(links)
         groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "component")
         counts = stored(_count_links(groups, vectors, threshold), "links")
-        if recall(counts, vectors, threshold) >= least_recall:
+        share = recall(counts, vectors, threshold)
+        if share >= least_recall:
             break
+    else:
+        warnings.warn(f"{most_searches} searches found {share:.3f} of the links of the audited vectors")
     found = counts.join(groups, "id")
     return (rows.select("id").join(found, "id", "left").select(
         F.col("id").alias(id), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
