@@ -86,10 +86,12 @@ def parse_number(c: Column | str) -> Column:
     """Text to double when, ignoring outer whitespace, it is a plain decimal number.
 
     The pattern guard matters: Spark alone would accept ``'5d'`` and reject nothing
-    that a spreadsheet would call text, and ``NaN`` spellings are nulls already.
+    that a spreadsheet would call text, and ``NaN`` spellings are nulls already. A
+    number too large for a double is null rather than infinite.
     """
     s = strip_whitespace(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    number = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_event_date(c: Column | str) -> Column:
@@ -165,16 +167,31 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(exact(c))
 
 
+def _beyond_exact(c: Column | str) -> Column:
+    """The value where it is too large for the exact decimal type, otherwise null."""
+    return F.when(exact(c).isNull(), _col(c))
+
+
 def exact_total(c: Column | str) -> Column:
-    """Exact sum returned as the nearest double, the same whatever the row order."""
-    return exact_sum(c).cast("double")
+    """Sum as a double, exact and the same whatever the row order for values below 1e20.
+
+    Larger values are added up as doubles, so none drops out of the total.
+    """
+    large = F.sum(_beyond_exact(c))
+    total = exact_sum(c).cast("double")
+    return F.when(large.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + large)
+
+
+def _mean(c: Column | str, rounded: Column, plain: Column) -> Column:
+    """The exactly rounded mean, or the plain one where a value is too large for it."""
+    return F.when(F.count(_beyond_exact(c)) > 0, plain).otherwise(rounded.cast("double"))
 
 
 def rounded_mean(c: Column | str, places: int = 0) -> Column:
     """Exact mean rounded half away from zero, as a double; null over no values."""
-    return F.round(F.avg(exact(c)), places).cast("double")
+    return _mean(c, F.round(F.avg(exact(c)), places), F.round(F.avg(_col(c)), places))
 
 
 def rounded_mean_even(c: Column | str, places: int = 0) -> Column:
     """Exact mean rounded half to even, as a double; null over no values."""
-    return F.bround(F.avg(exact(c)), places).cast("double")
+    return _mean(c, F.bround(F.avg(exact(c)), places), F.bround(F.avg(_col(c)), places))

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions import WHITESPACE_CLASS, parse_event_date, strip_whitespace
+from eventmart.functions import WHITESPACE_CLASS, parse_event_date, parse_number, \
+    strip_whitespace
 from eventmart.functions.columns import ISO_DATE_PATTERN, US_DATE_PATTERN
 from eventmart.sources.readers import SCANNED_REPORTS_CTE, SCANNED_UPLOADS_CTE
 
@@ -77,11 +78,11 @@ def drop_undated(df: DataFrame, col: str = "date") -> DataFrame:
 
 
 def coerce_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Cast present columns to double; failures become null. Parsed columns pass through."""
+    """Parse present text columns as numbers; failures become null. Others pass through."""
     out = df
     for c in cols:
         if c in df.columns and not isinstance(df.schema[c].dataType, T.DoubleType):
-            out = out.withColumn(c, F.col(c).try_cast("double"))
+            out = out.withColumn(c, parse_number(F.col(c).cast("string")))
     return out
 
 
@@ -91,7 +92,7 @@ def drop_uncounted(df: DataFrame) -> DataFrame:
 
 
 def truncate_counts(df: DataFrame) -> DataFrame:
-    """Head count to a whole number, toward zero (12.9 gives 12)."""
+    """Head count to a whole number, toward zero (12.9 gives 12); null beyond bigint."""
     return df.withColumn("total_laid_off", F.col("total_laid_off").try_cast("bigint"))
 
 
@@ -132,8 +133,8 @@ def clean_for_export(scanned: DataFrame) -> DataFrame:
         .transform(drop_undated)
         .transform(coerce_numeric, ["total_laid_off", "percentage_laid_off",
                                     "funds_raised_millions", "funds_raised"])
-        .transform(drop_uncounted)
         .transform(truncate_counts)
+        .transform(drop_uncounted)
         .transform(add_calendar)
         .transform(fill_dimensions, DIMENSIONS)
     )

@@ -135,7 +135,7 @@ def _percent_label(value: Column, suffix: str, signed: bool = False) -> Column:
     rounded = F.round(value, 1)
     text = F.format_string("%.1f", rounded)
     if signed:
-        text = F.when(rounded > 0, F.concat(F.lit("+"), text)).otherwise(text)
+        text = F.when(value > 0, F.concat(F.lit("+"), text)).otherwise(text)
     return F.when(value.isNotNull(), F.concat(text, F.lit(suffix)))
 
 
@@ -292,7 +292,7 @@ def measure_sql(mart_sql: str) -> dict[str, str]:
                                "AS year_total FROM m",
         "kpi_yoy_label": f"{ym}, latest AS (SELECT yoy_pct_change AS v FROM m "
                          "ORDER BY year DESC LIMIT 1), one AS (SELECT 1 AS k) "
-                         f"SELECT CASE WHEN v IS NULL THEN NULL WHEN {_r1('v')} > 0 THEN "
+                         f"SELECT CASE WHEN v IS NULL THEN NULL WHEN v > 0 THEN "
                          f"'+' || printf('%.1f', {_r1('v')}) || '% vs prior year' ELSE "
                          f"printf('%.1f', {_r1('v')}) || '% vs prior year' END AS label "
                          "FROM one LEFT JOIN latest ON true",

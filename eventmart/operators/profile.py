@@ -285,16 +285,18 @@ def company_spelling_audit(scanned: DataFrame) -> DataFrame:
     return grouped.where(F.col("spellings") >= 2)
 
 
-def approx_companies_by_country(clean_b: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Country totals with a HyperLogLog++ estimate of distinct companies.
+def approx_companies_by_country(clean_b: DataFrame, precision: int = 14) -> DataFrame:
+    """Country totals with a sketched estimate of distinct companies.
 
-    Totals and events are exact; the estimate has relative standard deviation
-    ``rsd``, and its sketches merge map-side, so no shuffle carries company names.
+    Totals and events are exact. A sketch has 2^``precision`` registers and counts
+    exactly while few values are in it, so small countries are estimated well too;
+    sketches merge map-side, and no shuffle carries company names.
     """
     return clean_b.groupBy("country").agg(
         F.sum("total_laid_off").alias("total_laid_off"),
         F.count(F.lit(1)).alias("layoff_events"),
-        F.approx_count_distinct("company", rsd).alias("companies_approx"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("company", precision)), F.lit(0))
+        .alias("companies_approx"),
     )
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import charts, clean, headline, marts, measures, profile, reports, \
-    slicers, views
+from eventmart.operators import charts, clean, headline, marts, measures, profile, quality, \
+    reports, slicers, views
 from eventmart.plans import jobs
-from eventmart.sources.workspace import scratch_path
+from eventmart.sources.workspace import stored_path
 from eventmart.sources import readers, sinks
 from eventmart.streaming import ingest
 
@@ -79,23 +79,24 @@ def clean_uploads_for_export(spark, data_dir):
 def run_analysis(spark, data_dir):
     """Analysis job: profile, clean with profile A, store, reconcile; returns the stored table."""
     return jobs.run_analysis(spark, reports_path(data_dir),
-                             scratch_path(spark, "clean_table")).table
+                             stored_path(spark, "analysis", reports_path(data_dir))).table
 
 
 def run_export(spark, data_dir):
     """Export job: six marts written as headed CSV; returns rows per file."""
-    return jobs.run_export(spark, reports_path(data_dir), scratch_path(spark, "export"))
+    return jobs.run_export(spark, reports_path(data_dir),
+                           stored_path(spark, "export", reports_path(data_dir)))
 
 
 def export_all_sources(spark, data_dir):
     """Export over reports and uploads together; returns rows per file."""
     return jobs.export_all_sources(spark, reports_path(data_dir), uploads_path(data_dir),
-                                   scratch_path(spark, "export_all"))
+                                   stored_path(spark, "export-all", reports_path(data_dir)))
 
 
 def reload_marts(spark, data_dir):
     """Export, then read the six files back with declared types; rows and columns per file."""
-    out_dir = scratch_path(spark, "export")
+    out_dir = stored_path(spark, "reloaded", reports_path(data_dir))
     jobs.run_export(spark, reports_path(data_dir), out_dir)
     loaded = sinks.load_marts(spark, out_dir, marts.MART_FILES)
     return sinks.mart_file_summary(loaded, marts.MART_FILES)
@@ -103,23 +104,31 @@ def reload_marts(spark, data_dir):
 
 def register_views(spark, data_dir):
     """Store the clean table and (re)define the five named views; rows per view."""
-    stored_path = scratch_path(spark, "clean_table")
-    sinks.write_table(_clean_a(spark, data_dir), stored_path)
-    return views.register_views(spark, spark.read.parquet(stored_path))
+    path = stored_path(spark, "views", reports_path(data_dir))
+    sinks.write_table(_clean_a(spark, data_dir), path)
+    return views.register_views(spark, spark.read.parquet(path))
 
 
 def reconcile_load(spark, data_dir):
     """Store the clean table and compare the stored row count with the cleaned count."""
-    result = jobs.run_analysis(spark, reports_path(data_dir), scratch_path(spark, "clean_table"))
+    result = jobs.run_analysis(spark, reports_path(data_dir),
+                               stored_path(spark, "reconciled", reports_path(data_dir)))
     return result.outputs["reconcile_load"]
 
 
 def run_sql(spark, data_dir, sql: str | None = None, **params):
-    """Analyst SQL with named parameters over the stored clean table and its views."""
-    stored_path = scratch_path(spark, "clean_table")
-    sinks.write_table(_clean_a(spark, data_dir), stored_path)
-    views.register_views(spark, spark.read.parquet(stored_path))
-    spark.read.parquet(stored_path).createOrReplaceTempView("layoffs")
+    """Analyst SQL with named parameters over the stored clean table and its views.
+
+    The table is stored by the first question and read by all later ones; ``run_sql`` of a
+    new session finds it in the same shared folder.
+    """
+    path = stored_path(spark, "questions", reports_path(data_dir))
+    table = sinks.read_if_stored(spark, path)
+    if table is None:
+        sinks.write_table(_clean_a(spark, data_dir), path)
+        table = spark.read.parquet(path)
+    views.register_views(spark, table)
+    table.createOrReplaceTempView("layoffs")
     if sql is None:
         sql = ("SELECT company, country, industry, total_laid_off, layoff_events "
                "FROM v_company_summary WHERE industry = :industry "
@@ -143,7 +152,7 @@ def _landing(spark: SparkSession, table_path: str) -> tuple[str, str]:
 
 def stream_ingest_reports(spark, data_dir):
     """Stream the reports through profile B into a stored table; returns that table."""
-    table_dir = scratch_path(spark, "ingested")
+    table_dir = stored_path(spark, "ingested", reports_path(data_dir))
     landing, pattern = _landing(spark, reports_path(data_dir))
     ingest.ingest_reports(spark, landing, table_dir, f"{table_dir}_checkpoint", file_glob=pattern)
     return ingest.read_ingested(spark, table_dir)
@@ -151,7 +160,7 @@ def stream_ingest_reports(spark, data_dir):
 
 def stream_monthly_totals(spark, data_dir):
     """Stream the reports into running monthly totals; returns the latest totals."""
-    snapshot_dir = scratch_path(spark, "monthly_totals")
+    snapshot_dir = stored_path(spark, "monthly-totals", reports_path(data_dir))
     landing, pattern = _landing(spark, reports_path(data_dir))
     ingest.monthly_totals(spark, landing, snapshot_dir, f"{snapshot_dir}_checkpoint",
                           file_glob=pattern)
@@ -537,3 +546,30 @@ def sliced_kpi_cards(spark, data_dir):
 def kpi_cards_batch(spark, data_dir):
     """Every saved cards request answered."""
     return charts.kpi_cards_batch(fact_mart(spark, data_dir), _requests(spark, data_dir))
+
+
+# Data quality ---------------------------------------------------------------
+
+def late_arrival_report(spark, data_dir):
+    """Per event month, reports that arrived more than 90 days after the event."""
+    return quality.late_arrival_report(_clean_b(spark, data_dir))
+
+
+def company_alias_audit(spark, data_dir):
+    """Company names whose spellings differ only by case or outer whitespace."""
+    return quality.company_alias_audit(_scanned(spark, data_dir))
+
+
+def country_alias_audit(spark, data_dir):
+    """Countries reported under several spellings or known aliases."""
+    return quality.country_alias_audit(_scanned(spark, data_dir))
+
+
+def company_rounds(spark, data_dir):
+    """Each company's layoff rounds in date order with gaps and running totals."""
+    return quality.company_rounds(_fact(spark, data_dir))
+
+
+def infer_unknown_dimensions(spark, data_dir):
+    """Events with unknown industries and countries taken from their company's other events."""
+    return quality.infer_unknown_dimensions(_clean_b(spark, data_dir))

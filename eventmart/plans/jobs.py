@@ -46,7 +46,9 @@ def run_analysis(spark: SparkSession, reports_path: str, table_path: str,
                  fmt: str = "parquet") -> AnalysisResult:
     """Profile, clean (profile A), store, reconcile and answer the headline questions.
 
-    The stored table at ``table_path`` is replaced on every run, never appended to.
+    The stored table at ``table_path`` is replaced on every run, never appended to. Each
+    profile, check and answer is computed in the run and written to a table of its name
+    under ``<table_path>_results``; ``outputs`` reads these tables.
     """
     scanned = scan_source(spark, reports_path, fmt)
     outputs = {
@@ -71,7 +73,11 @@ def run_analysis(spark: SparkSession, reports_path: str, table_path: str,
     outputs["industry_totals"] = headline.industry_totals(stored)
     outputs["yearly_totals"] = headline.yearly_totals(stored)
     outputs["rolling_monthly_total"] = headline.rolling_monthly_total(stored)
-    return AnalysisResult(table=stored, outputs=outputs)
+    results = {}
+    for name, output in outputs.items():
+        output.write.mode("overwrite").parquet(f"{table_path}_results/{name}")
+        results[name] = spark.read.schema(output.schema).parquet(f"{table_path}_results/{name}")
+    return AnalysisResult(table=stored, outputs=results)
 
 
 def _export(spark: SparkSession, clean_b: DataFrame, out_dir: str) -> DataFrame:

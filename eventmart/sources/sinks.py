@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,6 +66,16 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None where nothing was stored yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_csv(df: DataFrame, path: str, single_part: bool = False) -> int:
     """Write ``df`` as headed CSV at ``path``, replacing it; returns the data rows written.
 

@@ -8,6 +8,7 @@ in tests) is a local temporary folder created and set as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -22,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="eventmart-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
@@ -32,6 +35,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventmart/{name}-{uuid.uuid4().hex}"
 
 
+def stored_path(spark: SparkSession, name: str, source: str) -> str:
+    """The one path under the checkpoint folder for what a job derives from ``source``.
+
+    The same for every call, so a repeated job replaces its table and a stopped stream
+    finds its checkpoint again.
+    """
+    mark = hashlib.sha256(source.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/eventmart/{name}-{mark}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
 

@@ -78,7 +78,7 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _write_snapshot(snapshot_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.coalesce(1).write.mode("overwrite")
+        (batch.repartition(1).write.mode("overwrite")
          .parquet(f"{snapshot_dir}/batch_id={batch_id}"))
     return write
 
