@@ -101,17 +101,25 @@ def gram_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Position of the smallest value of each window of ``width``, the rightmost of equals."""
-    best = np.arange(len(values))
-    if len(values) < width:
-        return best[:0]
-    reach = 1
+    """Position of the smallest hash of each window of ``width``, the rightmost of equals.
+
+    Hashes count as equal when their upper 44 bits are. The lower 20 carry the position, so
+    that one minimum finds both; only texts of a million items and more need the slower way.
+    """
+    n, low = len(values), np.uint64((1 << 20) - 1)
+    if n < width:
+        return np.zeros(0, np.int64)
+    packed, reach = n <= 1 << 20, 1
+    best = (values & ~low) | (low - np.arange(n, dtype=np.uint64)) if packed else np.arange(n)
     while reach < width:
         step = min(reach, width - reach)
         left, right = best[: len(best) - step], best[step:]
-        best = np.where(values[right] <= values[left], right, left)
+        if packed:
+            best = np.minimum(left, right)
+        else:
+            best = np.where(values[right] >> np.uint64(20) <= values[left] >> np.uint64(20), right, left)
         reach += step
-    return best
+    return (low - (best & low)).astype(np.int64) if packed else best
 
 
 def inside(counts_at: np.ndarray, n: int, size: int) -> np.ndarray:
