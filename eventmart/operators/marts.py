@@ -86,6 +86,29 @@ def company_mart(clean_b: DataFrame, k: int = 30) -> DataFrame:
     )
 
 
+def sliced_company_rankings(clean_b: DataFrame, k: int = 30) -> DataFrame:
+    """Top ``k`` companies of every industry, every year, every pair of both, and overall.
+
+    A null ``industry`` or ``year`` stands for all of them. Rows are reduced to one per
+    industry, year and company before the slices are formed, and with a small ``k`` Spark
+    cuts each partition to its first ``k`` per slice before the ranking's shuffle.
+    """
+    summed = [F.sum("total_laid_off").alias("total_laid_off"), F.sum("layoff_events").alias("layoff_events")]
+    totals = (clean_b.where(F.col("company").isNotNull())
+              .withColumn("layoff_events", F.lit(1).cast("bigint"))
+              .groupBy("industry", "year", "company").agg(*summed))
+    company, industry, year = F.col("company"), F.col("industry"), F.col("year")
+    slices = totals.groupingSets(
+        [[company], [company, industry], [company, year], [company, industry, year]],
+        company, industry, year).agg(*summed)
+    order = Window.partitionBy("industry", "year").orderBy(F.desc("total_laid_off"), "company")
+    return slices.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "industry", "year", F.col("rank").cast("bigint").alias("rank"), "company",
+        "total_laid_off", "layoff_events",
+        round_half_even(F.col("total_laid_off") / F.col("layoff_events"), 0)
+        .cast("bigint").alias("avg_per_event"))
+
+
 def country_mart(clean_b: DataFrame) -> DataFrame:
     """Every country: total, events, distinct companies, percent of global (2 places), rank."""
     grouped = clean_b.groupBy("country").agg(

@@ -25,14 +25,16 @@ FACT_COLUMNS = (
 def fact_view(clean_a: DataFrame) -> DataFrame:
     """Dated, counted clean events with ``year``, ``month`` (1-12), ``year_month`` and ``quarter``.
 
-    Accepts ``funds_raised`` in place of ``funds_raised_millions``; emits the latter.
+    Accepts ``funds_raised`` in place of ``funds_raised_millions``; emits the latter. A table
+    stored by year brings its own ``year``, so that year filters skip the other years' files.
     """
+    year = F.col("year").cast("int") if "year" in clean_a.columns else F.year("date")
     funds = "funds_raised_millions" if "funds_raised_millions" in clean_a.columns else "funds_raised"
     return clean_a.where(
         F.col("total_laid_off").isNotNull() & F.col("date").isNotNull()
     ).select(
         "company", "industry", "country", "stage", "date",
-        F.year("date").alias("year"),
+        year.alias("year"),
         F.month("date").alias("month"),
         F.date_format("date", "yyyy-MM").alias("year_month"),
         F.concat(F.lit("Q"), F.quarter("date").cast("string")).alias("quarter"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import charts, clean, headline, marts, measures, profile, quality, \
+from eventmart.operators import charts, clean, events, headline, marts, measures, profile, quality, \
     reports, slicers, views
 from eventmart.plans import jobs
 from eventmart.sources.workspace import stored_path
@@ -119,14 +119,14 @@ def reconcile_load(spark, data_dir):
 def run_sql(spark, data_dir, sql: str | None = None, **params):
     """Analyst SQL with named parameters over the stored clean table and its views.
 
-    The table is stored by the first question and read by all later ones; ``run_sql`` of a
-    new session finds it in the same shared folder.
+    The table, ``layoffs``, is the one that ``store_events_by_year`` keeps. The first question
+    stores it where it is missing; all later ones, in other sessions too, read it. A filter on
+    ``year`` reads only the files of those years.
     """
-    path = stored_path(spark, "questions", reports_path(data_dir))
+    path = stored_path(spark, "events-by-year", reports_path(data_dir))
     table = sinks.read_if_stored(spark, path)
     if table is None:
-        sinks.write_table(_clean_a(spark, data_dir), path)
-        table = spark.read.parquet(path)
+        table = jobs.store_events_by_year(spark, reports_path(data_dir), path)
     views.register_views(spark, table)
     table.createOrReplaceTempView("layoffs")
     if sql is None:
@@ -573,3 +573,35 @@ def company_rounds(spark, data_dir):
 def infer_unknown_dimensions(spark, data_dir):
     """Events with unknown industries and countries taken from their company's other events."""
     return quality.infer_unknown_dimensions(_clean_b(spark, data_dir))
+
+
+# Event lists ----------------------------------------------------------------
+
+def _replaced(spark, data_dir, name, df):
+    """``df`` stored in place of an earlier run's table of that name, and read back."""
+    path = stored_path(spark, name, reports_path(data_dir))
+    sinks.write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def quarantine_rejects(spark, data_dir):
+    """Reports that the export drops, stored as typed with their faults, for repair."""
+    raw = readers.read_raw_reports(spark, reports_path(data_dir))
+    return _replaced(spark, data_dir, "rejects", events.rejected_reports(raw))
+
+
+def consolidate_events(spark, data_dir):
+    """Reports and uploads merged into one stored list in which each event counts once."""
+    uploads = clean_uploads_for_export(spark, data_dir)
+    return _replaced(spark, data_dir, "events", events.consolidated_events(_clean_b(spark, data_dir), uploads))
+
+
+def store_events_by_year(spark, data_dir):
+    """Store the clean table by event year; rows, total and dates of each stored year."""
+    path = stored_path(spark, "events-by-year", reports_path(data_dir))
+    return events.events_by_year(jobs.store_events_by_year(spark, reports_path(data_dir), path))
+
+
+def sliced_company_rankings(spark, data_dir):
+    """Top 30 companies overall, per industry, per year and per pair of both."""
+    return marts.sliced_company_rankings(_clean_b(spark, data_dir))

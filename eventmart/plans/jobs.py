@@ -80,6 +80,19 @@ def run_analysis(spark: SparkSession, reports_path: str, table_path: str,
     return AnalysisResult(table=stored, outputs=results)
 
 
+def store_events_by_year(spark: SparkSession, reports_path: str, table_path: str,
+                         fmt: str = "parquet") -> DataFrame:
+    """Replace the stored clean table at ``table_path``, one folder per event year; returns it.
+
+    Filters on ``year`` then read the folders of those years only. Rows without a date are
+    stored under a null year. A year with very many rows is written by several tasks.
+    """
+    events = clean_for_analysis(scan_source(spark, reports_path, fmt)).withColumn("year", F.year("date"))
+    (events.hint("rebalance", F.col("year")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("year").parquet(table_path))
+    return spark.read.schema(events.schema).parquet(table_path)
+
+
 def _export(spark: SparkSession, clean_b: DataFrame, out_dir: str) -> DataFrame:
     clean_b = clean_b.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -7,6 +7,9 @@ not silently change a column's type, and Parquet scans can prune columns.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +92,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def scan_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None,
              numeric: tuple[str, ...] = REPORT_NUMERIC, multi_line: bool = True) -> DataFrame:
     """Read headed CSV exports of raw reports as text, then type them like ``scan_reports``.
 
@@ -114,6 +117,42 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return type_raw_text(reader.schema(schema).csv(path), numeric)
 
 
+def normalized_header(name: str) -> str:
+    """A column name stripped and in lower case, each remaining space an underscore."""
+    return name.strip().lower().replace(" ", "_")
+
+
+def scan_csv_folder(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Reports from a folder of headed CSV files whose headers differ in spelling and order.
+
+    Columns are matched by normalized name, never by position; columns that a file lacks are
+    null and unknown ones are left out. A first pass finds each file's header, the line with
+    the most known names, and files of one layout are then read together. A file without any
+    known name raises an error. Only headers and file names reach the driver.
+    """
+    names = RAW_REPORT_SCHEMA.names
+    cells = F.transform(F.split(F.lower("value"), ","),
+                        lambda c: F.replace(F.trim(c, F.lit(' "\t\ufeff')), F.lit(" "), F.lit("_")))
+    known = F.size(F.array_intersect(cells, F.array(*map(F.lit, names))))
+    layouts = (spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), known.alias("known"), "value")
+               .groupBy("file").agg(F.max(F.struct("known", "value")).alias("header"))
+               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect())
+    parts = []
+    for header, files in layouts:
+        if not header["known"]:
+            raise ValueError(f"no report header in {files}")
+        found = [normalized_header(n) for n in next(csv.reader([header["value"].lstrip("\ufeff")]))]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in found])
+        typed = scan_csv(spark, [unquote(f) for f in files], schema, multi_line=multi_line)
+        parts.append(typed.select(*[n for n in names if n in found]))
+    scanned = type_raw_text(spark.createDataFrame([], RAW_REPORT_SCHEMA), REPORT_NUMERIC)
+    for part in parts:
+        if "date_added" in part.columns:
+            part = part.withColumn("date_added", F.col("date_added").try_cast("timestamp"))
+        scanned = scanned.unionByName(part, allowMissingColumns=True)
+    return scanned
+
+
 # Equivalent SQL (DuckDB dialect) for the scan, used by the tests as an independent
 # statement of what ``scan_reports`` returns over the ``layoff_reports`` table.
 def _sql_null_tokens(col: str) -> str:
