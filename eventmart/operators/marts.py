@@ -57,8 +57,8 @@ def company_mart(clean_b: DataFrame, k: int = 30) -> DataFrame:
     The clean rows are read once, into one row per (company, industry, country);
     that aggregate holds everything the mart needs and is checkpointed because two
     branches read it. Totals per company are ranked with a distributed top-k, and the
-    usual industry and country are worked out only for the ``k`` survivors, which are
-    broadcast (there are ``k`` of them) to filter the aggregate.
+    usual industry and country are worked out only for the ``k`` survivors. Spark joins
+    those by their size, so any ``k`` is safe.
     """
     named = clean_b.where(F.col("company").isNotNull())
     per_combo = checkpointed(named.groupBy("company", "industry", "country").agg(
@@ -75,10 +75,10 @@ def company_mart(clean_b: DataFrame, k: int = 30) -> DataFrame:
     )
     top = ranked_top_k(totals, desc_then_keys("total_laid_off", ["company"]), k,
                        dtype="bigint")
-    of_top = per_combo.join(F.broadcast(top.select("company")), on="company", how="left_semi")
+    of_top = per_combo.join(top.select("company"), on="company", how="left_semi")
     usual = _most_frequent(of_top, "company", "industry").join(
         _most_frequent(of_top, "company", "country"), on="company")
-    return top.join(F.broadcast(usual), on="company", how="left").select(
+    return top.join(usual, on="company", how="left").select(
         "company", "total_laid_off", "layoff_events", "first_layoff", "last_layoff",
         "industry", "country", "rank",
         round_half_even(F.col("total_laid_off") / F.col("layoff_events"), 0)

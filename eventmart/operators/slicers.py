@@ -151,15 +151,19 @@ def requests_of_kind(requests: DataFrame, kind: str, *cols: str) -> DataFrame:
     )
 
 
+#: Parts in which the companies of one industry are ranked before the survivors meet.
+RANKING_PARTS = 64
+
+
 def sector_slices_batch(fact: DataFrame, requests: DataFrame) -> DataFrame:
     """Every saved ``sector`` request answered as ``slice_by_industry``, tagged with its id.
 
     Requests whose ``top_n`` is null or negative take every company of their industry
-    and need no ranking. For the others, companies are ranked once per industry and
-    only the first K are kept, K being the largest ``top_n`` asked for; a literal K
-    lets Spark cut each partition to its top K per industry before the shuffle, so a
-    large industry never sorts all of its companies in one task. Each request then
-    keeps the first ``top_n`` of its industry (none when ``top_n`` is 0).
+    and need no ranking. For the others, the companies of an industry are dealt over
+    ``RANKING_PARTS`` parts, each part keeps its first K, K being the largest ``top_n``
+    asked for, and only those are ranked together. So a large industry never sorts all of
+    its companies in one task, whatever K is. Each request then keeps the first ``top_n``
+    of its industry (none when ``top_n`` is 0).
     """
     reqs = requests_of_kind(requests, "sector", "industry", "top_n")
     per_company = checkpointed(
@@ -172,9 +176,11 @@ def sector_slices_batch(fact: DataFrame, requests: DataFrame) -> DataFrame:
     k = limited.agg(F.max("top_n")).first()[0]
     if not k:
         return everything
-    position = F.row_number().over(Window.partitionBy("industry").orderBy(
-        *desc_then_keys("total_laid_off", ["company", "country"])))
-    leaders = per_company.withColumn("position", position).where(F.col("position") <= k)
+    order = desc_then_keys("total_laid_off", ["company", "country"])
+    leaders = per_company.withColumn("part", F.pmod(F.xxhash64("company", "country"), F.lit(RANKING_PARTS)))
+    for keys in (["industry", "part"], ["industry"]):
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        leaders = leaders.withColumn("position", position).where(F.col("position") <= k)
     firsts = leaders.join(limited, on="industry").where(F.col("position") <= F.col("top_n"))
     return everything.unionByName(firsts.select(*columns))
 

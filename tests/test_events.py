@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.operators import clean, events, marts, views
+from eventmart.operators import clean, events, marts, slicers, views
 from eventmart.plans import catalog, jobs
 from eventmart.sources import readers
 
@@ -101,3 +101,17 @@ def test_csv_files_with_other_headers_are_read_by_name(spark, tmp_path):
     (folder / "c.csv").write_text("1,2\n")
     with pytest.raises(ValueError):
         readers.scan_csv_folder(spark, str(folder))
+
+
+def test_sector_requests_for_very_many_companies_rank_in_parts(spark):
+    # Made-up companies, one in ten of equal size, and two requests.
+    rows = [(f"c{i:03}", "x", "y", str(i // 10), "2022-01-31") for i in range(10, 300)]
+    fact = views.fact_view(clean.clean_for_analysis(
+        readers.type_raw_text(reports(spark, *rows), readers.REPORT_NUMERIC)))
+    requests = spark.createDataFrame([(1, "sector", "x", 5_000), (2, "sector", "x", 15)],
+                                     "request_id long, kind string, industry string, top_n int")
+    got = slicers.sector_slices_batch(fact, requests)
+    expected = [f"c{i:03}" for i in [*range(290, 300), *range(280, 285)]]
+    assert got.where("request_id = 1").count() == 290
+    assert sorted(r.company for r in got.where("request_id = 2").collect()) == sorted(expected)
+    assert "industry#" in (plan := got._jdf.queryExecution().toString()) and "part#" in plan
