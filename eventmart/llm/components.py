@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.frequent import join_groups
 from eventmart.llm.storage import stored
 
 
@@ -13,10 +14,10 @@ def _towards_smallest(links: DataFrame) -> DataFrame:
     both = links.union(links.select("to", "from"))
     low = both.groupBy("from").agg(F.min("to").alias("low"))
     low = low.select("from", F.least("from", "low").alias("low"))
-    links = (both.where(F.col("to") > F.col("from")).join(low, "from")
+    links = (join_groups(both.where(F.col("to") > F.col("from")), low, ["from"])
              .select(F.col("to").alias("from"), F.col("low").alias("to")).distinct())
     low = links.groupBy("from").agg(F.min("to").alias("low"))
-    moved = (links.join(low, "from").where(F.col("to") > F.col("low"))
+    moved = (join_groups(links, low, ["from"]).where(F.col("to") > F.col("low"))
              .select(F.col("to").alias("from"), F.col("low").alias("to")))
     return moved.union(low).distinct()
 

@@ -1,0 +1,18 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_groups(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``df`` joined on ``keys`` with ``groups``, an aggregate by the same keys.
+
+    Spark spreads the rows of a frequent key over several tasks only where both sides of a
+    join are shuffled for it. An aggregate already lies by its keys and would be joined in
+    place, with all rows of a key in one task; a further key, derived from them, has its few
+    rows shuffled once more. Rows with a null key match nothing.
+    """
+    further = F.xxhash64(*keys).alias("__further")
+    return df.select("*", further).join(groups.select("*", further), ["__further", *keys], how).drop("__further")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm import arrays
 from eventmart.llm.components import components
+from eventmart.llm.frequent import join_groups
 from eventmart.llm.storage import stored
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
@@ -132,8 +133,8 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
     present = documents.where("id is not null and text is not null")
     digest = [F.xxhash64("text").alias("x"), F.xxhash64(F.lit(1), "text").alias("y")]
     first = present.select("id", *digest).groupBy("x", "y").agg(F.min("id").alias("first"))
-    copies = stored(documents.select("id", F.col("text").isNull().alias("none"), *digest)
-                    .join(first, ["x", "y"], "left")
+    copies = stored(join_groups(documents.select("id", F.col("text").isNull().alias("none"), *digest),
+                                first, ["x", "y"], "left")
                     .select("id", F.when(F.col("none") | F.col("id").isNull(), F.col("id"))
                             .otherwise(F.col("first")).alias("first")), "copies")
 
@@ -142,7 +143,7 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
     members = stored(signed.join(distinct, "id").select("id", F.explode("keys").alias("band")), "bands")
     low = (members.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n"))
            .where("n > 1").drop("n"))
-    shared = members.join(low, "band").withColumnRenamed("id", "a")
+    shared = join_groups(members, low, ["band"]).withColumnRenamed("id", "a")
     compared = stored(_compared(shared.where("a != b").select("a", "b").distinct(), present, shingle),
                       "compared")
     links = compared.where(F.col("similarity") >= threshold).select("a", "b")
@@ -162,7 +163,7 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
                   "fine-bands")
     chosen = (fine.groupBy("band").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", "band")).alias("m"))
               .select("band", F.col("m.id").alias("b"), F.col("m.group").alias("other")))
-    late = stored(_compared(fine.join(chosen, "band").where(F.col("group") != F.col("other"))
+    late = stored(_compared(join_groups(fine, chosen, ["band"]).where(F.col("group") != F.col("other"))
                             .select(F.col("id").alias("a"), "b").distinct(), present, shingle)
                   .where(F.col("similarity") >= threshold), "late-links")
     if not late.isEmpty():

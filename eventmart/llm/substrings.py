@@ -11,7 +11,7 @@ repeats remain.
 
 No pairs of documents are formed. A seed or passage shared by very many documents is
 counted by partial aggregation before any shuffle, and the joins that carry the counts
-back are plain equality joins that Spark splits where a key is frequent.
+back are equality joins that Spark splits where a key is frequent.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm import arrays
+from eventmart.llm.frequent import join_groups
 from eventmart.llm.storage import stored
 
 _SEEDS = "array<struct<start:int,stop:int,seed:bigint,around:bigint>>"
@@ -156,7 +157,7 @@ def remove_repeats(df: DataFrame, text: str = "text", passage: int = 35,
                 .agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"),
                      F.max("around").alias("high"))
                 .where("n > 1").select("seed", (F.col("low") == F.col("high")).alias("whole")))
-    runs = stored((seeds.drop("around").join(repeated, "seed").groupBy("a", "b")
+    runs = stored((join_groups(seeds.drop("around"), repeated, ["seed"]).groupBy("a", "b")
                    .agg(F.collect_set(F.struct("start", "stop", "seed", "whole")).alias("runs"))),
                   "repeated-seeds")
     seeded = rows.select("row", *keys).join(runs, ["a", "b"], "left")
@@ -168,7 +169,7 @@ def remove_repeats(df: DataFrame, text: str = "text", passage: int = 35,
     # three branches that use it, so Spark runs it once and reuses it.
     again = (passages.groupBy("seed", "hash").agg(F.count(F.lit(1)).alias("n"), F.max("a").alias("any"))
              .where("n > 1 and any is not null").select("seed", "hash"))
-    single = (passages.join(again, ["seed", "hash"]).groupBy("a", "b")
+    single = (join_groups(passages, again, ["seed", "hash"]).groupBy("a", "b")
               .agg(F.collect_set("start").alias("single")))
 
     kept = _cutter(passage)(value, F.filter("runs", lambda r: r["whole"]), F.col("single"))
