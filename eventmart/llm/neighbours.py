@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.components import components
+from eventmart.llm.frequent import join_groups
 from eventmart.llm.storage import stored
 
 #: Vectors compared with each other at once.
@@ -108,7 +109,7 @@ def _first_graph(vectors: DataFrame, n: int, width: int, threshold: float, least
 
     placed = vectors.select("id", "vector", F.explode(codes("vector")).alias("code"))
     crowded = placed.groupBy("code").count().where(F.col("count") > BLOCK)
-    placed = placed.join(crowded, "code", "left").withColumn(
+    placed = join_groups(placed, crowded, ["code"], "left").withColumn(
         "block", F.xxhash64("code", F.pmod(F.xxhash64("id", "code"), F.ceil(F.coalesce("count", F.lit(1)) / BLOCK))))
     return _compare(placed, "block", least, size)
 
@@ -120,7 +121,7 @@ def _descend(graph: DataFrame, vectors: DataFrame, least: float, size: int) -> D
     """
     both = graph.select("a", "b").union(graph.select("b", "a")).distinct()
     crowded = both.groupBy("a").count().where(F.col("count") > BLOCK)
-    met = (both.join(crowded, "a", "left")
+    met = (join_groups(both, crowded, ["a"], "left")
            .select(F.xxhash64("a", F.pmod(F.xxhash64("b", "a"), F.ceil(F.coalesce("count", F.lit(1)) / BLOCK)))
                    .alias("centre"), F.col("b").alias("id")).join(vectors, "id"))
     return _compare(met, "centre", least, size)
@@ -136,7 +137,7 @@ def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
     sizes = members.groupBy("component").agg(
         F.count_if("core").alias("core_size"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("tiles"),
         F.count_if(~F.col("core")).alias("outer"))
-    sized = members.join(sizes, "component")
+    sized = join_groups(members, sizes, ["component"])
     core = sized.where("core").select("id", (F.col("core_size") - 1).alias("n"))
     # Every member outside the core meets all members, tile by tile.
     tiled = sized.where("outer > 0").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
@@ -199,8 +200,8 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "
     Vectors are linked at a cosine of ``threshold`` or more. ``component_id`` is the smallest id
     reachable by links, ``kept`` marks the vector that has it. Vectors that are null, empty, zero
     or hold null or non-finite components link with nothing, and so do those whose length differs
-    from that of most. The audit asks for ``least_recall`` within
-    ``most_searches`` searches and warns otherwise. An id that repeats counts once, with the smallest of its vectors; a row
+    from that of most. The audit asks for ``least_recall`` within ``most_searches`` searches and
+    warns otherwise. An id that repeats counts once, with the smallest of its vectors; a row
     without an id has no component. Other columns are ignored; an empty table gives none.
     """
     rows = df.select(F.col(f"`{id}`").alias("id"), _unit(F.col(f"`{embedding}`")).alias("vector"))

@@ -30,6 +30,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.frequent import join_groups
+
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -149,7 +151,7 @@ def write_archives(df: DataFrame, folder: str, id: str = "page_id", url: str = "
                       F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html")).where("id is not null")
     pages = pages.withColumn("digest", F.sha1(F.encode("html", "utf-8")))
     first = pages.groupBy("digest").agg(F.min("id").alias("first"))
-    marked = pages.join(first, "digest").select(
+    marked = join_groups(pages, first, ["digest"]).select(
         F.col("id").cast("string").alias("id"), "url", "html",
         F.when((F.col("first") != F.col("id")) & (F.octet_length("html") >= least_bytes),
                F.col("first").cast("string")).alias("first"))
