@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from eventmart.operators import headline, profile
 from eventmart.operators.clean import clean_for_analysis, clean_for_export, \
     clean_uploads_for_export, uploads_as_reports
-from eventmart.operators.marts import MART_FILES, build_marts
+from eventmart.operators.marts import MART_FILES, build_marts, fact_mart
 from eventmart.sources.readers import scan_csv, scan_reports, scan_uploads
 from eventmart.sources.sinks import export_csv, write_table
 
@@ -94,11 +94,11 @@ def store_events_by_year(spark: SparkSession, reports_path: str, table_path: str
 
 
 def _export(spark: SparkSession, clean_b: DataFrame, out_dir: str) -> DataFrame:
-    clean_b = clean_b.persist(StorageLevel.MEMORY_AND_DISK)
+    events = fact_mart(clean_b).persist(StorageLevel.MEMORY_AND_DISK)  # the columns that marts read
     try:
-        return export_csv(spark, build_marts(clean_b), out_dir, MART_FILES)
+        return export_csv(spark, build_marts(events), out_dir, MART_FILES)
     finally:
-        clean_b.unpersist()
+        events.unpersist()
 
 
 def run_export(spark: SparkSession, reports_path: str, out_dir: str,
