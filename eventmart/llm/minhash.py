@@ -7,11 +7,11 @@ of their weighted shingles. A stream is followed only until its next arrival wou
 after every register's present minimum, so that long texts cost about one step a shingle.
 
 Registers are hashed in bands. Texts that share a band are candidates; each is compared
-with the band's smallest document, exactly, from the texts. Where this leaves members of a
-band in different groups, these members are banded once more, by many narrow bands that
-texts below the threshold rarely share, and compared with a random member of each. The
-number of comparisons grows with the number of documents and never with the square of a
-group, and two similar texts stay apart only if all of dozens of independent chances fail.
+with the band's smallest document, exactly, from the texts. Where this leaves open whether
+other members of a band are similar to each other, these members are banded once more, by
+many narrow bands that texts below the threshold rarely share. There each is compared with a
+random member first, which joins most groups, and then with every member of another group.
+Members of one group are never paired off, so a large group costs no more than its size.
 """
 
 from __future__ import annotations
@@ -114,9 +114,38 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             .drop("text_a", "text_b"))
 
 
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of bands (``id``, ``band``) with the group that each is in so far."""
+    return (members.join(groups, F.col("id") == F.col("node"), "left")
+            .select("id", "band", F.coalesce("component", "id").alias("group")))
+
+
+def _with_one(members: DataFrame) -> DataFrame:
+    """Each member of a band with a random one of the band, if that is in another group."""
+    chosen = (members.groupBy("band").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", "band")).alias("m"))
+              .select("band", F.col("m.id").alias("b"), F.col("m.group").alias("other")))
+    return (join_groups(members, chosen, ["band"]).where(F.col("group") != F.col("other"))
+            .select(F.col("id").alias("a"), "b").distinct())
+
+
+def _across(members: DataFrame) -> DataFrame:
+    """All pairs of members of a band that are in different groups.
+
+    Members of the band's largest group are met by the others only, never by each other.
+    """
+    largest = (members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
+                                    F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups"))
+    mixed = stored(join_groups(members, largest, ["band"]), "mixed-bands")
+    others = mixed.where(F.col("group") != F.col("largest")).select("band", F.col("id").alias("a"), F.col("group").alias("other"))
+    return (others.join(mixed, "band")
+            .where((F.col("group") != F.col("other")) & ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("id"))))
+            .select("a", F.col("id").alias("b")).distinct())
+
+
 def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5,
                     threshold: float = 0.8, bands: int = 25, rows: int = 5,
-                    fine_bands: tuple[int, int] = (100, 16)) -> DataFrame:
+                    fine_bands: tuple[int, int] = (130, 12)) -> DataFrame:
     """One row per row of ``df``: its id and ``group_id``, the smallest id of its group.
 
     Documents are linked when their sets of ``shingle``-word runs have a Jaccard similarity
@@ -149,24 +178,24 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
     links = compared.where(F.col("similarity") >= threshold).select("a", "b")
     groups = components(links)
 
-    # A member left out of the group of its band's document can be linked to another member
-    # of that group only if it is within twice the allowed distance of the document (triangle
-    # inequality). The members of bands with such a case get a second, finer banding.
-    placed = (shared.join(groups, F.col("a") == F.col("node"), "left")
-              .select("band", "a", "b", F.coalesce("component", "a").alias("group")))
-    near = compared.where(F.col("similarity").between(2 * threshold - 1, threshold)).select("a", "b")
-    split = (placed.join(near, ["a", "b"]).join(groups.toDF("b", "whole"), "b", "left")
-             .where(F.col("group") != F.coalesce("whole", "b")).select("band").distinct())
-    open_ = stored(placed.join(split, "band").select(F.col("a").alias("id"), "group").distinct(), "open")
+    # Two members of a band can still be an unseen link if both are outside the group of the
+    # band's document, or if one is inside and their similarities to the document differ by no
+    # more than a link allows (triangle inequality). Such bands get a second, finer banding.
+    outside = F.coalesce("component", "a") != F.coalesce("whole", "b")
+    unsettled = (shared.join(compared, ["a", "b"], "left")
+                 .join(groups, F.col("a") == F.col("node"), "left").join(groups.toDF("b", "whole"), "b", "left")
+                 .groupBy("band").agg(F.count_if(outside).alias("n"),
+                                      F.max(F.when(outside, F.col("similarity"))).alias("high"),
+                                      F.min(F.when(~outside, F.col("similarity"))).alias("low"))
+                 .where((F.col("n") > 1) | (F.col("high") >= F.col("low") - (1 - threshold) - 1e-9)))
+    open_ = stored(join_groups(members, unsettled.select("band"), ["band"]).select("id").distinct(), "open")
     fine = stored(present.join(open_, "id")
-                  .select("id", "group", F.explode(_band_hasher(shingle, *fine_bands)("text")).alias("band")),
-                  "fine-bands")
-    chosen = (fine.groupBy("band").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", "band")).alias("m"))
-              .select("band", F.col("m.id").alias("b"), F.col("m.group").alias("other")))
-    late = stored(_compared(join_groups(fine, chosen, ["band"]).where(F.col("group") != F.col("other"))
-                            .select(F.col("id").alias("a"), "b").distinct(), present, shingle)
-                  .where(F.col("similarity") >= threshold), "late-links")
-    if not late.isEmpty():
-        groups = components(links.union(late.select("a", "b")))
+                  .select("id", F.explode(_band_hasher(shingle, *fine_bands)("text")).alias("band")), "fine-bands")
+    for pairs in (_with_one, _across):
+        late = stored(_compared(pairs(_grouped(fine, groups)), present, shingle)
+                      .where(F.col("similarity") >= threshold).select("a", "b"), "late-links")
+        if not late.isEmpty():
+            links = links.union(late)
+            groups = components(links)
     return (copies.join(groups, F.col("first") == F.col("node"), "left")
             .select(F.col("id").alias(id), F.coalesce("component", "first").alias("group_id")))

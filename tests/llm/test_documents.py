@@ -68,6 +68,17 @@ def test_near_duplicates_form_the_groups_of_all_similar_pairs(documents, texts):
     assert got == dict(enumerate(group))
 
 
+def test_near_copies_meet_in_bands_full_of_unlike_texts(spark):
+    draw = random.Random(12)
+    common = draw.choices(WORDS, k=100)  # two thirds of every text, so that all share bands
+    rows = []
+    for i in range(40):
+        own = draw.choices(WORDS, k=50)
+        rows += [(2 * i, " ".join(common + own)), (2 * i + 1, " ".join(common + own[:-1] + ["end"]))]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), bands=3, rows=1)
+    assert {r.doc_id: r.group_id for r in found.collect()} == {i: i - i % 2 for i in range(80)}
+
+
 def test_registers_estimate_weighted_similarity():
     hashes = np.random.default_rng(3).integers(0, 1 << 63, 60, np.uint64)
     left, right = np.r_[np.full(40, 3.0), np.ones(20)], np.r_[np.full(40, 3.0), np.full(20, 2.0)]
