@@ -3,7 +3,8 @@
 Each distinct shingle of a text sends a stream of random arrivals whose rate is the
 shingle's weight; each arrival hits a random register, and a register keeps the shingle
 that arrived first. Two texts agree in a register with the probability Jaccard similarity
-of their weighted shingles. A stream is followed only until its next arrival would come
+of their weighted shingles. Links are defined on plain sets of shingles, so a text whose
+shingles repeat is also followed with all weights equal. A stream is followed only until its next arrival would come
 after every register's present minimum, so that long texts cost about one step a shingle.
 
 Registers are hashed in bands. Texts that share a band are candidates; each is compared
@@ -70,19 +71,30 @@ def _registers(document: np.ndarray, hashes: np.ndarray, weights: np.ndarray,
 
 
 def _band_hasher(size: int, bands: int, rows: int):
+    """Band keys of each text with equal weights and, where shingles repeat, with their own too."""
+
+    def keys_of(document: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        firsts = _registers(document, hashes, weights, n, bands * rows)
+        edges = np.arange(0, firsts.size, rows)
+        keys = arrays.span_hashes(firsts.ravel(), edges, edges + rows).reshape(n, bands)
+        return arrays.mixed(keys + np.arange(bands, dtype=np.uint64) * _STEP)
+
     @F.arrow_udf("array<bigint>")
     def band_keys(text: pa.Array) -> pa.Array:
         parts = []
         for a, b in arrays.slices(text, 2 << 20, (1 << 22) // (bands * rows)):
             document, hashes, counts = _shingles(text[a:b], size)
-            firsts = _registers(document, hashes, 1 + np.log2(counts), b - a, bands * rows)
-            edges = np.arange(0, firsts.size, rows)
-            keys = arrays.span_hashes(firsts.ravel(), edges, edges + rows).reshape(b - a, bands)
-            keys = arrays.mixed(keys + np.arange(bands, dtype=np.uint64) * _STEP)
             filled = np.bincount(document, minlength=b - a) > 0
-            ends = np.append(0, np.cumsum(filled * bands)).astype(np.int32)
+            # Without repeats all weights are one, and the second set of bands would be the first.
+            repeats = np.bincount(document, counts > 1, b - a) > 0
+            again, place = repeats[document], np.cumsum(repeats) - 1
+            keys = np.concatenate([
+                keys_of(document, hashes, np.ones(len(hashes)), b - a)[filled],
+                keys_of(place[document[again]], hashes[again], 1 + np.log2(counts[again]), repeats.sum())])
+            order = np.argsort(np.concatenate([np.flatnonzero(filled), np.flatnonzero(repeats)]), kind="stable")
+            ends = np.append(0, np.cumsum((filled.astype(int) + repeats) * bands)).astype(np.int32)
             parts.append(pa.ListArray.from_arrays(
-                pa.array(ends), pa.array(keys[filled].ravel().view(np.int64))))
+                pa.array(ends), pa.array(keys[order].ravel().view(np.int64))))
         return arrays.joined(parts, pa.list_(pa.int64()))
 
     return band_keys
@@ -149,9 +161,10 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
     """One row per row of ``df``: its id and ``group_id``, the smallest id of its group.
 
     Documents are linked when their sets of ``shingle``-word runs have a Jaccard similarity
-    of ``threshold`` or more, and grouped over any number of links. A shingle's weight in
-    the candidate search is 1 + log2 of its occurrences. With the default bands a pair at
-    similarity 0.8 is a candidate with a chance over 0.9999.
+    of ``threshold`` or more, and grouped over any number of links. The candidate search
+    draws bands with equal weights, and for texts with repeats also with weights of 1 + log2
+    of a shingle's occurrences. With the default bands a pair at similarity 0.8 is a
+    candidate with a chance over 0.9999, however often its shingles repeat.
 
     Equal texts are always one group, empty ones too. Texts of fewer words than a shingle
     count as one shingle. A null text links with nothing, and a row without an id gets a
@@ -169,7 +182,7 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
 
     distinct = copies.where("id = first").select("id").distinct()
     signed = present.select("id", _band_hasher(shingle, bands, rows)("text").alias("keys"))
-    members = stored(signed.join(distinct, "id").select("id", F.explode("keys").alias("band")), "bands")
+    members = stored(signed.join(distinct, "id").select("id", F.explode(F.array_distinct("keys")).alias("band")), "bands")
     low = (members.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n"))
            .where("n > 1").drop("n"))
     shared = join_groups(members, low, ["band"]).withColumnRenamed("id", "a")
@@ -190,7 +203,8 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
                  .where((F.col("n") > 1) | (F.col("high") >= F.col("low") - (1 - threshold) - 1e-9)))
     open_ = stored(join_groups(members, unsettled.select("band"), ["band"]).select("id").distinct(), "open")
     fine = stored(present.join(open_, "id")
-                  .select("id", F.explode(_band_hasher(shingle, *fine_bands)("text")).alias("band")), "fine-bands")
+                  .select("id", F.explode(F.array_distinct(_band_hasher(shingle, *fine_bands)("text"))).alias("band")),
+                  "fine-bands")
     for pairs in (_with_one, _across):
         late = stored(_compared(pairs(_grouped(fine, groups)), present, shingle)
                       .where(F.col("similarity") >= threshold).select("a", "b"), "late-links")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventmart.llm import language, minhash, mixing, packing, substrings, winnow
@@ -87,6 +88,18 @@ def test_registers_estimate_weighted_similarity():
     assert abs((one == two).mean() - exact) < 0.02
 
 
+def test_repeats_do_not_hide_similar_sets():
+    draw = random.Random(13)
+    found = 0
+    for _ in range(40):
+        base = draw.choices(WORDS, k=60)
+        # One copy repeats a line very often; the sets of five-word runs are nearly equal.
+        texts = pa.array([" ".join(base), " ".join(base + base[:12] * 500)])
+        keys = minhash._band_hasher(5, 25, 5).func(texts).to_pylist()
+        found += bool(set(keys[0]) & set(keys[1]))
+    assert found == 40
+
+
 def test_pieces_cover_documents_and_fill_sequences(documents, texts):
     from tokenizers import Tokenizer
     import os
