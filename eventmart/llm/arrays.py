@@ -122,6 +122,20 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return (low - (best & low)).astype(np.int64) if packed else best
 
 
+def span_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Position of the smallest hash of each span, chosen as in ``window_minima``.
+
+    Spans are not empty, do not overlap and are shorter than a million items.
+    """
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    low = np.uint64((1 << 20) - 1)
+    place = np.arange(len(values), dtype=np.uint64) & low
+    best = np.append((values & ~low) | (low - place), ~np.uint64(0))
+    best = np.minimum.reduceat(best, np.column_stack([starts, ends]).ravel())[::2]
+    return starts + ((low - (best & low)).astype(np.int64) - starts) % (1 << 20)
+
+
 def inside(counts_at: np.ndarray, n: int, size: int) -> np.ndarray:
     """Which of the runs of ``size`` items starting at 0..n-1 stay within one text.
 

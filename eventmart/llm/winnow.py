@@ -3,7 +3,8 @@
 All runs of ``gram`` bytes of a text are hashed, and each window of ``window`` successive
 runs keeps its smallest hash, the rightmost of equal ones, with its position. So any two
 texts that share ``gram + window - 1`` bytes in a row share a hash of their fingerprints,
-and a fingerprint holds about two hashes per window length.
+and a fingerprint holds about two hashes per window length. A text with fewer runs than a
+window is one window, so that the same rule holds at every length.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from pyspark.sql.types import StringType
 from eventmart.llm import arrays
 
 
-def fingerprint(text: Column | str, gram: int = 12, window: int = 80) -> Column:
+def fingerprint(text: Column | str, gram: int = 12, window: int = 16) -> Column:
     """The chosen hashes of a text and their byte positions, in text order.
 
-    Texts too short for the guarantee keep the hashes of all their runs, and texts shorter
-    than a run have one hash of everything. An empty or null text has no hashes.
+    With the default window a text of 90 bytes has about nine hashes. Texts with fewer runs
+    than a window keep their smallest hash, and texts shorter than a run have one hash of
+    everything. An empty or null text has no hashes.
     """
 
     @F.arrow_udf("array<struct<hash:bigint,position:int>>")
@@ -39,8 +41,9 @@ def fingerprint(text: Column | str, gram: int = 12, window: int = 80) -> Column:
             chosen = chosen[arrays.inside(offsets, len(chosen), gram + window - 1)]
             new = np.ones(len(chosen), bool)
             new[1:] = chosen[1:] != chosen[:-1]
-            few = np.repeat(size < gram + window - 1, size)[: len(grams)]
-            at = np.concatenate([chosen[new], np.flatnonzero(few & arrays.inside(offsets, len(grams), gram))])
+            few = np.flatnonzero((size >= gram) & (size < gram + window - 1))
+            at = np.concatenate([chosen[new], arrays.span_minima(
+                grams, offsets[few], offsets[few + 1] - gram + 1)])
             hashes = grams[at]
             tiny = np.flatnonzero((size > 0) & (size < gram))
             at = np.concatenate([at, offsets[tiny]])

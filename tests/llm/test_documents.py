@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from eventmart.llm import language, minhash, mixing, packing, substrings, winnow
+import corpus_pipeline
+from eventmart.llm import arrays, language, minhash, mixing, packing, substrings, winnow
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -144,6 +145,20 @@ def test_shared_runs_share_a_fingerprint_hash(spark):
     assert prints[40] == prints[41] == set()
 
 
+def test_near_copies_are_alike_at_every_length(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abcdefgh ", k=n)) for n in range(60, 140) for _ in range(5)]
+    df = spark.createDataFrame([(t, t + "xyxyx") for t in texts], "a string, b string")
+    alike = [r[0] for r in df.select(winnow.likeness(winnow.fingerprint("a"), winnow.fingerprint("b"))).collect()]
+    assert min(alike) >= 0.5 and sum(alike) / len(alike) > 0.85
+
+
+def test_short_texts_keep_the_smallest_hash_of_one_window():
+    values = np.random.default_rng(6).integers(0, 1 << 63, 50, np.uint64)
+    got = arrays.span_minima(values, np.array([0, 7, 30]), np.array([5, 8, 50]))
+    assert got.tolist() == [int(values[:5].argmin()), 7, 30 + int(values[30:].argmin())]
+
+
 def test_forward_backward_gives_exact_probabilities():
     random_ = np.random.default_rng(1)
     scores, moves = random_.normal(size=(5, 2)), random_.normal(size=(2, 2))
