@@ -27,9 +27,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    extra = minhash.near_duplicates(docs).where("doc_id != group_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, the one with the smallest id.
+
+    Rows are numbered first, because ids can repeat or be null. A null id comes last.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = minhash.near_duplicates(rows, id="__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("group_id").agg(first)
+            .select(F.col("first.__row").alias("__row")))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

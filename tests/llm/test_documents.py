@@ -81,6 +81,14 @@ def test_near_copies_meet_in_bands_full_of_unlike_texts(spark):
     assert {r.doc_id: r.group_id for r in found.collect()} == {i: i - i % 2 for i in range(80)}
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    text, other = " ".join(WORDS[:50]), " ".join(WORDS[100:150])
+    rows = [(7, text), (7, text), (None, text), (9, text + " end"), (None, other), (None, other), (7, "a b"), (8, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()]
+    assert Counter(kept) == Counter([(7, text), (None, other), (7, "a b"), (8, None)])
+
+
 def test_registers_estimate_weighted_similarity():
     hashes = np.random.default_rng(3).integers(0, 1 << 63, 60, np.uint64)
     left, right = np.r_[np.full(40, 3.0), np.ones(20)], np.r_[np.full(40, 3.0), np.full(20, 2.0)]
