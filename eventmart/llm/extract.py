@@ -25,13 +25,19 @@ from pyspark.sql import functions as F
 
 # Elements whose content is never text of the page.
 SKIPPED = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object",
-           "select", "button", "textarea", "canvas", "math", "audio", "video"}
+           "select", "button", "textarea", "canvas", "audio", "video", "annotation", "annotation-xml"}
+# Skipped elements that end where they stand if their tag closes itself.
+SELF_CLOSING = {"svg", "annotation", "annotation-xml"}
 # Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that stand within a line of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "ins", "kbd", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "label"}
+# Formulas stand within a line too.
+INLINE |= {"math", "semantics", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo",
+           "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub",
+           "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover"}
 # Elements that end an open one of the same group when they start.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"}}
@@ -89,6 +95,8 @@ def parse(page: str) -> Tree:
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
         if not tag:
             continue
+        if tag in SELF_CLOSING and attributes.endswith("/"):
+            continue
         if tag in SKIPPED and not closing:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             if tag == "head":  # may be left open

@@ -52,6 +52,12 @@ def test_main_text_of_unseen_pages(spark):
     assert [r.text for r in extract.extract_text(df).orderBy("id").collect()][:3] == ["A & b\nOne two\nthree.", "", ""]
 
 
+def test_drawings_and_formulas_do_not_swallow_text():
+    page = ("<p>One <svg class=x />two <math display='block'/>three <math><mi>x</mi><mo>=</mo><mn>2</mn>"
+            "<annotation>x=2</annotation></math> four.</p><p>Five <svg><text>no</text></svg>six.</p>")
+    assert [t for t in extract.parse(page).text if t] == ["One two three x=2 four.", "Five six."]
+
+
 def test_messages_give_exact_marginals():
     tree = extract.parse("<div>a<p>b</p></div>c")
     model = extract.Model({"tag:div": 0.7, "text": -0.4, "tag:p": 0.2}, [[[0.3, -1.0], [0.1, 0.9]], [[1.2, 0.0], [-0.5, 0.4]]])
