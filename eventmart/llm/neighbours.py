@@ -5,8 +5,9 @@ the same small block with known chance. Then neighbours of neighbours are compar
 round, because a neighbour's neighbour is likely to be one too; better ones replace the worst of
 a list. Only vectors within twice the angle of a link can lead to one, so the others are not
 followed. Lists that end up saturated, full of links, are enlarged to the whole group that their
-links connect, and there every link is counted exactly. An audit compares a sample of vectors
-with all others; while it finds too few of their links, more hyperplanes are drawn.
+links connect, and there every link is counted exactly. Their vectors then look for neighbours
+outside their own group, until no group has a link to another. An audit compares a sample of
+vectors with all others; while it finds too few of a vector's links, more hyperplanes are drawn.
 
 A group of very many similar vectors is never paired off: members so close to a common vector
 that any two of them must be linked are counted without a comparison.
@@ -63,16 +64,21 @@ def _dealt(df: DataFrame, key: str) -> DataFrame:
 
 
 def _compare(df: DataFrame, key: str, least: float, size: int) -> DataFrame:
-    """The best ``size`` pairs of cosine ``least`` or more of each vector within each group."""
+    """The best ``size`` pairs of cosine ``least`` or more of each vector within each group.
+
+    Where ``df`` has a column ``component``, vectors of the same component do not pair.
+    """
+    apart = "component" if "component" in df.columns else "id"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             ids = group["id"].to_numpy()
             _, first = np.unique(ids, return_index=True)
             ids, vectors = ids[first], _matrix(group["vector"].combine_chunks())[first]
+            own = group["own"].to_numpy()[first]
             for start in range(0, len(ids), BLOCK):  # one task holds a block of cosines
                 near = vectors[start: start + BLOCK] @ vectors.T
-                near[np.arange(len(near)), start + np.arange(len(near))] = -2
+                near[own[start: start + BLOCK, None] == own] = -2
                 if len(ids) > size:
                     near[near < np.partition(near, -size, 1)[:, -size, None]] = -2
                 a, b = np.nonzero(near >= least)
@@ -80,7 +86,7 @@ def _compare(df: DataFrame, key: str, least: float, size: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[start + a]), pa.array(ids[b]), pa.array(near[a, b])], ["a", "b", "cosine"])
 
-    return _dealt(df.select(key, "id", "vector"), key).mapInArrow(compare, _FOUND)
+    return _dealt(df.select(key, "id", "vector", F.col(apart).alias("own")), key).mapInArrow(compare, _FOUND)
 
 
 def _best(pairs: DataFrame, size: int) -> DataFrame:
@@ -107,7 +113,7 @@ def _first_graph(vectors: DataFrame, n: int, width: int, threshold: float, least
         keys = sides @ (1 << np.arange(planes, dtype=np.int64)) + (np.arange(tables, dtype=np.int64) << 40)
         return pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, tables, dtype=np.int32)), pa.array(keys.ravel()))
 
-    placed = vectors.select("id", "vector", F.explode(codes("vector")).alias("code"))
+    placed = vectors.select("*", F.explode(codes("vector")).alias("code"))
     crowded = placed.groupBy("code").count().where(F.col("count") > BLOCK)
     placed = join_groups(placed, crowded, ["code"], "left").withColumn(
         "block", F.xxhash64("code", F.pmod(F.xxhash64("id", "code"), F.ceil(F.coalesce("count", F.lit(1)) / BLOCK))))
@@ -127,6 +133,26 @@ def _descend(graph: DataFrame, vectors: DataFrame, least: float, size: int) -> D
     return _compare(met, "centre", least, size)
 
 
+def _join_full_lists(links: DataFrame, vectors: DataFrame, width: int, threshold: float, size: int,
+                     seed: int, miss: float) -> DataFrame:
+    """``links`` and those between groups that lists full of closer links had no room for.
+
+    Only two vectors with full lists can both have left out their link.
+    """
+    full = links.groupBy("a").count().where(F.col("count") >= size).select(F.col("a").alias("id"))
+    full = stored(vectors.join(full, "id"), "full-lists")
+    n = full.count()
+    while n:
+        apart = full.join(components(links).toDF("id", "component"), "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+        seed += 1
+        found = stored(_first_graph(apart, n, width, threshold, threshold, size, seed, miss).select("a", "b"), "links-across")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+    return links
+
+
 def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """``id`` and its number of links ``n`` within its group (``id``, ``component``)."""
     members = vectors.join(groups, "id")
@@ -163,8 +189,9 @@ def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
 
 
 def recall(found: DataFrame, vectors: DataFrame, threshold: float, sample: int = 400) -> float:
-    """Share of the links of ``sample`` vectors, counted by brute force, that ``found`` has.
+    """Mean share of the links of each of ``sample`` vectors, counted by brute force, that ``found`` has.
 
+    Every vector counts the same, so a large group cannot hide what others miss.
     The sample has a fixed size, so comparing it with every vector grows with the input only.
     """
     chosen = vectors.orderBy(F.xxhash64(F.lit(5), "id"), "id").limit(sample).toPandas()
@@ -180,8 +207,8 @@ def recall(found: DataFrame, vectors: DataFrame, threshold: float, sample: int =
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["id", "n"])
 
     true = vectors.mapInArrow(count, _COUNTS).groupBy("id").agg(F.sum("n").alias("all")).where("all > 0")
-    row = true.join(found, "id", "left").agg(F.sum("all"), F.sum(F.coalesce("n", F.lit(0)))).first()
-    return 1.0 if not row[0] else row[1] / row[0]
+    share = true.join(found, "id", "left").agg(F.avg(F.coalesce("n", F.lit(0)) / F.col("all"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def _unit(column: Column) -> Column:
@@ -222,7 +249,8 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "
                 break
             before = state
             graph = stored(_best(graph.union(_descend(graph, vectors, least, size)), size), "graph")
-        links = graph.where(F.col("cosine") >= threshold).select("a", "b")
+        links = _join_full_lists(graph.where(F.col("cosine") >= threshold).select("a", "b"),
+                                 vectors, width, threshold, size, 1000 * seed, miss=0.002)
         groups = components(links)
         groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "component")
         counts = stored(_count_links(groups, vectors, threshold), "links")

@@ -71,6 +71,16 @@ def test_messages_give_exact_marginals():
     assert np.allclose(model.marginals(tree)[0], np.log(sums[:, 1] / sums[:, 0]))
 
 
+def test_groups_of_close_copies_link_with_each_other(spark):
+    draw = np.random.default_rng(7)
+    one, two = np.linalg.qr(draw.normal(size=(64, 2)))[0].T
+    centres = [one, 0.93 * one + (1 - 0.93 ** 2) ** 0.5 * two]
+    rows = [(i, (centres[i % 2] + draw.normal(size=64) * 1e-4).tolist()) for i in range(40)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {tuple(r)[1:] for r in neighbours.near_duplicate_vectors(df).where("vec_id > 0").collect()}
+    assert got == {(39, 0, False)}
+
+
 def test_vectors_link_as_by_brute_force(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(8, 64))
