@@ -12,7 +12,10 @@ Each module holds one operator as a function from DataFrame to DataFrame:
 * ``packing``     documents into fixed-length token sequences
 * ``winnow``      document fingerprints with a match guarantee
 * ``neighbours``  near-duplicate embeddings by a refined neighbour graph
+* ``periods``     stretches of text that repeat a few words over and over
+* ``boilerplate`` quality rules, and lines that a host repeats on many pages
+* ``negatives``   hard negatives for contrastive training
 
-``arrays`` and ``components`` are shared helpers; ``queries`` applies the operators to
+``arrays``, ``components``, ``frequent``, ``storage`` and ``tiles`` are shared helpers; ``queries`` applies the operators to
 whole table folders.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventmart.llm import extract, language, minhash, mixing, neighbours, packing, substrings, warc
+from eventmart.llm import boilerplate, extract, language, minhash, mixing, neighbours, packing, periods, substrings, warc
 from eventmart.llm.storage import stored
 from eventmart.sources.workspace import scratch_path
 
@@ -83,3 +83,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: its links at cosine 0.9 or more, their component, and whether it is kept."""
     return neighbours.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): its periodic runs, the longest one, and digests of all."""
+    found = documents.select("doc_id", periods.periodic_runs("text").alias("f")).select("doc_id", "f.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("n"), r["start"], r["period"])))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"),
+        F.lit("\n"))), "")
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+                    (-F.col("longest.n")).alias("length"), F.col("longest.period").alias("period"),
+                    F.expr("-1000 * longest.n div longest.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def documents_by_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: measures of repetition and symbols, and whether it passes the quality rules."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
+    return boilerplate.apply_line_rules(documents).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
