@@ -24,6 +24,9 @@ from eventmart.llm import arrays
 _TRIGRAMS, _WORDS, _AFFIX, _BLOCK = 1 << 16, 1 << 17, 4, 64
 UNDETERMINED = "und"
 
+#: Characters of training text that are worked through at once.
+SHARD = 1 << 18
+
 #: Bytes that belong to words: ASCII letters, in lower case, and all of other characters.
 _LETTER = np.zeros(256, np.uint8)
 _LETTER[0x61:0x7B] = np.arange(0x61, 0x7B)
@@ -62,6 +65,7 @@ class Model:
     trigrams: np.ndarray = field(repr=False)
     forms: np.ndarray = field(repr=False)
     transitions: np.ndarray = field(repr=False)
+    known: np.ndarray = field(repr=False)
 
     def scores(self, triple: np.ndarray, sizes: np.ndarray, forms: list[np.ndarray]) -> np.ndarray:
         """Emission score of each word for each label; trigrams are averaged over the word."""
@@ -127,38 +131,64 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray,
     return unit(alpha * beta), moves * ((left / total[:, None]).T @ right)
 
 
-def fit(texts: list[str], langs: list[str], rounds: int = 12, rate: float = 0.3, seed: int = 7) -> Model:
-    """A field fitted on texts of known language by gradient steps with adaptive rates."""
-    labels = sorted(set(langs))
-    k = len(labels)
-    model = Model(labels, np.zeros((_TRIGRAMS, k), np.float32), np.zeros((_WORDS, k), np.float32), np.zeros((k, k)))
-    if k < 2:
-        return model
-    data, offsets = arrays.text_bytes(pa.array(texts, pa.string()))
-    triple, sizes, forms, first = _features(data, offsets)
+def _shard(texts: list[str], codes: list[int], k: int, random: np.random.Generator) -> dict:
+    """Features, labels and sequences of a part of the training texts, in small number types.
+
+    Sequences mix spans of the texts, so that languages follow each other.
+    """
+    triple, sizes, forms, first = _features(*arrays.text_bytes(pa.array(texts, pa.string())))
     n = len(sizes)
-    truth = np.repeat(np.searchsorted(labels, langs), np.diff(first))
-    random = np.random.default_rng(seed)
+    truth = np.repeat(codes, np.diff(first)).astype(np.int64)
     cuts = np.unique(np.concatenate([first, np.cumsum(random.integers(5, 80, n // 40 + 1)) % max(n, 1)]))
     order = np.concatenate([np.arange(cuts[i], cuts[i + 1]) for i in random.permutation(len(cuts) - 1)] or [[]]).astype(int)
     bounds = np.unique(np.append(np.arange(0, n, 400), n))
-    known = truth[order]
     follows = np.ones(max(n - 1, 0), bool)
     follows[bounds[1:-1] - 1] = False
     seen = np.zeros((k, k))
-    np.add.at(seen, (known[:-1][follows], known[1:][follows]), 1)
+    np.add.at(seen, (truth[order][:-1][follows], truth[order][1:][follows]), 1)
+    return {"triple": triple.astype(np.uint16), "sizes": sizes, "forms": [h.astype(np.int32) for h in forms],
+            "truth": truth, "order": order, "bounds": bounds, "seen": seen}
+
+
+def _slope(model: Model, part: dict) -> list[np.ndarray]:
+    """How the likelihood of a shard's labels changes with the weights."""
+    triple, sizes, forms, order = (part[x] for x in ("triple", "sizes", "forms", "order"))
+    n, k = len(sizes), len(model.labels)
+    chances, moved = forward_backward(model.scores(triple, sizes, forms)[order], model.transitions, part["bounds"])
+    error = np.empty((n, k))
+    error[order] = -chances
+    error[np.arange(n), part["truth"]] += 1
+    scaled = error / np.sqrt(sizes)[:, None]
+    return [np.stack([np.bincount(triple, np.repeat(scaled[:, j], sizes), _TRIGRAMS) for j in range(k)], 1),
+            np.stack([sum(np.bincount(h, error[:, j], _WORDS) for h in forms) for j in range(k)], 1),
+            part["seen"] - moved]
+
+
+def fit(texts: list[str], langs: list[str], rounds: int = 12, rate: float = 0.3, seed: int = 7) -> Model:
+    """A field fitted on texts of known language by gradient steps with adaptive rates.
+
+    Each step works through the texts in shards of about ``SHARD`` characters, so memory depends
+    on the size of a shard, not on the number of texts.
+    """
+    labels = sorted(set(langs))
+    k = len(labels)
+    model = Model(labels, np.zeros((_TRIGRAMS, k), np.float32), np.zeros((_WORDS, k), np.float32), np.zeros((k, k)),
+                  np.zeros(_TRIGRAMS, bool))
+    codes, random, parts, start, size = np.searchsorted(labels, langs).tolist(), np.random.default_rng(seed), [], 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= SHARD or i == len(texts) - 1:
+            parts.append(_shard(texts[start: i + 1], codes[start: i + 1], k, random))
+            model.known[parts[-1]["triple"]] = True
+            start, size = i + 1, 0
+    if k < 2:
+        return model
     past = [np.full(w.shape, 1e-6) for w in (model.trigrams, model.forms, model.transitions)]
-    owner = np.repeat(np.arange(n), sizes)
     for _ in range(rounds):
-        chances, moved = forward_backward(model.scores(triple, sizes, forms)[order], model.transitions, bounds)
-        error = np.empty((n, k))
-        error[order] = -chances
-        error[np.arange(n), truth] += 1
-        scaled = error / np.sqrt(sizes)[:, None]
-        steps = [
-            np.stack([np.bincount(triple, scaled[owner, j], _TRIGRAMS) for j in range(k)], 1),
-            np.stack([sum(np.bincount(h, error[:, j], _WORDS) for h in forms) for j in range(k)], 1),
-            seen - moved]
+        steps = [np.zeros(w.shape) for w in past]
+        for part in parts:
+            for total, step in zip(steps, _slope(model, part)):
+                total += step
         for weights, squares, step in zip((model.trigrams, model.forms, model.transitions), past, steps):
             squares += step ** 2
             weights += (rate * step / np.sqrt(squares)).astype(weights.dtype)
@@ -186,13 +216,17 @@ def training_rows(df: DataFrame, id: str = "doc_id", text: str = "text", lang: s
 
 
 def predicted(text: Column, model: Model) -> Column:
-    """``lang`` and ``score`` of a text: its main language and that language's expected share.
+    """``lang``, ``score`` and ``known`` of a text.
+
+    These are its main language, that language's expected share of the words, and the share of
+    its letter trigrams that occur in the training texts. ``score`` compares the languages of the
+    model only; ``known`` is low for text in any other language, however few the model has.
 
-    The language is ``und`` with score 0 where a text is null or holds no letter, or where the
-    model knows no language. The whole text counts, whatever its length.
+    The language is ``und`` and both shares are 0 where a text is null or holds no letter, or where
+    the model knows no language. The whole text counts, whatever its length.
     """
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,known:double>")
     def identify(texts: pa.Array) -> pa.Array:
         parts = []
         for a, b in arrays.slices(texts, 1 << 20):
@@ -200,12 +234,15 @@ def predicted(text: Column, model: Model) -> Column:
             chances, _ = forward_backward(model.scores(triple, sizes, forms), model.transitions, first)
             sums = np.vstack([np.zeros(len(model.labels)), np.cumsum(chances, axis=0)])
             shares = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
+            letters = np.append(0, np.cumsum(sizes))[first]
+            known = np.append(0, np.cumsum(model.known[triple]))[letters]
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(np.array(model.labels, object)[shares.argmax(1)], pa.string()),
-                 pa.array(np.clip(shares.max(1), 0, 1))], ["lang", "score"]))
-        return arrays.joined(parts, pa.struct({"lang": pa.string(), "score": pa.float64()}))
+                 pa.array(np.clip(shares.max(1), 0, 1)), pa.array(np.diff(known) / np.maximum(np.diff(letters), 1))],
+                ["lang", "score", "known"]))
+        return arrays.joined(parts, pa.struct({"lang": pa.string(), "score": pa.float64(), "known": pa.float64()}))
 
-    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     if not model.labels:
         return nothing
     return F.when(text.rlike(r"\p{L}"), identify(text)).otherwise(nothing)

@@ -9,17 +9,18 @@ after every register's present minimum, so that long texts cost about one step a
 
 Registers are hashed in bands. Texts that share a band are candidates; each is compared
 with the band's smallest document, exactly, from the texts. Where this leaves open whether
-other members of a band are similar to each other, these members are banded once more, by
-many narrow bands that texts below the threshold rarely share. There each is compared with a
-random member first, which joins most groups, and then with every member of another group.
-Members of one group are never paired off, so a large group costs no more than its size.
+other members of a band are similar to each other, an exact search settles it: these texts are
+listed under the few rare shingles of which linked texts must share one, each is compared first
+with the most typical text of a list, which joins most groups, and then with those of other
+groups that it can still be linked with. Members of one group are never paired off, and texts
+that differ too much from all others are in no list, so a large family costs no more than its size.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm import arrays
@@ -126,38 +127,77 @@ def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             .drop("text_a", "text_b"))
 
 
-def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of bands (``id``, ``band``) with the group that each is in so far."""
-    return (members.join(groups, F.col("id") == F.col("node"), "left")
-            .select("id", "band", F.coalesce("component", "id").alias("group")))
+def _shingle_sets(size: int):
+    @F.arrow_udf("array<bigint>")
+    def sets(text: pa.Array) -> pa.Array:
+        parts = []
+        for a, b in arrays.slices(text):
+            document, hashes, _ = _shingles(text[a:b], size)
+            order = np.argsort(document, kind="stable")
+            ends = np.append(0, np.cumsum(np.bincount(document, minlength=b - a))).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[order].view(np.int64))))
+        return arrays.joined(parts, pa.list_(pa.int64()))
 
+    return sets
 
-def _with_one(members: DataFrame) -> DataFrame:
-    """Each member of a band with a random one of the band, if that is in another group."""
-    chosen = (members.groupBy("band").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", "band")).alias("m"))
-              .select("band", F.col("m.id").alias("b"), F.col("m.group").alias("other")))
-    return (join_groups(members, chosen, ["band"]).where(F.col("group") != F.col("other"))
+
+def _listed(texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Under which shingles (``shingle``) each text (``id``) can meet one that it is linked with.
+
+    Every text puts its shingles in one order, rare ones first. Two texts are linked only if they
+    share enough of them, so the first one that they share stands early in both: at each place it
+    is known how many shingles (``reach``) the other text has at most. Later places, and shingles
+    that no other text has, are left out. A text with too many of its own is not listed at all.
+    """
+    sets = texts.select("id", _shingle_sets(size)("text").alias("all"))
+    every = stored(sets.select("id", F.size("all").alias("size"), F.explode("all").alias("shingle")), "shingles")
+    often = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = Window.partitionBy("id")
+    places = join_groups(every, often, ["shingle"]).withColumns({
+        "left": F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("n", "shingle")) + 1})
+    return (places.withColumn("reach", F.col("left") * (1 + threshold) / threshold - F.col("size") + 1e-6)
+            .where(F.col("reach") >= threshold * F.col("size")).select("id", "shingle", "size", "reach"))
+
+
+def _grouped(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Listed texts with the group that each is in so far."""
+    return (listed.join(groups, F.col("id") == F.col("node"), "left")
+            .select("id", "shingle", "size", "reach", F.coalesce("component", "id").alias("group")))
+
+
+def _with_one(listed: DataFrame) -> DataFrame:
+    """Each text under a shingle with the one that has the fewest shingles of its own, if in another group."""
+    chosen = (listed.groupBy("shingle").agg(
+        F.max_by(F.struct("id", "group", "size", "reach"), F.struct(F.col("reach") / F.col("size"), "id")).alias("m"))
+        .select("shingle", F.col("m.id").alias("b"), F.col("m.group").alias("other"), F.col("m.size").alias("extent"),
+                F.col("m.reach").alias("bound")))
+    return (join_groups(listed, chosen, ["shingle"])
+            .where((F.col("group") != F.col("other")) & (F.col("size") <= F.col("bound")) & (F.col("extent") <= F.col("reach")))
             .select(F.col("id").alias("a"), "b").distinct())
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """All pairs of members of a band that are in different groups.
+def _across(listed: DataFrame) -> DataFrame:
+    """All pairs of texts under a shingle that are in different groups and can be linked.
 
-    Members of the band's largest group are met by the others only, never by each other.
+    Members of the largest group under a shingle are met by the others only, never by each other.
     """
-    largest = (members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
-                                    F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups"))
-    mixed = stored(join_groups(members, largest, ["band"]), "mixed-bands")
-    others = mixed.where(F.col("group") != F.col("largest")).select("band", F.col("id").alias("a"), F.col("group").alias("other"))
-    return (others.join(mixed, "band")
-            .where((F.col("group") != F.col("other")) & ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("id"))))
+    largest = (listed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"),
+                                                      F.max("reach").alias("most"))
+               .groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.min("least").alias("least"),
+                                       F.max("most").alias("most"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").drop("groups"))
+    mixed = stored(join_groups(listed, largest, ["shingle"]).where("size <= most and least <= reach"), "mixed-lists")
+    others = mixed.where(F.col("group") != F.col("largest")).select(
+        "shingle", F.col("id").alias("a"), F.col("group").alias("other"), F.col("size").alias("extent"),
+        F.col("reach").alias("bound"))
+    return (others.join(mixed, "shingle")
+            .where((F.col("group") != F.col("other")) & ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("id")))
+                   & (F.col("size") <= F.col("bound")) & (F.col("extent") <= F.col("reach")))
             .select("a", F.col("id").alias("b")).distinct())
 
 
 def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5,
-                    threshold: float = 0.8, bands: int = 25, rows: int = 5,
-                    fine_bands: tuple[int, int] = (130, 12)) -> DataFrame:
+                    threshold: float = 0.8, bands: int = 25, rows: int = 5) -> DataFrame:
     """One row per row of ``df``: its id and ``group_id``, the smallest id of its group.
 
     Documents are linked when their sets of ``shingle``-word runs have a Jaccard similarity
@@ -193,7 +233,7 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
 
     # Two members of a band can still be an unseen link if both are outside the group of the
     # band's document, or if one is inside and their similarities to the document differ by no
-    # more than a link allows (triangle inequality). Such bands get a second, finer banding.
+    # more than a link allows (triangle inequality). Such texts are searched exactly.
     outside = F.coalesce("component", "a") != F.coalesce("whole", "b")
     unsettled = (shared.join(compared, ["a", "b"], "left")
                  .join(groups, F.col("a") == F.col("node"), "left").join(groups.toDF("b", "whole"), "b", "left")
@@ -202,11 +242,9 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
                                       F.min(F.when(~outside, F.col("similarity"))).alias("low"))
                  .where((F.col("n") > 1) | (F.col("high") >= F.col("low") - (1 - threshold) - 1e-9)))
     open_ = stored(join_groups(members, unsettled.select("band"), ["band"]).select("id").distinct(), "open")
-    fine = stored(present.join(open_, "id")
-                  .select("id", F.explode(F.array_distinct(_band_hasher(shingle, *fine_bands)("text"))).alias("band")),
-                  "fine-bands")
+    listed = stored(_listed(present.join(open_, "id"), shingle, threshold), "listed")
     for pairs in (_with_one, _across):
-        late = stored(_compared(pairs(_grouped(fine, groups)), present, shingle)
+        late = stored(_compared(pairs(_grouped(listed, groups)), present, shingle)
                       .where(F.col("similarity") >= threshold).select("a", "b"), "late-links")
         if not late.isEmpty():
             links = links.union(late)

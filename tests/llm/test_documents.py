@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventmart.llm import arrays, language, minhash, mixing, packing, substrings, winnow
@@ -81,6 +82,46 @@ def test_near_copies_meet_in_bands_full_of_unlike_texts(spark):
     assert {r.doc_id: r.group_id for r in found.collect()} == {i: i - i % 2 for i in range(80)}
 
 
+def families(draw, sizes, own):
+    """Made-up texts in families: common words, of which each member replaces ``own`` by its own."""
+    rows = []
+    for f, n in enumerate(sizes):
+        base = [f"f{f}w{i}" for i in range(100)]
+        for i in range(n):
+            text = list(base)
+            text[:own(draw)] = [f"f{f}m{i}x{j}" for j in range(own(draw))]
+            rows.append((len(rows), " ".join(text)))
+    return rows
+
+
+def test_texts_just_too_different_are_not_paired_off(spark):
+    rows = families(random.Random(14), [50, 200], lambda draw: 14)  # similar to each other at 0.7
+    listed = minhash._listed(spark.createDataFrame(rows, "id long, text string"), 5, 0.8)
+    alone = minhash._grouped(listed, spark.createDataFrame([], "node long, component long"))
+    assert minhash._with_one(alone).count() == 0 == minhash._across(alone).count()
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.group_id for r in found)
+
+
+def test_excerpts_of_one_pool_join_as_in_brute_force(spark):
+    draw = random.Random(15)
+    pool = [draw.choices(WORDS, k=30) for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        parts = draw.sample(pool, 7)
+        texts.append(sum(parts, []))
+        if draw.random() < 0.5:
+            texts.append(sum(parts, [])[draw.randint(0, 9):] + draw.choices(WORDS, k=draw.randint(0, 20)))
+    sets = [{tuple(w[i: i + 5]) for i in range(len(w) - 4)} for w in texts]
+    group = list(range(len(texts)))
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    for _ in range(9):
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in minhash.near_duplicates(df).collect()} == dict(enumerate(group))
+
+
 def test_one_row_of_each_group_stays_without_unique_ids(spark):
     text, other = " ".join(WORDS[:50]), " ".join(WORDS[100:150])
     rows = [(7, text), (7, text), (None, text), (9, text + " end"), (None, other), (None, other), (7, "a b"), (8, None)]
@@ -144,7 +185,7 @@ def test_subset_sums_come_as_close_as_any_choice():
 
 def test_shared_runs_share_a_fingerprint_hash(spark):
     draw = random.Random(4)
-    shared = "".join(draw.choices("abcdef ", k=91))  # as long as the guarantee: 12 + 80 - 1
+    shared = "".join(draw.choices("abcdef ", k=27))  # as long as the guarantee: 12 + 16 - 1
     rows = [(i, "".join(draw.choices("uvwxyz", k=draw.randint(0, 300))) + shared
              + "".join(draw.choices("uvwxyz", k=draw.randint(0, 300)))) for i in range(40)] + [(40, None), (41, "")]
     df = spark.createDataFrame(rows, "id int, text string").withColumn("f", winnow.fingerprint("text"))
@@ -195,6 +236,18 @@ def test_words_of_mixed_texts_are_labelled(spark):
     got = {r[0]: (r[1].lang, r[1].score) for r in tests.select("id", language.predicted(tests.text, model)).collect()}
     assert got[1][0] == "bb" and got[1][1] > 0.95
     assert got[2] == got[3] == got[4] == ("und", 0.0)
+    foreign = tests.select(language.predicted(F.lit("zyx wvu qqq jjj xyz"), model).alias("p")).first().p
+    own = tests.select(language.predicted(F.lit(text("aa")), model).alias("p")).first().p
+    assert foreign.known < 0.3 and own.known > 0.9
+
+
+def test_texts_of_a_single_known_language_tell_others_apart(spark):
+    one = language.fit(["kato mika toka mito kami"] * 3, ["aa"] * 3)
+    row = spark.range(1).select(language.predicted(F.lit("toka kami"), one).alias("a"),
+                                language.predicted(F.lit("schuber engbert"), one).alias("b")).first()
+    assert row.a.lang == row.b.lang == "aa" and row.a.known > 0.8 and row.b.known < 0.2
+    none = language.fit([], [])
+    assert spark.range(1).select(language.predicted(F.lit("toka"), none).alias("p")).first().p == ("und", 0.0, 0.0)
 
 
 def test_raking_meets_the_targets(spark):
