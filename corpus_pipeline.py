@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 from eventmart.llm import language, minhash, mixing, packing, substrings
 from eventmart.llm.storage import stored
 
-#: A text in which no language holds this share of the words is not usable prose.
-LEAST_LANGUAGE_SHARE = 0.3
+#: A text with a smaller share of known letter trigrams is in no language of the corpus.
+LEAST_KNOWN = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out texts without a clear language; fill in the language where it is missing."""
+    """Leave out texts in unknown languages or without letters; fill in missing languages.
+
+    Where no document has a language, nothing can be learned and all of them stay.
+    """
     model = language.fit(*language.training_rows(docs))
+    if not model.labels:
+        return docs
     found = docs.withColumn("__found", language.predicted(F.col("text"), model))
     return (found.where((F.col("__found.lang") != language.UNDETERMINED)
-                        & (F.col("__found.score") >= LEAST_LANGUAGE_SHARE))
+                        & (F.col("__found.known") >= LEAST_KNOWN))
             .withColumn("lang", F.coalesce("lang", "__found.lang")).select(*docs.columns))
 
 
@@ -41,14 +46,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that documents share; leave out documents of which nothing remains."""
-    cut = substrings.remove_repeats(docs)
-    return (cut.where("n_removed = 0 or n_removed < n_words")
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"))
+    cut = substrings.remove_repeats(rows).where("n_removed = 0 or n_removed < n_words")
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col("__row").getField(c)).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents towards even shares of sources, languages and topics."""
-    return mixing.mixed(mixing.with_topic(docs)).where("kept").select(*docs.columns)
+    rows = docs.select("text", "source", "lang", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"))
+    described = stored(mixing.with_topic(rows).drop("text"), "topics")
+    return mixing.mixed(described).where("kept").select("__row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
