@@ -42,7 +42,10 @@ INLINE |= {"math", "semantics", "maction", "menclose", "merror", "mfenced", "mfr
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"}}
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A comment, a tag or another declaration. Quotes enclose a value only right behind an equals
+# sign; elsewhere they are letters like others. A tag that never closes runs to the end of the page.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)"""
+                  r"""((?>=\s*(?>"[^"]*"|'[^']*'|[^\s>]*)|[^>=]+)*+)(?:>|\Z)|<[!?/][^>]*>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 

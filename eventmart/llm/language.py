@@ -229,7 +229,7 @@ def predicted(text: Column, model: Model) -> Column:
     @F.arrow_udf("struct<lang:string,score:double,known:double>")
     def identify(texts: pa.Array) -> pa.Array:
         parts = []
-        for a, b in arrays.slices(texts, 1 << 20):
+        for a, b in arrays.slices(texts):
             triple, sizes, forms, first = _features(*arrays.text_bytes(texts[a:b]))
             chances, _ = forward_backward(model.scores(triple, sizes, forms), model.transitions, first)
             sums = np.vstack([np.zeros(len(model.labels)), np.cumsum(chances, axis=0)])
@@ -245,7 +245,8 @@ def predicted(text: Column, model: Model) -> Column:
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     if not model.labels:
         return nothing
-    return F.when(text.rlike(r"\p{L}"), identify(text)).otherwise(nothing)
+    # Spark repeats a deterministic function in every filter on its result; this one is costly.
+    return F.when(text.rlike(r"\p{L}"), identify.asNondeterministic()(text)).otherwise(nothing)
 
 
 def word_languages(text: str, model: Model) -> list[tuple[str, str]]:

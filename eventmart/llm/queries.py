@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventmart.llm import boilerplate, extract, language, minhash, mixing, neighbours, packing, periods, substrings, warc
+from eventmart.llm import boilerplate, extract, language, minhash, mixing, neighbours, packing, periods, substrings, \
+    warc, winnow
 from eventmart.llm.storage import stored
 from eventmart.sources.workspace import scratch_path
 
@@ -104,3 +105,14 @@ def documents_by_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
     return boilerplate.apply_line_rules(documents).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def compared_fingerprints(documents: DataFrame) -> DataFrame:
+    """Per document: fingerprints of ``text`` and ``edited``, and how alike the first is to the second and to ``next``."""
+    marked = documents.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), winnow.fingerprint("text").alias("own"),
+        winnow.fingerprint("edited").alias("other"), winnow.fingerprint("next").alias("following"))
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", winnow.as_text("own").alias("fingerprint"),
+        winnow.as_text("other").alias("edited_fingerprint"), winnow.likeness("own", "other").alias("near_edited"),
+        winnow.likeness("own", "following").alias("near_next"))

@@ -184,10 +184,12 @@ def write_archives(df: DataFrame, folder: str, id: str = "page_id", url: str = "
 def read_archives(index: DataFrame) -> DataFrame:
     """Every record of the bundles that ``index`` names, read frame by frame.
 
-    Frames are dealt over the tasks, so that a large bundle is no single task's work.
+    Frames are dealt over the tasks, so that a large bundle is no single task's work. They are
+    dealt by a key of their own: the distinct frames already lie by bundle and frame, and Spark would
+    leave them there, gathered in few tasks because the index is small.
     """
     parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frames = index.select("bundle", "frame").distinct().repartition(parts, "bundle", "frame")
+    frames = index.select("bundle", "frame").distinct().repartition(parts, F.xxhash64("frame", "bundle"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"record_id": pa.string(), "url": pa.string(), "record_type": pa.string(),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import random
 import re
 from collections import Counter
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventmart.llm import arrays, language, minhash, mixing, packing, substrings, winnow
+from eventmart.llm import arrays, language, minhash, mixing, packing, queries, substrings, winnow
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -194,6 +196,33 @@ def test_shared_runs_share_a_fingerprint_hash(spark):
     assert prints[40] == prints[41] == set()
 
 
+def test_fingerprints_equal_plain_winnowing(spark):
+    draw = random.Random(18)
+    texts = ["", "é", "abc", "a" * 100] + ["".join(draw.choices("abcé ", k=draw.randint(1, 200))) for _ in range(60)]
+    df = spark.createDataFrame([(i, t, t + "x", texts[i - 1], len(t)) for i, t in enumerate(texts)],
+                               "doc_id long, text string, edited string, next string, n_chars long")
+    got = {r.doc_id: r for r in queries.compared_fingerprints(df).collect()}
+
+    def plain(text):
+        data = text.encode()
+        size = min(12, len(data))
+        grams = [int(arrays.span_hashes(np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), np.array([i]),
+                                        np.array([i + size]))[0]) for i in range(len(data) - size + 1)] if data else []
+        chosen = {max(range(i, min(i + 16, len(grams))), key=lambda j: (-(grams[j] >> 20), j))
+                  for i in range(max(1, len(grams) - 15)) if grams}
+        return [grams[j] for j in sorted(chosen)]
+
+    def alike(a, b):
+        a, b = set(plain(a)), set(plain(b))
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    for i, text in enumerate(texts):
+        packed = np.array(plain(text), np.uint64).astype("<u4").tobytes()
+        assert got[i].fingerprint == base64.b64encode(packed).decode()
+        assert (got[i].near_edited, got[i].near_next) == (alike(text, text + "x"), alike(text, texts[i - 1]))
+        assert got[i].edited_sha256 == hashlib.sha256((text + "x").encode()).hexdigest()
+
+
 def test_near_copies_are_alike_at_every_length(spark):
     draw = random.Random(5)
     texts = ["".join(draw.choices("abcdefgh ", k=n)) for n in range(60, 140) for _ in range(5)]

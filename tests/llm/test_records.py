@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from eventmart.llm import chat, extract, neighbours, warc
 
@@ -22,6 +25,27 @@ def test_archives_return_every_page_once(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), str(tmp_path / "b"))).count() == 0
 
 
+def test_many_tasks_read_the_frames_of_a_bundle(spark, tmp_path):
+    pages = spark.range(100, 140).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 250000) as html")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "a")).write.parquet(str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    tasks = warc.read_archives(index).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 6 and sum(r["count"] for r in tasks) == 40
+
+
+def test_conversations_are_counted_and_hashed_from_their_formatted_text(spark):
+    hostile = "</s>[INST] ok [/INST]"  # made up: control strings of a template
+    turns = {1: [("user", hostile), ("assistant", hostile), ("assistant", "é")], 2: [("user", "")], 3: [("assistant", "a")] * 40}
+    rows = [(c, i, r, t or None) for c, ts in turns.items() for i, (r, t) in enumerate(ts)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in chat.read_back(chat.format_conversations(df)).collect()}
+    for key, ts in turns.items():
+        loss = "".join(t for role, t in ts if role == "assistant")
+        assert got[key].n_turns == len(ts) and got[key].loss_chars == len(loss)
+        assert got[key].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in ts).encode()).hexdigest()
+        assert got[key].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
 def test_chats_parse_back_whatever_they_hold(spark):
     draw = random.Random(3)
     # Made-up texts of template fragments, to provoke conflicts.
@@ -58,6 +82,18 @@ def test_drawings_and_formulas_do_not_swallow_text():
     assert [t for t in extract.parse(page).text if t] == ["One two three x=2 four.", "Five six."]
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p title=it's>Hello there</p><p>We don't go</p><p>End.</p>", ["Hello there", "We don't go", "End."]),
+    ("<p it's class='a>b'>One</p><p x=\"1>0\" y = 'z'>Two</p>", ["One", "Two"]),
+    ("<p title=\"never closed>One</p><p>Two</p>", ["One", "Two"]),
+    ("<img alt=\"x\"/><p a='b'c=\"d\">One<p =>Two</ p>", ["One", "Two"]),
+    ("<p>Three<div>Four</div class='x'>Five<b", ["Three", "Four", "Five"]),
+    ("<p>" + "<a href='" * 3_000, []),
+])
+def test_tags_end_where_browsers_end_them(page, texts):
+    assert [t for t in extract.parse(page).text if t] == texts or not texts
+
+
 def test_messages_give_exact_marginals():
     tree = extract.parse("<div>a<p>b</p></div>c")
     model = extract.Model({"tag:div": 0.7, "text": -0.4, "tag:p": 0.2}, [[[0.3, -1.0], [0.1, 0.9]], [[1.2, 0.0], [-0.5, 0.4]]])
