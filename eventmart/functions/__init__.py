@@ -15,8 +15,16 @@ from eventmart.functions.columns import (
     rounded_mean,
     rounded_mean_even,
     safe_div,
+    split_again,
+    split_change,
+    split_mean,
+    split_mean_even,
+    split_share,
+    split_sum,
+    split_total,
     sql_like,
     strip_whitespace,
+    utc_date,
 )
 
 __all__ = [
@@ -34,6 +42,14 @@ __all__ = [
     "rounded_mean",
     "rounded_mean_even",
     "safe_div",
+    "split_again",
+    "split_change",
+    "split_mean",
+    "split_mean_even",
+    "split_share",
+    "split_sum",
+    "split_total",
     "sql_like",
     "strip_whitespace",
+    "utc_date",
 ]

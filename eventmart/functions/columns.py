@@ -6,7 +6,7 @@ inside whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Spreadsheet and CSV spellings of a missing value. A text value equal to one of
@@ -177,11 +177,75 @@ def exact_total(c: Column | str) -> Column:
 
     Larger values are added up as doubles, so none drops out of the total.
     """
-    large = F.sum(_beyond_exact(c))
-    total = exact_sum(c).cast("double")
+    return _added(exact_sum(c), F.sum(_beyond_exact(c)))
+
+
+def _added(exact_part: Column, large: Column) -> Column:
+    total = exact_part.cast("double")
     return F.when(large.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + large)
 
 
+def split_sum(c: Column | str, name: str) -> list[Column]:
+    """A sum to be summed or compared again: ``<name>_exact``, and ``<name>_large`` for values of 1e20 and more.
+
+    The functions below read the two columns. Without large values their results are exact,
+    otherwise they are worked out in doubles.
+    """
+    return [exact_sum(c).alias(f"{name}_exact"), F.sum(_beyond_exact(c)).alias(f"{name}_large")]
+
+
+def split_again(name: str) -> list[Column]:
+    """Sums of split sums, split in the same way."""
+    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in ("exact", "large")]
+
+
+def split_total(name: str, window: WindowSpec | None = None) -> Column:
+    """A split sum as a double, or the total of those in a window."""
+    parts = [F.col(f"{name}_{part}") for part in ("exact", "large")]
+    return _added(*(parts if window is None else [F.sum(p).over(window) for p in parts]))
+
+
+def split_mean(name: str, window: WindowSpec) -> Column:
+    """The mean of split sums in a window, rounded half away from zero to a whole number."""
+    present = F.count(F.coalesce(F.col(f"{name}_large"), F.col(f"{name}_exact").cast("double"))).over(window)
+    return (F.when(F.count(f"{name}_large").over(window) > 0, F.round(split_total(name, window) / present, 0))
+            .otherwise(F.round(F.avg(f"{name}_exact").over(window), 0).cast("double")))
+
+
+def split_mean_even(name: str, count: Column, places: int) -> Column:
+    """Aggregate: the sum of split sums over ``count``, rounded half to even as ``rounded_mean_even`` does."""
+    whole, large = F.sum(f"{name}_exact"), F.sum(f"{name}_large")
+    # These types leave twenty decimals in the quotient; means of decimals have twelve.
+    mean = F.round(F.try_divide(whole.try_cast("decimal(26,8)"), count.try_cast("decimal(11,0)")), 12)
+    plain = F.bround(_added(whole, large) / F.nullif(count, F.lit(0)), places)
+    return F.coalesce(F.when(large.isNull(), F.bround(mean, places).cast("double")), plain)
+
+
+def split_share(name: str) -> Column:
+    """A split sum in percent of the total of all rows (of a bounded result), to 2 places."""
+    every = Window.partitionBy()
+    return (F.when(F.count(f"{name}_large").over(every) > 0,
+                   F.round(F.try_divide(100 * split_total(name), split_total(name, every)), 2))
+            .otherwise(F.round(F.try_divide(100 * F.col(f"{name}_exact"), F.sum(f"{name}_exact").over(every)), 2)
+                       .cast("double")))
+
+
+def split_change(name: str, order: str) -> tuple[Column, Column]:
+    """Change of a split sum from the row before it in ``order``, absolute and in percent to 2 places."""
+    window = Window.orderBy(order)
+    now, before = F.col(f"{name}_exact"), F.lag(f"{name}_exact").over(window)
+    large = F.col(f"{name}_large").isNotNull() | F.lag(f"{name}_large").over(window).isNotNull()
+    plain = _added(before, F.lag(f"{name}_large").over(window))
+    return (F.when(large, split_total(name) - plain).otherwise((now - before).cast("double")),
+            F.when(large, F.round(F.try_divide(100 * (split_total(name) - plain), plain), 2))
+            .otherwise(F.round(F.try_divide(100 * (now - before), before), 2).cast("double")))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
 def _mean(c: Column | str, rounded: Column, plain: Column) -> Column:
     """The exactly rounded mean, or the plain one where a value is too large for it."""
     return F.when(F.count(_beyond_exact(c)) > 0, plain).otherwise(rounded.cast("double"))

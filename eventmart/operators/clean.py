@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,16 +102,40 @@ def add_calendar(df: DataFrame, col: str = "date") -> DataFrame:
     return df.withColumns({"year": F.year(col), "month": ym, "year_month": ym})
 
 
-def clean_for_analysis(scanned: DataFrame) -> DataFrame:
+class StepCounts:
+    """Rows that each step of a cleaning removed, known once its result was computed.
+
+    The rows are counted while they pass, so the counts cost no scan of their own.
+    """
+
+    def __init__(self):
+        self._seen: dict[str, Observation] = {}
+
+    def after(self, df: DataFrame, step: str) -> DataFrame:
+        """``df``, counted as what ``step`` left."""
+        self._seen[step] = Observation(step)
+        return df.observe(self._seen[step], F.count(F.lit(1)).alias("rows"))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """``step``, ``rows_before``, ``rows_after`` and ``removed`` of each step after the first count."""
+        left = [(step, int(seen.get.get("rows", 0))) for step, seen in self._seen.items()]
+        return spark.createDataFrame([(step, before, after, before - after) for (_, before), (step, after) in zip(left, left[1:])],
+                                     "step string, rows_before bigint, rows_after bigint, removed bigint")
+
+
+def clean_for_analysis(scanned: DataFrame, counts: StepCounts | None = None) -> DataFrame:
     """Cleaning profile A over scanned reports; gives ``clean_a``.
 
     Deduplicate, drop rows without both metrics, fill dimensions with ``'Unknown'``
     and funds with 0, parse dates (bad dates become null, the row stays), then strip
-    every text column. ``cleaning_audit`` reports the rows each step removes.
+    every text column. ``counts`` takes the rows that each dropping step removes;
+    ``cleaning_audit`` compares them for both profiles.
     """
+    seen = counts.after if counts else lambda df, step: df
     return (
-        scanned.transform(drop_duplicate_rows)
-        .transform(drop_all_null, METRICS)
+        scanned.transform(seen, "scan")
+        .transform(drop_duplicate_rows).transform(seen, "drop repeated rows")
+        .transform(drop_all_null, METRICS).transform(seen, "drop rows without metrics")
         .transform(fill_dimensions, DIMENSIONS)
         .transform(fill_numeric, ["funds_raised_millions", "funds_raised"])
         .transform(parse_dates)

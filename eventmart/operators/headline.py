@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_sum, exact_total, rounded_mean
+from eventmart.functions import exact_total, rounded_mean, split_sum, split_total
 from eventmart.operators.clean import CLEAN_A_CTE
 from eventmart.operators.shapes import desc_then_keys, top_k, trailing_frame
 from eventmart.sources.readers import SCANNED_REPORTS_CTE
@@ -81,13 +81,12 @@ def rolling_monthly_total(clean_a: DataFrame, periods: int = 3) -> DataFrame:
         _counted(clean_a)
         .where(F.col("date").isNotNull())
         .groupBy(F.date_format("date", "yyyy-MM").alias("month"))
-        .agg(exact_sum("total_laid_off").alias("monthly_exact"))
+        .agg(*split_sum("total_laid_off", "monthly"))
     )
     return monthly.select(
         "month",
-        F.col("monthly_exact").cast("double").alias("monthly_layoffs"),
-        F.sum("monthly_exact").over(trailing_frame("month", periods)).cast("double")
-        .alias("rolling_3_month_total"),
+        split_total("monthly").alias("monthly_layoffs"),
+        split_total("monthly", trailing_frame("month", periods)).alias("rolling_3_month_total"),
     ).orderBy("month")
 
 

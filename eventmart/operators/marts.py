@@ -2,15 +2,16 @@
 
 Halves round to even here (``round_half_even``), as the dashboard figures are
 rounded; the ranked SQL reports round halves away from zero. Marts
-are self-contained tables with no relationships between them.
+are self-contained tables with no relationships between them. All but the fact mart can
+also be built from partial totals, which are kept to bring stored marts up to date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions import round_half_even, rounded_mean_even
+from eventmart.functions import round_half_even, rounded_mean_even, split_again, split_mean_even, split_sum
 from eventmart.operators.clean import CLEAN_B_CTE, CLEAN_UPLOADS_CTE
 from eventmart.operators.shapes import (
     desc_then_keys,
@@ -39,6 +40,41 @@ MART_FILES = {
 }
 
 
+#: The finest groups that any mart but the fact mart tells apart.
+TOTAL_KEYS = ("company", "industry", "country", "year", "year_month")
+
+
+def partial_totals(events: DataFrame) -> DataFrame:
+    """Events reduced to one row for each group of ``TOTAL_KEYS``, from which all marts but the first follow.
+
+    Totals of different events can be merged, see ``merged_totals``.
+    """
+    return events.groupBy(*TOTAL_KEYS).agg(
+        F.sum("total_laid_off").alias("total_laid_off"), F.count(F.lit(1)).alias("layoff_events"),
+        F.min("date").alias("first_layoff"), F.max("date").alias("last_layoff"),
+        F.count("percentage_laid_off").alias("pct_events"), *split_sum("percentage_laid_off", "pct"))
+
+
+def merged_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The totals of two sets of events as those of all."""
+    return totals.unionByName(more).groupBy(*TOTAL_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("total_laid_off", "layoff_events")],
+        F.min("first_layoff").alias("first_layoff"), F.max("last_layoff").alias("last_layoff"),
+        F.sum("pct_events").alias("pct_events"), *split_again("pct"))
+
+
+def _events(df: DataFrame) -> Column:
+    """Number of events of a group, from events or from partial totals."""
+    return F.sum("layoff_events") if "layoff_events" in df.columns else F.count(F.lit(1))
+
+
+def _mean_percentage(df: DataFrame) -> Column:
+    """Mean percentage of a group to 4 places, halves to even, from events or from partial totals."""
+    if "pct_events" not in df.columns:
+        return rounded_mean_even("percentage_laid_off", 4)
+    return split_mean_even("pct", F.sum("pct_events"), 4)
+
+
 def fact_mart(clean_b: DataFrame) -> DataFrame:
     """Clean events with calendar columns, in dashboard column order (present columns only)."""
     return clean_b.select(*[c for c in FACT_MART_COLUMNS if c in clean_b.columns])
@@ -61,11 +97,12 @@ def company_mart(clean_b: DataFrame, k: int = 30) -> DataFrame:
     those by their size, so any ``k`` is safe.
     """
     named = clean_b.where(F.col("company").isNotNull())
+    first, last = ("first_layoff", "last_layoff") if "first_layoff" in named.columns else ("date", "date")
     per_combo = checkpointed(named.groupBy("company", "industry", "country").agg(
         F.sum("total_laid_off").alias("total"),
-        F.count(F.lit(1)).alias("events"),
-        F.min("date").alias("first"),
-        F.max("date").alias("last"),
+        _events(named).alias("events"),
+        F.min(first).alias("first"),
+        F.max(last).alias("last"),
     ))
     totals = per_combo.groupBy("company").agg(
         F.sum("total").alias("total_laid_off"),
@@ -113,7 +150,7 @@ def country_mart(clean_b: DataFrame) -> DataFrame:
     """Every country: total, events, distinct companies, percent of global (2 places), rank."""
     grouped = clean_b.groupBy("country").agg(
         F.sum("total_laid_off").alias("total_laid_off"),
-        F.count(F.lit(1)).alias("layoff_events"),
+        _events(clean_b).alias("layoff_events"),
         F.count_distinct("company").alias("companies"),
     ).withColumn(
         "pct_of_global",
@@ -127,9 +164,9 @@ def industry_mart(clean_b: DataFrame) -> DataFrame:
     """Every industry: total, events, distinct companies, average percent, average per event, rank."""
     grouped = clean_b.groupBy("industry").agg(
         F.sum("total_laid_off").alias("total_laid_off"),
-        F.count(F.lit(1)).alias("layoff_events"),
+        _events(clean_b).alias("layoff_events"),
         F.count_distinct("company").alias("companies"),
-        rounded_mean_even("percentage_laid_off", 4).alias("avg_pct_laid_off"),
+        _mean_percentage(clean_b).alias("avg_pct_laid_off"),
     ).withColumn(
         "avg_per_event",
         round_half_even(F.col("total_laid_off") / F.col("layoff_events"), 0).cast("bigint"),
@@ -141,7 +178,7 @@ def yearly_mart(clean_b: DataFrame) -> DataFrame:
     """Per year present: totals, events, distinct companies and countries, change from prior year."""
     yearly = clean_b.groupBy("year").agg(
         F.sum("total_laid_off").alias("total_laid_off"),
-        F.count(F.lit(1)).alias("layoff_events"),
+        _events(clean_b).alias("layoff_events"),
         F.count_distinct("company").alias("companies"),
         F.count_distinct("country").alias("countries"),
     )
@@ -174,10 +211,9 @@ def rolling_mart(clean_b: DataFrame, periods: int = 3) -> DataFrame:
     )
 
 
-def build_marts(clean_b: DataFrame) -> dict[str, DataFrame]:
-    """All six marts from one clean table, keyed by mart name in export order."""
+def summary_marts(clean_b: DataFrame) -> dict[str, DataFrame]:
+    """All marts but the fact mart, from clean rows or from their partial totals."""
     return {
-        "fact_mart": fact_mart(clean_b),
         "company_mart": company_mart(clean_b),
         "country_mart": country_mart(clean_b),
         "industry_mart": industry_mart(clean_b),
@@ -186,6 +222,11 @@ def build_marts(clean_b: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def build_marts(clean_b: DataFrame) -> dict[str, DataFrame]:
+    """All six marts from one clean table, keyed by mart name in export order."""
+    return {"fact_mart": fact_mart(clean_b), **summary_marts(clean_b)}
+
+
 # Equivalent SQL (DuckDB dialect) for each mart over ``layoff_reports``.
 WITH_CLEAN_B = f"WITH {SCANNED_REPORTS_CTE}, {CLEAN_B_CTE}"
 

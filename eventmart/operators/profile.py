@@ -271,6 +271,13 @@ def reconcile_load(source: DataFrame, stored: DataFrame) -> DataFrame:
     return counts.withColumn("matches", F.col("source_rows") == F.col("stored_rows"))
 
 
+def reconcile_count(cleaned_rows: int, stored: DataFrame) -> DataFrame:
+    """As ``reconcile_load``, with the number of cleaned rows counted while they were stored."""
+    return stored.agg(F.count(F.lit(1)).alias("stored_rows")).select(
+        F.lit(cleaned_rows).cast("bigint").alias("source_rows"), "stored_rows",
+        (F.col("stored_rows") == F.lit(cleaned_rows)).alias("matches"))
+
+
 def company_spelling_audit(scanned: DataFrame) -> DataFrame:
     """Company names reported under several spellings that differ only by outer whitespace.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_total, strip_whitespace
+from eventmart.functions import exact_total, strip_whitespace, utc_date
 
 #: Other names of countries, after stripping and lower-casing.
 COUNTRY_ALIASES = {"usa": "united states", "u.s.": "united states", "uk": "united kingdom"}
@@ -18,9 +18,9 @@ COUNTRY_ALIASES = {"usa": "united states", "u.s.": "united states", "uk": "unite
 def late_arrival_report(clean_b: DataFrame, days: int = 90) -> DataFrame:
     """Per event month, reports that arrived more than ``days`` after the event, and all.
 
-    Months without late reports are listed with zeros.
+    Days are those of UTC. Months without late reports are listed with zeros.
     """
-    late = F.datediff(F.to_date("date_added"), "date") > days
+    late = F.datediff(utc_date("date_added"), "date") > days
     return clean_b.groupBy("year_month").agg(
         F.count_if(late).alias("late_events"),
         F.coalesce(F.sum(F.when(late, F.col("total_laid_off"))), F.lit(0)).alias("late_laid_off"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_total, exact_sum, round_half_away, rounded_mean
+from eventmart.functions import exact_total, rounded_mean, split_change, split_mean, split_share, split_sum, split_total
 from eventmart.operators.shapes import (
     desc_then_keys,
     previous_value,
@@ -38,15 +38,13 @@ def company_ranking_report(fact: DataFrame, k: int = 30) -> DataFrame:
 def country_ranking_report(fact: DataFrame) -> DataFrame:
     """Every country: total, events, distinct companies, share of the global total, rank."""
     grouped = fact.groupBy("country").agg(
-        exact_sum("total_laid_off").alias("total_exact"),
+        *split_sum("total_laid_off", "total"),
         F.count(F.lit(1)).alias("layoff_events"),
         F.count_distinct("company").alias("companies"),
     ).select(
-        "country", F.col("total_exact").cast("double").alias("total_laid_off"),
+        "country", split_total("total").alias("total_laid_off"),
         "layoff_events", "companies",
-        round_half_away(F.try_divide(100 * F.col("total_exact"),
-                                     share_of_total("total_exact")), 2)
-        .cast("double").alias("pct_of_global"),
+        split_share("total").alias("pct_of_global"),
     )
     return with_position(grouped, desc_then_keys("total_laid_off", ["country"]))
 
@@ -66,30 +64,26 @@ def industry_ranking_report(fact: DataFrame) -> DataFrame:
 def yearly_change_report(fact: DataFrame) -> DataFrame:
     """Per year present: totals, events, companies and change from the previous year present."""
     yearly = fact.groupBy("year").agg(
-        exact_sum("total_laid_off").alias("total_exact"),
+        *split_sum("total_laid_off", "total"),
         F.count(F.lit(1)).alias("layoff_events"),
         F.count_distinct("company").alias("companies"),
     )
-    prev = previous_value("total_exact", "year")
-    change = F.col("total_exact") - prev
+    change, pct_change = split_change("total", "year")
     return yearly.select(
-        "year", F.col("total_exact").cast("double").alias("total_laid_off"),
+        "year", split_total("total").alias("total_laid_off"),
         "layoff_events", "companies",
-        change.cast("double").alias("yoy_change"),
-        round_half_away(F.try_divide(100 * change, prev), 2).cast("double")
-        .alias("yoy_pct_change"),
+        change.alias("yoy_change"), pct_change.alias("yoy_pct_change"),
     )
 
 
 def rolling_trend_report(fact: DataFrame, periods: int = 3) -> DataFrame:
     """Per month present, with its year: total and rounded rolling mean of the last months present."""
     monthly = fact.groupBy("year_month", "year").agg(
-        exact_sum("total_laid_off").alias("total_exact")
+        *split_sum("total_laid_off", "total")
     )
     return monthly.select(
-        "year_month", "year", F.col("total_exact").cast("double").alias("total_laid_off"),
-        round_half_away(F.avg("total_exact").over(trailing_frame("year_month", periods)), 0)
-        .cast("double").alias("rolling_3m"),
+        "year_month", "year", split_total("total").alias("total_laid_off"),
+        split_mean("total", trailing_frame("year_month", periods)).alias("rolling_3m"),
     )
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_total, exact_sum, round_half_away, rounded_mean, sql_like
+from eventmart.functions import exact_total, rounded_mean, split_again, split_mean, split_sum, split_total, sql_like
 from eventmart.operators.shapes import desc_then_keys, top_k, trailing_frame
 from eventmart.operators.views import WITH_FACT, sql_exact, sql_round_half_away
 from eventmart.sources.workspace import checkpointed
@@ -120,9 +120,7 @@ def _rolling(monthly: DataFrame, partition: list[str], periods: int = 3) -> Data
     frame = (Window.partitionBy(*partition).orderBy("year_month")
              .rowsBetween(-(periods - 1), Window.currentRow)) if partition \
         else trailing_frame("year_month", periods)
-    return monthly.withColumn(
-        "rolling_3m_avg", round_half_away(F.avg("monthly_exact").over(frame), 0).cast("double")
-    ).withColumn("monthly_total", F.col("monthly_exact").cast("double"))
+    return monthly.withColumns({"rolling_3m_avg": split_mean("monthly", frame), "monthly_total": split_total("monthly")})
 
 
 def slice_rolling(fact: DataFrame, country: str | None = "United States",
@@ -135,7 +133,7 @@ def slice_rolling(fact: DataFrame, country: str | None = "United States",
         sql_like(F.col("country"), country if country is not None else F.lit(None))
         & sql_like(F.col("industry"), industry if industry is not None else F.lit(None))
     )
-    monthly = kept.groupBy("year_month").agg(exact_sum("total_laid_off").alias("monthly_exact"))
+    monthly = kept.groupBy("year_month").agg(*split_sum("total_laid_off", "monthly"))
     return _rolling(monthly, []).select(
         "year_month", "monthly_total", "rolling_3m_avg").orderBy("year_month")
 
@@ -241,13 +239,13 @@ def rolling_slices_batch(fact: DataFrame, requests: DataFrame, periods: int = 3)
     reqs = requests_of_kind(requests, "rolling", "industry", "country").withColumnsRenamed(
         {"industry": "industry_pattern", "country": "country_pattern"})
     per_month = checkpointed(fact.groupBy("industry", "country", "year_month").agg(
-        exact_sum("total_laid_off").alias("monthly_exact")))
+        *split_sum("total_laid_off", "monthly")))
     dims = per_month.select("industry", "country").distinct()
     matches = _pattern_matches(dims, reqs).select("industry", "country", "request_id")
     monthly = (
         per_month.join(matches, on=["industry", "country"], how="inner")
         .groupBy("request_id", "year_month")
-        .agg(F.sum("monthly_exact").alias("monthly_exact"))
+        .agg(*split_again("monthly"))
     )
     return _rolling(monthly, ["request_id"], periods).select(
         "request_id", "year_month", "monthly_total", "rolling_3m_avg")

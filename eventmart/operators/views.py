@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_total, exact_sum, round_half_away, rounded_mean
+from eventmart.functions import exact_total, rounded_mean, split_mean, split_share, split_sum, split_total
 from eventmart.operators.clean import CLEAN_A_CTE
 from eventmart.operators.shapes import share_of_total, trailing_frame
 from eventmart.sources.readers import SCANNED_REPORTS_CTE
@@ -77,27 +77,23 @@ def country_summary_view(fact: DataFrame) -> DataFrame:
     per_country = fact.groupBy("country").agg(
         F.count(F.lit(1)).alias("layoff_events"),
         F.count_distinct("company").alias("companies_affected"),
-        exact_sum("total_laid_off").alias("total_exact"),
+        *split_sum("total_laid_off", "total"),
     )
     return per_country.select(
         "country", "layoff_events", "companies_affected",
-        F.col("total_exact").cast("double").alias("total_laid_off"),
-        round_half_away(F.try_divide(100 * F.col("total_exact"),
-                                     share_of_total("total_exact")), 2)
-        .cast("double").alias("pct_of_global"),
+        split_total("total").alias("total_laid_off"), split_share("total").alias("pct_of_global"),
     )
 
 
 def monthly_trend_view(fact: DataFrame, periods: int = 3) -> DataFrame:
     """Monthly totals with a rounded rolling mean over this and the previous months present."""
     monthly = fact.groupBy("year_month", "year", "month").agg(
-        exact_sum("total_laid_off").alias("monthly_exact")
+        *split_sum("total_laid_off", "monthly")
     )
     return monthly.select(
         "year_month", "year", "month",
-        F.col("monthly_exact").cast("double").alias("monthly_total"),
-        round_half_away(F.avg("monthly_exact").over(trailing_frame("year_month", periods)), 0)
-        .cast("double").alias("rolling_3m_avg"),
+        split_total("monthly").alias("monthly_total"),
+        split_mean("monthly", trailing_frame("year_month", periods)).alias("rolling_3m_avg"),
     )
 
 

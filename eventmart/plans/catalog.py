@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import charts, clean, events, headline, marts, measures, profile, quality, \
     reports, slicers, views
-from eventmart.plans import jobs
-from eventmart.sources.workspace import stored_path
+from eventmart.plans import jobs, refresh
+from eventmart.sources.workspace import scratch_path, stored_path
 from eventmart.sources import readers, sinks
 from eventmart.streaming import ingest
 
@@ -102,31 +102,34 @@ def reload_marts(spark, data_dir):
     return sinks.mart_file_summary(loaded, marts.MART_FILES)
 
 
+def refresh_marts(spark, data_dir):
+    """Marts of all earlier years brought up to date with the reports of the latest; changed figures."""
+    return refresh.refresh_latest_year(spark, _scanned(spark, data_dir), scratch_path(spark, "marts"))
+
+
 def register_views(spark, data_dir):
     """Store the clean table and (re)define the five named views; rows per view."""
     path = stored_path(spark, "views", reports_path(data_dir))
     sinks.write_table(_clean_a(spark, data_dir), path)
-    return views.register_views(spark, spark.read.parquet(path))
+    return views.register_views(spark, sinks.read_table(spark, path))
 
 
 def reconcile_load(spark, data_dir):
     """Store the clean table and compare the stored row count with the cleaned count."""
-    result = jobs.run_analysis(spark, reports_path(data_dir),
-                               stored_path(spark, "reconciled", reports_path(data_dir)))
-    return result.outputs["reconcile_load"]
+    path = stored_path(spark, "reconciled", reports_path(data_dir))
+    cleaned = sinks.write_table(_clean_a(spark, data_dir), path)
+    return profile.reconcile_count(cleaned, sinks.read_table(spark, path))
 
 
 def run_sql(spark, data_dir, sql: str | None = None, **params):
     """Analyst SQL with named parameters over the stored clean table and its views.
 
     The table, ``layoffs``, is the one that ``store_events_by_year`` keeps. The first question
-    stores it where it is missing; all later ones, in other sessions too, read it. A filter on
-    ``year`` reads only the files of those years.
+    stores it where it is missing or older than the reports; all later ones, in other sessions too,
+    read it. A filter on ``year`` reads only the files of those years.
     """
     path = stored_path(spark, "events-by-year", reports_path(data_dir))
-    table = sinks.read_if_stored(spark, path)
-    if table is None:
-        table = jobs.store_events_by_year(spark, reports_path(data_dir), path)
+    table = jobs.store_events_by_year(spark, reports_path(data_dir), path)
     views.register_views(spark, table)
     table.createOrReplaceTempView("layoffs")
     if sql is None:
@@ -581,7 +584,7 @@ def _replaced(spark, data_dir, name, df):
     """``df`` stored in place of an earlier run's table of that name, and read back."""
     path = stored_path(spark, name, reports_path(data_dir))
     sinks.write_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return sinks.read_table(spark, path)
 
 
 def quarantine_rejects(spark, data_dir):

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import headline, profile
-from eventmart.operators.clean import clean_for_analysis, clean_for_export, \
+from eventmart.operators.clean import StepCounts, clean_for_analysis, clean_for_export, \
     clean_uploads_for_export, uploads_as_reports
 from eventmart.operators.marts import MART_FILES, build_marts, fact_mart
 from eventmart.sources.readers import scan_csv, scan_reports, scan_uploads
-from eventmart.sources.sinks import export_csv, write_table
+from eventmart.sources import versions
+from eventmart.sources.sinks import export_csv, read_table, write_table
 
 
 @dataclass
@@ -46,51 +47,52 @@ def run_analysis(spark: SparkSession, reports_path: str, table_path: str,
                  fmt: str = "parquet") -> AnalysisResult:
     """Profile, clean (profile A), store, reconcile and answer the headline questions.
 
-    The stored table at ``table_path`` is replaced on every run, never appended to. Each
-    profile, check and answer is computed in the run and written to a table of its name
-    under ``<table_path>_results``; ``outputs`` reads these tables.
+    The table stored at ``table_path`` is replaced on every run, never appended to. Each
+    profile, check and answer is computed in the run and stored under ``<table_path>_results``,
+    in concurrent jobs; ``outputs`` reads these tables.
     """
     scanned = scan_source(spark, reports_path, fmt)
-    outputs = {
+    counts = StepCounts()
+    cleaned_rows = write_table(clean_for_analysis(scanned, counts), table_path)
+    stored = read_table(spark, table_path)
+    results = versions.Draft(spark, f"{table_path}_results")
+    results.write_all({
         "table_shape": profile.table_shape(scanned),
         "column_info": profile.column_info(scanned),
         "describe_numeric": profile.describe_numeric(scanned),
         "null_report": profile.null_report(scanned),
         "all_null_audit": profile.all_null_audit(scanned),
         "all_null_sample": profile.all_null_sample(scanned),
-    }
-    clean_a = clean_for_analysis(scanned)
-    cleaned_rows = write_table(clean_a, table_path)
-    stored = spark.read.parquet(table_path)
-    outputs["remaining_nulls"] = profile.remaining_nulls(stored)
-    outputs["date_range"] = profile.date_range(stored)
-    outputs["reconcile_load"] = stored.agg(F.count(F.lit(1)).alias("stored_rows")).select(
-        F.lit(cleaned_rows).cast("bigint").alias("source_rows"), "stored_rows",
-        (F.col("stored_rows") == F.lit(cleaned_rows)).alias("matches"),
-    )
-    outputs["top_companies"] = headline.top_companies(stored)
-    outputs["top_countries"] = headline.top_countries(stored)
-    outputs["industry_totals"] = headline.industry_totals(stored)
-    outputs["yearly_totals"] = headline.yearly_totals(stored)
-    outputs["rolling_monthly_total"] = headline.rolling_monthly_total(stored)
-    results = {}
-    for name, output in outputs.items():
-        output.write.mode("overwrite").parquet(f"{table_path}_results/{name}")
-        results[name] = spark.read.schema(output.schema).parquet(f"{table_path}_results/{name}")
-    return AnalysisResult(table=stored, outputs=results)
+        "removed_rows": counts.rows(spark),
+        "remaining_nulls": profile.remaining_nulls(stored),
+        "date_range": profile.date_range(stored),
+        "reconcile_load": profile.reconcile_count(cleaned_rows, stored),
+        "top_companies": headline.top_companies(stored),
+        "top_countries": headline.top_countries(stored),
+        "industry_totals": headline.industry_totals(stored),
+        "yearly_totals": headline.yearly_totals(stored),
+        "rolling_monthly_total": headline.rolling_monthly_total(stored),
+    })
+    version = results.publish()
+    return AnalysisResult(table=stored, outputs={name: version.table(name) for name in version.tables})
 
 
 def store_events_by_year(spark: SparkSession, reports_path: str, table_path: str,
                          fmt: str = "parquet") -> DataFrame:
-    """Replace the stored clean table at ``table_path``, one folder per event year; returns it.
+    """Replace the clean table stored at ``table_path``, one folder per event year; returns it.
 
     Filters on ``year`` then read the folders of those years only. Rows without a date are
-    stored under a null year. A year with very many rows is written by several tasks.
+    stored under a null year. A year with very many rows is written by several tasks. Where the
+    reports are files of the same state as at the last run, the stored table is returned as it is.
     """
-    events = clean_for_analysis(scan_source(spark, reports_path, fmt)).withColumn("year", F.year("date"))
-    (events.hint("rebalance", F.col("year")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("year").parquet(table_path))
-    return spark.read.schema(events.schema).parquet(table_path)
+    reports = scan_source(spark, reports_path, fmt)
+    mark, present = versions.source_mark(spark.read.format(fmt).load(reports_path)), versions.latest(spark, table_path)
+    if present is None or present.mark != mark:
+        events = clean_for_analysis(reports).withColumn("year", F.year("date"))
+        draft = versions.Draft(spark, table_path)
+        draft.write("events", events.hint("rebalance", F.col("year")), partition_by=["year"])
+        present = draft.publish(mark)
+    return present.table("events")
 
 
 def _export(spark: SparkSession, clean_b: DataFrame, out_dir: str) -> DataFrame:

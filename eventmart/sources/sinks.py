@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmart.sources import versions
+
 # Marts whose size is bounded by a vocabulary, a calendar or a top-k. They are
 # written as a single part; the fact mart grows with the data and keeps its
 # partitions, so no single task writes every event.
@@ -60,20 +61,22 @@ MART_SCHEMAS = {
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Replace the stored table at ``path`` with ``df``; returns the rows written."""
-    obs = Observation("write_table")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    """Replace the table stored at ``path`` with ``df``; returns the rows written.
+
+    Readers see the old table until the new one is complete; a failed write changes nothing.
+    """
+    obs, draft = Observation("write_table"), versions.Draft(df.sparkSession, path)
+    draft.write("table", df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    draft.publish()
     return int(obs.get["rows"])
 
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None where nothing was stored yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``write_table`` stored last at ``path``."""
+    version = versions.latest(spark, path)
+    if version is None:
+        raise ValueError(f"no table is stored at {path}")
+    return version.table("table")
 
 
 def write_csv(df: DataFrame, path: str, single_part: bool = False) -> int:

@@ -323,3 +323,28 @@ def test_scan_csv_reads_text_then_types(spark, tmp_path):
     cleaned = clean.clean_for_export(scanned)
     assert [r.company for r in cleaned.collect()] == ["Acme, Inc."]
 
+
+
+def test_very_large_head_counts_stay_in_every_total(spark):
+    rows = [("A", "x", "y", "s", "2023-01-05", "1e21", "", ""), ("B", "x", "y", "s", "2023-01-06", "5", "", ""),
+            ("C", "x", "y", "s", "2023-02-01", "2e21", "", ""), ("D", "x", "z", "s", "2024-03-01", "7", "", ""),
+            ("E", "x", "United States", "s", "2024-03-01", "3e21", "", "")]
+    cleaned = clean.clean_for_analysis(type_raw_text(raw_frame(spark, rows), REPORT_NUMERIC))
+    fact = views.fact_view(cleaned)
+    assert [tuple(r) for r in headline.rolling_monthly_total(cleaned).collect()] == [
+        ("2023-01", 1e21, 1e21), ("2023-02", 2e21, 3e21), ("2024-03", 3e21, 6e21)]
+    for df, column in ((views.monthly_trend_view(fact), "rolling_3m_avg"), (reports.rolling_trend_report(fact), "rolling_3m")):
+        assert as_dict(df, "year_month", column) == {"2023-01": 1e21, "2023-02": 1.5e21, "2024-03": 2e21}
+    for df in (views.country_summary_view(fact), reports.country_ranking_report(fact)):
+        assert as_dict(df, "country", "pct_of_global") == {"y": 50.0, "z": 0.0, "United States": 50.0}
+        assert as_dict(df, "country", "total_laid_off") == {"y": 3e21, "z": 7.0, "United States": 3e21}
+    assert [tuple(r)[4:] for r in reports.yearly_change_report(fact).orderBy("year").collect()] == [(None, None), (0.0, 0.0)]
+    assert [tuple(r) for r in slicers.slice_rolling(fact).collect()] == [("2024-03", 3e21, 3e21)]
+
+
+def test_cleaning_counts_the_rows_that_each_step_removes(spark, scanned):
+    counts = clean.StepCounts()
+    kept = len(clean.clean_for_analysis(scanned, counts).collect())
+    rows = [tuple(r) for r in counts.rows(spark).collect()]
+    assert rows == [("drop repeated rows", len(EDGE_ROWS), len(EDGE_ROWS) - 1, 1),
+                    ("drop rows without metrics", len(EDGE_ROWS) - 1, kept, len(EDGE_ROWS) - 1 - kept)]

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from eventmart.functions import exact_total, rounded_mean
+from eventmart.functions import exact_total, rounded_mean, utc_date
 from eventmart.operators import clean, measures, profile, quality
 from eventmart.sources.readers import REPORT_NUMERIC, RAW_REPORT_SCHEMA, type_raw_text
 
@@ -57,6 +57,18 @@ def test_late_reports_by_event_month(scanned):
     assert got == {"2023-01": (1, 5, 15), "2023-02": (0, 0, 13)}
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
+def test_arrival_days_are_those_of_utc(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        stamps = spark.sql("SELECT timestamp_seconds(t) AS t FROM VALUES (0), (86399), (86400), (-1) AS v(t)")
+        assert [r[0].isoformat() for r in stamps.select(utc_date("t")).collect()] == [
+            "1970-01-01", "1970-01-01", "1970-01-02", "1969-12-31"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_spellings(scanned):
     assert {tuple(r) for r in quality.company_alias_audit(scanned).collect()} == {
         ("acme", "Acme", 4), ("acme", " acme", 1)}
