@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions import round_half_even, strip_whitespace
+from eventmart.functions import exact_total, round_half_even, strip_whitespace
 from eventmart.operators.clean import (
     CLEAN_A_CTE,
     CLEAN_B_CTE,
@@ -25,6 +25,7 @@ from eventmart.operators.clean import (
     parse_event_date,
 )
 from eventmart.sources.readers import RAW_REPORT_SCHEMA, REPORT_NUMERIC, SCANNED_REPORTS_CTE
+from eventmart.sources.workspace import checkpointed
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType,
                  T.DecimalType)
@@ -91,26 +92,29 @@ def _exact_describe(freq: DataFrame, probabilities: Sequence[float]) -> DataFram
     """Count, mean, sample deviation, min, max and interpolated quantiles from frequencies.
 
     For ``n`` values sorted as v[0..n-1], quantile p is v[lo] + (h - lo)(v[lo+1] - v[lo])
-    with h = (n - 1)p and lo = floor(h). Each distinct value covers the positions
-    [start, end) of the sorted order, so v[i] is the value whose range holds i. The
-    deviation is taken around the mean in a second pass over the frequencies, which
-    stays accurate where a sum of squares would cancel.
+    with h = (n - 1)p and lo = floor(h). The values are dealt to tasks by range; the number of
+    rows in earlier ranges places each range, so a task orders only its own, and no task gets
+    a whole column. Each distinct value covers the positions [start, end) of the sorted order.
+
+    Sums are taken over decimals, so that no digit depends on how the rows are partitioned.
+    Deviations are taken around the mean, in parts of the column's range.
     """
-    by_col = Window.partitionBy("column")
-    cum = by_col.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = freq.withColumns({
-        "end": F.sum("n").over(cum),
-        "total": F.sum("n").over(by_col),
-        "mean": F.sum(F.col("n") * F.col("value")).over(by_col) / F.sum("n").over(by_col),
-    }).withColumn("start", F.col("end") - F.col("n"))
-    aggs = [
-        F.max("total").alias("count"),
-        F.max("mean").alias("mean"),
-        F.sqrt(F.try_divide(F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2)),
-                            F.max("total") - 1)).alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    ]
+    ranges = checkpointed(freq.repartitionByRange("column", "value").withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("column").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("column", "range").agg(F.sum("n").alias("here")).select(
+        "column", "range", F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("before"))
+    totals = ranges.groupBy("column").agg(
+        F.sum("n").alias("total"), F.min("value").alias("min"), F.max("value").alias("max"),
+        (exact_total(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"))
+    own = Window.partitionBy("column", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row for each range, and one for each column, so both are small.
+    ranked = (ranges.withColumn("end", F.sum("n").over(own)).join(F.broadcast(before), ["column", "range"])
+              .join(F.broadcast(totals), "column")
+              .withColumns({"start": F.col("before") + F.col("end") - F.col("n"), "end": F.col("before") + F.col("end")}))
+    extent = F.col("max") - F.col("min")
+    squares = F.col("n") * F.pow(F.try_divide(F.col("value") - F.col("mean"), extent), 2)
+    aggs = [*[F.max(c).alias(c) for c in ("total", "mean", "min", "max")],
+            F.coalesce(F.sum(squares.try_cast("decimal(38,18)")).cast("double"), F.lit(0.0)).alias("squares")]
     for i, p in enumerate(probabilities):
         h = (F.col("total") - 1) * F.lit(p)
         lo = F.floor(h)
@@ -120,8 +124,9 @@ def _exact_describe(freq: DataFrame, probabilities: Sequence[float]) -> DataFram
             F.max(F.when((F.col("start") <= hi) & (hi < F.col("end")), F.col("value"))).alias(f"hi{i}"),
             F.max(h - lo).alias(f"frac{i}"),
         ]
-    q = ranged.groupBy("column").agg(*aggs)
-    return q.select("column", "count", "mean", "std", "min", *[
+    q = ranked.groupBy("column").agg(*aggs)
+    deviation = F.sqrt(F.try_divide(F.col("squares"), F.col("total") - 1)) * extent
+    return q.select("column", F.col("total").alias("count"), "mean", deviation.alias("std"), "min", *[
         (F.col(f"lo{i}") + F.col(f"frac{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(name)
         for i, name in enumerate(["q25", "q50", "q75"][: len(probabilities)])
     ], "max")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import exact_total, strip_whitespace, utc_date
+from eventmart.operators.shapes import join_groups
 
 #: Other names of countries, after stripping and lower-casing.
 COUNTRY_ALIASES = {"usa": "united states", "u.s.": "united states", "uk": "united kingdom"}
@@ -82,7 +83,7 @@ def infer_unknown_dimensions(clean_b: DataFrame) -> DataFrame:
                    .groupBy("company", name).agg(F.count(F.lit(1)).alias("n")))
         usual = counted.groupBy("company").agg(
             F.min(F.struct((-F.col("n")).alias("n"), F.col(name).alias("value")))["value"].alias(f"usual_{name}"))
-        events = events.join(usual, "company", "left")
+        events = join_groups(events, usual, ["company"], "left")
     columns = {}
     for name in ("industry", "country"):
         unknown, usual = F.coalesce(_unknown(F.col(name)), F.lit(True)), F.col(f"usual_{name}")

@@ -5,7 +5,8 @@
   a distributed top-k), then number only the k survivors;
 * shares of a total, rolling means and period-over-period change, each applied
   only *after* aggregating to a bounded grain (months, years, countries,
-  industries), where an unpartitioned window touches a few hundred rows at most.
+  industries), where an unpartitioned window touches a few hundred rows at most;
+* joins with an aggregate by the same key, which stay balanced for frequent keys.
 
 Ranking ties have no tie-break in the source reports, so group keys are appended
 ascending with nulls first to make every ranking repeatable.
@@ -47,6 +48,18 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int | None,
     return with_position(top_k(df, order, k), order, name, dtype)
 
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``df`` joined on ``keys`` with ``groups``, an aggregate by the same keys.
+
+    Spark spreads the rows of a frequent key over several tasks only where both sides of a
+    join are shuffled for it. An aggregate already lies by its keys and would be joined in
+    place, with all rows of a key in one task; a further key, derived from them, has its few
+    rows shuffled once more. Rows with a null key match nothing.
+    """
+    further = F.xxhash64(*keys).alias("__further")
+    return df.select("*", further).join(groups.select("*", further), ["__further", *keys], how).drop("__further")
+
+
 def share_of_total(value: str) -> Column:
     """Sum of ``value`` over every row of a bounded result, as a window expression."""
     return F.sum(value).over(Window.partitionBy())

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import charts, clean, events, headline, marts, measures, profile, quality, \
-    reports, slicers, views
+from eventmart.operators import charts, clean, events, headline, marts, matching, measures, profile, \
+    quality, reports, slicers, views
 from eventmart.plans import jobs, refresh
 from eventmart.sources.workspace import scratch_path, stored_path
 from eventmart.sources import readers, sinks
@@ -608,3 +608,8 @@ def store_events_by_year(spark, data_dir):
 def sliced_company_rankings(spark, data_dir):
     """Top 30 companies overall, per industry, per year and per pair of both."""
     return marts.sliced_company_rankings(_clean_b(spark, data_dir))
+
+
+def match_uploads(spark, data_dir):
+    """Each uploaded event with the nearest report of its company within a week."""
+    return matching.matched_uploads(clean_uploads_for_export(spark, data_dir), _clean_b(spark, data_dir))
