@@ -16,6 +16,6 @@ Each module holds one operator as a function from DataFrame to DataFrame:
 * ``boilerplate`` quality rules, and lines that a host repeats on many pages
 * ``negatives``   hard negatives for contrastive training
 
-``arrays``, ``components``, ``frequent``, ``storage`` and ``tiles`` are shared helpers; ``queries`` applies the operators to
+``arrays``, ``components``, ``storage`` and ``tiles`` are shared helpers; ``queries`` applies the operators to
 whole table folders.
 """
