@@ -1,13 +1,13 @@
 """Near-duplicate embeddings from a refined neighbour graph.
 
 Neighbour descent: a first graph comes from random hyperplanes, which put similar vectors into
-the same small block with known chance. Then neighbours of neighbours are compared, round after
+the same small block with known chance. It is cheap and misses many links. Then neighbours of neighbours are compared, round after
 round, because a neighbour's neighbour is likely to be one too; better ones replace the worst of
 a list. Only vectors within twice the angle of a link can lead to one, so the others are not
 followed. Lists that end up saturated, full of links, are enlarged to the whole group that their
 links connect, and there every link is counted exactly. Their vectors then look for neighbours
 outside their own group, until no group has a link to another. An audit compares a sample of
-vectors with all others; while it finds too few of a vector's links, more hyperplanes are drawn.
+vectors with all others; while it finds that links are missing, another search starts from a new first graph.
 
 A group of very many similar vectors is never paired off: members so close to a common vector
 that any two of them must be linked are counted without a comparison.
@@ -15,7 +15,6 @@ that any two of them must be linked are counted without a comparison.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from math import acos, ceil, cos, log, log2, pi
 
@@ -26,43 +25,19 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.components import components
 from eventmart.operators.shapes import join_groups
+from eventmart.llm import tiles
 from eventmart.llm.storage import stored
 
 #: Vectors compared with each other at once.
 BLOCK = 512
+#: Chance that the first graph of a search leaves a linked pair apart; the descent finds most of these.
+FIRST_MISS = 0.4
+#: Searches after which a result that still lacks links counts as failed.
+MOST_SEARCHES = 20
 _FOUND = "a bigint, b bigint, cosine double"
 _COUNTS = "id bigint, n bigint"
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(column), -1).astype(np.float64)
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each value of the first column, from batches sorted by it."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(0).to_numpy()
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-            if waiting and a == 0 and waiting[-1].column(0)[0].as_py() != keys[0]:
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            waiting.append(batch.slice(a, b - a))
-            if b < len(keys):
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _dealt(df: DataFrame, key: str) -> DataFrame:
-    """``df`` with all rows of a key in one task, sorted by it."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, key).sortWithinPartitions(key)
-
-
 def _compare(df: DataFrame, key: str, least: float, size: int) -> DataFrame:
     """The best ``size`` pairs of cosine ``least`` or more of each vector within each group.
 
@@ -71,10 +46,10 @@ def _compare(df: DataFrame, key: str, least: float, size: int) -> DataFrame:
     apart = "component" if "component" in df.columns else "id"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
+        for group in tiles.groups(batches):
             ids = group["id"].to_numpy()
             _, first = np.unique(ids, return_index=True)
-            ids, vectors = ids[first], _matrix(group["vector"].combine_chunks())[first]
+            ids, vectors = ids[first], tiles.matrix(group["vector"].combine_chunks())[first]
             own = group["own"].to_numpy()[first]
             for start in range(0, len(ids), BLOCK):  # one task holds a block of cosines
                 near = vectors[start: start + BLOCK] @ vectors.T
@@ -86,7 +61,7 @@ def _compare(df: DataFrame, key: str, least: float, size: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[start + a]), pa.array(ids[b]), pa.array(near[a, b])], ["a", "b", "cosine"])
 
-    return _dealt(df.select(key, "id", "vector", F.col(apart).alias("own")), key).mapInArrow(compare, _FOUND)
+    return tiles.dealt(df.select(key, "id", "vector", F.col(apart).alias("own")), key).mapInArrow(compare, _FOUND)
 
 
 def _best(pairs: DataFrame, size: int) -> DataFrame:
@@ -109,7 +84,7 @@ def _first_graph(vectors: DataFrame, n: int, width: int, threshold: float, least
 
     @F.arrow_udf("array<bigint>")
     def codes(column: pa.Array) -> pa.Array:
-        sides = (_matrix(column) @ normals > 0).reshape(len(column), tables, planes)
+        sides = (tiles.matrix(column) @ normals > 0).reshape(len(column), tables, planes)
         keys = sides @ (1 << np.arange(planes, dtype=np.int64)) + (np.arange(tables, dtype=np.int64) << 40)
         return pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, tables, dtype=np.int32)), pa.array(keys.ravel()))
 
@@ -174,9 +149,9 @@ def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
         F.xxhash64("component", "other", "tile").alias("pair"), "id", "vector", "core", F.lit(False).alias("left"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
+        for group in tiles.groups(batches):
             side = group["left"].to_numpy()
-            ids, vectors = group["id"].to_numpy(), _matrix(group["vector"].combine_chunks())
+            ids, vectors = group["id"].to_numpy(), tiles.matrix(group["vector"].combine_chunks())
             linked = vectors[side] @ vectors[~side].T >= threshold
             linked &= ids[side][:, None] != ids[~side]
             inner = group["core"].to_numpy()[~side]
@@ -184,30 +159,37 @@ def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
                 [pa.array(np.concatenate([ids[side], ids[~side][inner]])),
                  pa.array(np.concatenate([linked.sum(1), linked.sum(0)[inner]]).astype(np.int64))], ["id", "n"])
 
-    counted = _dealt(left.union(right), "pair").mapInArrow(count, _COUNTS)
+    counted = tiles.dealt(left.union(right), "pair").mapInArrow(count, _COUNTS)
     return core.union(counted).groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def recall(found: DataFrame, vectors: DataFrame, threshold: float, sample: int = 400) -> float:
-    """Mean share of the links of each of ``sample`` vectors, counted by brute force, that ``found`` has.
+def audit(links: DataFrame, vectors: DataFrame, threshold: float, sample: int = 400) -> float:
+    """Recall of ``links``: how many of the true links of ``sample`` vectors join two members of one group.
 
-    Every vector counts the same, so a large group cannot hide what others miss.
-    The sample has a fixed size, so comparing it with every vector grows with the input only.
+    The true links come from brute force. Every vector counts the same, so a large group cannot
+    hide what others miss. The sample has a fixed size, so comparing it with every vector grows
+    with the input only. Links within a group are all counted in the end, so its members are enough.
     """
-    chosen = vectors.orderBy(F.xxhash64(F.lit(5), "id"), "id").limit(sample).toPandas()
+    groups = components(links)
+    placed = stored(vectors.join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "vector", F.coalesce("component", "id").alias("component")), "placed")
+    chosen = placed.orderBy(F.xxhash64(F.lit(5), "id"), "id").limit(sample).toPandas()
     if not len(chosen):
         return 1.0
-    ids, queries = chosen["id"].to_numpy(), np.stack(chosen["vector"].to_numpy())
+    ids, own, queries = chosen["id"].to_numpy(), chosen["component"].to_numpy(), np.stack(chosen["vector"].to_numpy())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids), np.int64)
+        true, joined = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
-            total += ((queries @ _matrix(batch.column("vector")).T >= threshold)
-                      & (ids[:, None] != batch.column("id").to_numpy())).sum(1)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["id", "n"])
-
-    true = vectors.mapInArrow(count, _COUNTS).groupBy("id").agg(F.sum("n").alias("all")).where("all > 0")
-    share = true.join(found, "id", "left").agg(F.avg(F.coalesce("n", F.lit(0)) / F.col("all"))).first()[0]
+            linked = ((queries @ tiles.matrix(batch.column("vector")).T >= threshold)
+                      & (ids[:, None] != batch.column("id").to_numpy()))
+            true += linked.sum(1)
+            joined += (linked & (own[:, None] == batch.column("component").to_numpy())).sum(1)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(true), pa.array(joined)], ["id", "linked", "joined"])
+
+    found = placed.mapInArrow(count, "id bigint, linked bigint, joined bigint").groupBy("id").agg(
+        F.sum("joined").alias("joined"), F.sum("linked").alias("linked")).where("linked > 0")
+    share = found.agg(F.avg(F.col("joined") / F.col("linked"))).first()[0]
     return 1.0 if share is None else share
 
 
@@ -220,15 +202,13 @@ def _unit(column: Column) -> Column:
 
 
 def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "embedding",
-                           threshold: float = 0.9, size: int = 10, least_recall: float = 0.98,
-                           most_searches: int = 6) -> DataFrame:
+                           threshold: float = 0.9, size: int = 10, least_recall: float = 0.98) -> DataFrame:
     """One row per row of ``df``: its id, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors are linked at a cosine of ``threshold`` or more. ``component_id`` is the smallest id
     reachable by links, ``kept`` marks the vector that has it. Vectors that are null, empty, zero
     or hold null or non-finite components link with nothing, and so do those whose length differs
-    from that of most. The audit asks for ``least_recall`` within ``most_searches`` searches and
-    warns otherwise. An id that repeats counts once, with the smallest of its vectors; a row
+    from that of most. Searches go on until an audit finds ``least_recall`` of the links. An id that repeats counts once, with the smallest of its vectors; a row
     without an id has no component. Other columns are ignored; an empty table gives none.
     """
     rows = df.select(F.col(f"`{id}`").alias("id"), _unit(F.col(f"`{embedding}`")).alias("vector"))
@@ -238,10 +218,9 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "
     vectors = stored(vectors.where(F.size("vector") == width), "vectors")
     least = max(0.0, 2 * threshold ** 2 - 1)
 
-    graph = None
-    for seed in range(1, most_searches + 1):
-        new = _first_graph(vectors, n, width, threshold, least, size, seed, miss=0.002)
-        graph = stored(_best(new if graph is None else graph.union(new), size), "graph")
+    links = None
+    for seed in range(1, MOST_SEARCHES + 1):
+        graph = stored(_best(_first_graph(vectors, n, width, threshold, least, size, seed, FIRST_MISS), size), "graph")
         before = None
         while True:
             state = graph.agg(F.count(F.lit(1)), F.sum("cosine")).first()
@@ -249,16 +228,17 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "
                 break
             before = state
             graph = stored(_best(graph.union(_descend(graph, vectors, least, size)), size), "graph")
-        links = _join_full_lists(graph.where(F.col("cosine") >= threshold).select("a", "b"),
-                                 vectors, width, threshold, size, 1000 * seed, miss=0.002)
-        groups = components(links)
-        groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "component")
-        counts = stored(_count_links(groups, vectors, threshold), "links")
-        share = recall(counts, vectors, threshold)
-        if share >= least_recall:
+        new = graph.where(F.col("cosine") >= threshold).select("a", "b")
+        links = _join_full_lists(new if links is None else links.union(new), vectors, width, threshold, size,
+                                 1000 * seed, miss=0.002)
+        links = stored(links.distinct(), "found-links")
+        if audit(links, vectors, threshold) >= least_recall:
             break
     else:
-        warnings.warn(f"{most_searches} searches found {share:.3f} of the links of the audited vectors")
+        raise RuntimeError(f"{MOST_SEARCHES} searches left links of the audited vectors unfound")
+    groups = components(links)
+    groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "component")
+    counts = stored(_count_links(groups, vectors, threshold), "links")
     found = counts.join(groups, "id")
     return (rows.select("id").join(found, "id", "left").select(
         F.col("id").alias(id), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),

@@ -134,3 +134,19 @@ def test_vectors_link_as_by_brute_force(spark):
     expected = {i: (int(linked[i].sum()) - 1, int(component[i]), bool(component[i] == i)) for i in range(700)}
     assert got == expected | {700 + i: (0, 700 + i, True) for i in range(7)}
     assert neighbours.near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_the_descent_finds_links_that_the_first_graph_misses(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 32)  # as many hyperplanes as a large table has
+    draw = np.random.default_rng(9)
+    centres = draw.normal(size=(60, 64))
+    rows = [(i, (centres[i % 60] + draw.normal(size=64) * 0.3).tolist()) for i in range(900)]  # cosines around 0.92
+    vectors = neighbours.stored(spark.createDataFrame(rows, "id long, embedding array<double>").select(
+        "id", neighbours._unit(F.col("embedding")).alias("vector")), "test")
+    first = neighbours.stored(neighbours._first_graph(vectors, 900, 64, 0.9, 0.62, 10, 1, 0.4), "test")
+    graph = neighbours.stored(neighbours._best(first.union(neighbours._descend(first, vectors, 0.62, 10)), 10), "test")
+    alone, refined = ({(r.a, r.b) for r in g.where("cosine >= 0.9").collect()} for g in (first, graph))
+    matrix = np.array([r.vector for r in vectors.orderBy("id").collect()])
+    true = {(int(a), int(b)) for a, b in np.argwhere(matrix @ matrix.T >= 0.9) if a != b}
+    listed = sum(min(10, int(n)) for n in np.bincount([a for a, _ in true]))  # lists hold ten
+    assert len(alone & true) < 0.8 * listed and len(refined & true) > 0.95 * listed
