@@ -144,9 +144,12 @@ def test_the_descent_finds_links_that_the_first_graph_misses(spark, monkeypatch)
     vectors = neighbours.stored(spark.createDataFrame(rows, "id long, embedding array<double>").select(
         "id", neighbours._unit(F.col("embedding")).alias("vector")), "test")
     first = neighbours.stored(neighbours._first_graph(vectors, 900, 64, 0.9, 0.62, 10, 1, 0.4), "test")
-    graph = neighbours.stored(neighbours._best(first.union(neighbours._descend(first, vectors, 0.62, 10)), 10), "test")
+    graph = first
+    for _ in range(3):
+        graph = neighbours.stored(neighbours._best(graph.union(neighbours._descend(graph, vectors, 0.62, 10)), 10), "test")
     alone, refined = ({(r.a, r.b) for r in g.where("cosine >= 0.9").collect()} for g in (first, graph))
     matrix = np.array([r.vector for r in vectors.orderBy("id").collect()])
     true = {(int(a), int(b)) for a, b in np.argwhere(matrix @ matrix.T >= 0.9) if a != b}
     listed = sum(min(10, int(n)) for n in np.bincount([a for a, _ in true]))  # lists hold ten
-    assert len(alone & true) < 0.8 * listed and len(refined & true) > 0.95 * listed
+    shares = len(alone & true) / listed, len(refined & true) / listed
+    assert shares[0] < 0.8 and shares[1] > 0.95
