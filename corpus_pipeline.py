@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from eventmart.llm import language, minhash, mixing, packing, substrings
 from eventmart.llm.storage import stored
 
+#: Rows that Python workers get at once. Documents can be long, and executors hold several batches.
+BATCH_ROWS = 1000
+
 #: A text with a smaller share of known letter trigrams is in no language of the corpus.
 LEAST_KNOWN = 0.5
 
@@ -20,8 +23,10 @@ LEAST_KNOWN = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out texts in unknown languages or without letters; fill in missing languages.
 
-    Where no document has a language, nothing can be learned and all of them stay.
+    Where no document has a language, nothing can be learned and all of them stay. Limits the
+    batches of the session's Python workers, for this stage and the following ones.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     model = language.fit(*language.training_rows(docs))
     if not model.labels:
         return docs
