@@ -65,8 +65,13 @@ def _compare(df: DataFrame, key: str, least: float, size: int) -> DataFrame:
 
 
 def _best(pairs: DataFrame, size: int) -> DataFrame:
-    """The ``size`` nearest neighbours found for each vector."""
-    return (pairs.groupBy("a").agg(F.slice(F.reverse(F.array_sort(F.collect_set(F.struct("cosine", "b")))), 1, size)
+    """The ``size`` nearest neighbours found for each vector.
+
+    A pair that was compared twice can differ in the last digits, which are cut off, so that no
+    neighbour takes two places of a list.
+    """
+    cosine = (F.floor(F.col("cosine") * 1e12) / 1e12).alias("cosine")
+    return (pairs.groupBy("a").agg(F.slice(F.reverse(F.array_sort(F.collect_set(F.struct(cosine, "b")))), 1, size)
                                    .alias("list"))
             .select("a", F.inline("list")).select("a", "b", "cosine"))
 
