@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from eventmart.llm import language, minhash, mixing, packing, substrings
 from eventmart.llm.storage import stored
 
-#: Rows that Python workers get at once. Documents can be long, and executors hold several batches.
+#: Rows and bytes that Python workers get at once. Documents can be long, and executors hold several batches.
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
 
 #: A text with a smaller share of known letter trigrams is in no language of the corpus.
 LEAST_KNOWN = 0.5
@@ -27,6 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     batches of the session's Python workers, for this stage and the following ones.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     model = language.fit(*language.training_rows(docs))
     if not model.labels:
         return docs
