@@ -83,7 +83,7 @@ def _band_hasher(size: int, bands: int, rows: int):
     @F.arrow_udf("array<bigint>")
     def band_keys(text: pa.Array) -> pa.Array:
         parts = []
-        for a, b in arrays.slices(text, 2 << 20, (1 << 22) // (bands * rows)):
+        for a, b in arrays.slices(text, 1 << 20, (1 << 22) // (bands * rows)):
             document, hashes, counts = _shingles(text[a:b], size)
             filled = np.bincount(document, minlength=b - a) > 0
             # Without repeats all weights are one, and the second set of bands would be the first.
