@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions import WHITESPACE_CLASS, parse_event_date, parse_number, \
-    strip_whitespace
+from eventmart.functions import WHITESPACE_CLASS, exact, exact_total, parse_event_date, \
+    parse_number, strip_whitespace
 from eventmart.functions.columns import ISO_DATE_PATTERN, US_DATE_PATTERN
 from eventmart.sources.readers import SCANNED_REPORTS_CTE, SCANNED_UPLOADS_CTE
 
@@ -164,6 +164,29 @@ def clean_for_export(scanned: DataFrame) -> DataFrame:
     )
 
 
+def explain_total_gap(scanned: DataFrame) -> DataFrame:
+    """Per country, what lies between the totals of people laid off that the two profiles give.
+
+    ``analysis_total`` = ``export_total`` - ``repeated`` + ``not_exported`` + ``fractions``: profile
+    A counts repeated reports once, keeps reports without a valid date, and keeps parts of a person.
+    Countries are stripped; a missing one is ``'Unknown'``. Repeated reports meet in the one shuffle
+    of whole rows that profile A needs too, and both profiles are read off its result.
+    """
+    once = scanned.groupBy(*scanned.columns).agg(F.count(F.lit(1)).alias("times")).transform(drop_all_null, METRICS)
+    total, whole = F.col("total_laid_off"), F.col("total_laid_off").try_cast("bigint")
+    exported = parse_event_date("date").isNotNull() & whole.isNotNull()
+    parts = {
+        "analysis_total": total,
+        "export_total": F.when(exported, whole.cast("double") * F.col("times")),
+        "repeated": F.when(exported, whole.cast("double") * (F.col("times") - 1)),
+        "not_exported": F.when(~exported, total),
+        "fractions": F.when(exported, exact(total) - whole),
+    }
+    country = strip_whitespace(F.coalesce("country", F.lit("Unknown")))
+    return (once.select(country.alias("country"), *[part.alias(name) for name, part in parts.items()])
+            .groupBy("country").agg(*[F.coalesce(exact_total(name), F.lit(0.0)).alias(name) for name in parts]))
+
+
 UPLOAD_COLUMNS = (
     "company", "location_hq", "industry", "country", "stage", "date", "total_laid_off",
     "percentage_laid_off", "funds_raised", "notes", "uploaded_at", "year", "month",
@@ -252,3 +275,18 @@ CLEAN_UPLOADS_FOR_EXPORT_SQL = (
     f"WITH {SCANNED_UPLOADS_CTE}, {CLEAN_UPLOADS_CTE}\nSELECT {', '.join(UPLOAD_COLUMNS)} "
     "FROM clean_uploads"
 )
+
+EXPLAIN_TOTAL_GAP_SQL = f"""WITH {SCANNED_REPORTS_CTE}, {CLEAN_A_CTE}, {CLEAN_B_CTE},
+{_sql_clean_b("once", "(SELECT DISTINCT * FROM scanned)", "location", "funds_raised_millions", "source", "date_added")},
+parts AS (
+  SELECT country, total_laid_off AS analysis_total, 0 AS export_total, 0 AS repeated,
+    CASE WHEN date IS NULL OR TRY_CAST(trunc(total_laid_off) AS BIGINT) IS NULL THEN total_laid_off END AS not_exported,
+    CASE WHEN date IS NOT NULL AND TRY_CAST(trunc(total_laid_off) AS BIGINT) IS NOT NULL
+      THEN total_laid_off - trunc(total_laid_off) END AS fractions
+  FROM clean_a
+  UNION ALL SELECT {_sql_strip("country")}, 0, total_laid_off, total_laid_off, 0, 0 FROM clean_b
+  UNION ALL SELECT {_sql_strip("country")}, 0, 0, -total_laid_off, 0, 0 FROM once
+)
+SELECT country, {", ".join(f"CAST(coalesce(sum({c}), 0) AS DOUBLE) AS {c}" for c in (
+    "analysis_total", "export_total", "repeated", "not_exported", "fractions"))}
+FROM parts GROUP BY country"""

@@ -1,4 +1,4 @@
-"""Questions about the reports themselves: late rows, spellings, rounds, missing dimensions.
+"""Questions about the reports themselves: late rows, spellings, rounds, missing values.
 
 All of them group by company, country or month with partial aggregation, so a company that
 holds a tenth of all rows, or a country that holds half, is reduced before any shuffle.
@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import exact_total, strip_whitespace, utc_date
+from eventmart.operators.clean import CLEAN_A_CTE
 from eventmart.operators.shapes import join_groups
+from eventmart.sources.readers import SCANNED_REPORTS_CTE
+from eventmart.sources.workspace import checkpointed
 
 #: Other names of countries, after stripping and lower-casing.
 COUNTRY_ALIASES = {"usa": "united states", "u.s.": "united states", "uk": "united kingdom"}
@@ -93,3 +96,54 @@ def infer_unknown_dimensions(clean_b: DataFrame) -> DataFrame:
         "company", columns["industry"].alias("industry"), columns["country"].alias("country"), "date",
         "total_laid_off", columns["industry_inferred"].alias("industry_inferred"),
         columns["country_inferred"].alias("country_inferred"))
+
+
+def estimate_missing_counts(clean_a: DataFrame) -> DataFrame:
+    """Dated events; a missing head count is estimated from the percentage and the company's size.
+
+    An event with a head count above 0 and a usable percentage (above 0, at most 1) shows the size
+    of its company on that date. An event with a usable percentage only takes the size shown nearest
+    in days; ties go to the earlier date, then to the smallest size. ``estimated`` marks these rows.
+    A company that never shows its size, or has no name, keeps its missing counts.
+
+    Sizes are looked up among the dates of a company, one row for each calendar day at most, so
+    a company with very many events is no larger a group than its calendar.
+    """
+    share, total = F.col("percentage_laid_off"), F.col("total_laid_off")
+    usable = F.coalesce((share > 0) & (share <= 1), F.lit(False))
+    events = checkpointed(clean_a.where("date is not null").select(
+        "company", "industry", "country", "date", "total_laid_off", "percentage_laid_off"))
+    days = events.where(usable & F.col("company").isNotNull()).groupBy("company", "date").agg(
+        F.min(F.when(total > 0, total / share)).alias("size"), F.count_if(total.isNull()).alias("asking"))
+
+    shown = F.when(F.col("size").isNotNull(), F.struct("date", "size"))
+    company = Window.partitionBy("company")
+    sized = days.withColumns({"before": F.last(shown, True).over(company.orderBy("date")),
+                              "after": F.last(shown, True).over(company.orderBy(F.desc("date")))})
+    later = F.datediff("after.date", "date") < F.datediff("date", "before.date")
+    nearest = (sized.where("asking > 0")
+               .select("company", "date", F.when(later | F.col("before").isNull(), F.col("after.size"))
+                       .otherwise(F.col("before.size")).alias("size")).where("size is not null"))
+    estimated = usable & total.isNull() & F.col("size").isNotNull()
+    return join_groups(events, nearest, ["company", "date"], "left").select(
+        "company", "industry", "country", "date",
+        F.when(estimated, F.col("size") * share).otherwise(total).alias("total_laid_off"),
+        "percentage_laid_off", estimated.alias("estimated"))
+
+
+# Equivalent SQL (DuckDB dialect): every event without a count meets every size of its company.
+ESTIMATE_MISSING_COUNTS_SQL = f"""WITH {SCANNED_REPORTS_CTE}, {CLEAN_A_CTE},
+dated AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, company, industry, country, date, total_laid_off, percentage_laid_off,
+    coalesce(percentage_laid_off > 0 AND percentage_laid_off <= 1, false) AS usable
+  FROM clean_a WHERE date IS NOT NULL
+),
+nearest AS (
+  SELECT a.id, s.total_laid_off / s.percentage_laid_off AS size
+  FROM dated AS a JOIN dated AS s ON a.company = s.company
+  WHERE a.usable AND a.total_laid_off IS NULL AND s.usable AND s.total_laid_off > 0
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY abs(a.date - s.date), s.date, size) = 1
+)
+SELECT company, industry, country, date, coalesce(total_laid_off, size * percentage_laid_off) AS total_laid_off,
+  percentage_laid_off, size IS NOT NULL AS estimated
+FROM dated LEFT JOIN nearest USING (id)"""

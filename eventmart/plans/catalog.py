@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import charts, clean, events, headline, marts, matching, measures, profile, \
-    quality, reports, slicers, views
-from eventmart.plans import jobs, refresh
+from eventmart.operators import charts, clean, events, headline, levels, marts, matching, measures, \
+    profile, quality, reports, slicers, views
+from eventmart.plans import jobs, refresh, star
 from eventmart.sources.workspace import scratch_path, stored_path
 from eventmart.sources import readers, sinks
 from eventmart.streaming import ingest
@@ -578,6 +578,21 @@ def infer_unknown_dimensions(spark, data_dir):
     return quality.infer_unknown_dimensions(_clean_b(spark, data_dir))
 
 
+def estimate_missing_counts(spark, data_dir):
+    """Dated events with missing head counts estimated from the percentage and the company's size."""
+    return quality.estimate_missing_counts(_clean_a(spark, data_dir))
+
+
+def explain_total_gap(spark, data_dir):
+    """Per country, why the analysis and the export give different totals."""
+    return clean.explain_total_gap(_scanned(spark, data_dir))
+
+
+def turning_points(spark, data_dir):
+    """Periods in which an industry's monthly layoffs kept one level."""
+    return levels.turning_points(_clean_b(spark, data_dir))
+
+
 # Event lists ----------------------------------------------------------------
 
 def _replaced(spark, data_dir, name, df):
@@ -613,3 +628,9 @@ def sliced_company_rankings(spark, data_dir):
 def match_uploads(spark, data_dir):
     """Each uploaded event with the nearest report of its company within a week."""
     return matching.matched_uploads(clean_uploads_for_export(spark, data_dir), _clean_b(spark, data_dir))
+
+
+def build_star_schema(spark, data_dir):
+    """Events stored with linked tables of their names, and read back with one spelling of each."""
+    path = stored_path(spark, "star", reports_path(data_dir))
+    return star.named_events(star.build_star_schema(spark, _clean_b(spark, data_dir), path))

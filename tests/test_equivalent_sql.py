@@ -10,8 +10,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from eventmart.operators import charts, clean, headline, marts, measures, profile, reports, \
-    slicers, views
+from eventmart.operators import charts, clean, headline, marts, measures, profile, quality, \
+    reports, slicers, views
 from eventmart.plans import catalog
 from eventmart.sources import readers
 
@@ -19,6 +19,8 @@ CASES = {
     "scan_reports": readers.SCAN_REPORTS_SQL,
     "clean_for_analysis": clean.CLEAN_FOR_ANALYSIS_SQL,
     "clean_for_export": clean.CLEAN_FOR_EXPORT_SQL,
+    "explain_total_gap": clean.EXPLAIN_TOTAL_GAP_SQL,
+    "estimate_missing_counts": quality.ESTIMATE_MISSING_COUNTS_SQL,
     "clean_uploads_for_export": clean.CLEAN_UPLOADS_FOR_EXPORT_SQL,
     "run_analysis": clean.CLEAN_FOR_ANALYSIS_SQL,
     "run_export": marts.RUN_EXPORT_SQL,
