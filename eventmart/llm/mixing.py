@@ -7,8 +7,8 @@ than their target keep everything, and the others fill the budget in proportion
 factor of its combination is each document's probability to stay; a hash of its content
 decides, so that a repeated run takes the same documents.
 
-Only the table of combinations reaches the driver. Its size is that of the vocabularies for
-which targets are set, not that of the corpus.
+A table of combinations of known size is raked on the driver. A larger one, as from very many
+sources, stays distributed, and each step is an aggregate by one dimension and a join with it.
 """
 
 from __future__ import annotations
@@ -17,13 +17,17 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm import arrays
+from eventmart.llm.storage import stored
+from eventmart.operators.shapes import join_groups
 
 #: Bytes from which on a word can be the key term of a text.
 _LONG = 5
+#: Combinations up to which the driver rakes, and which a broadcast may hold.
+MOST_LOCAL = 100_000
 
 
 def with_topic(df: DataFrame, text: str = "text", topics: int = 12) -> DataFrame:
@@ -103,6 +107,66 @@ def rake(codes: np.ndarray, tokens: np.ndarray, targets: Sequence[np.ndarray],
     return factors
 
 
+def _rake_locally(cells: DataFrame, names: Sequence[str], targets: Sequence[Mapping[str, float] | None],
+                  power: float, budget: float) -> DataFrame:
+    """``cells`` with ``probability``, worked out on the driver."""
+    table = cells.toPandas()
+    size = table["size"].to_numpy(float)
+    codes, wanted = [], []
+    for name, given in zip(names, targets):
+        code, values = table[name].factorize(sort=True)
+        sizes = np.bincount(code, size, len(values))
+        share = tempered(sizes, power) if given is None else np.array([given.get(v, 0.0) for v in values])
+        codes.append(code)
+        wanted.append(within_reach(sizes, share, budget))
+    table["probability"] = rake(np.stack(codes, 1), size, wanted) if len(table) else size
+    return F.broadcast(cells.sparkSession.createDataFrame(
+        pa.Table.from_pandas(table[[*names, "size", "probability"]], preserve_index=False)))
+
+
+def _wanted(cells: DataFrame, name: str, given: Mapping[str, float] | None, power: float, budget: float) -> DataFrame:
+    """Each value of one dimension with its ``wanted`` sum: in proportion to its share, but never above its size."""
+    sizes = cells.groupBy(name).agg(F.sum("size").alias("sum"))
+    if given is None:
+        sizes = sizes.withColumn("share", F.when(F.col("sum") > 0, F.pow("sum", F.lit(power))).otherwise(0.0))
+    else:
+        asked = cells.sparkSession.createDataFrame(list(given.items()), f"{name} string, share double")
+        sizes = sizes.join(asked, name, "left").fillna(0.0, ["share"])
+    sizes = stored(sizes, "sizes")
+    level, full = 0.0, F.col("sum") <= F.col("share") * F.lit(0.0)
+    while True:  # values that are smaller than their part leave the rest to the others
+        taken, open_ = sizes.agg(F.sum(F.when(full & (F.col("share") > 0), F.col("sum"))),
+                                 F.sum(F.when(~full, F.col("share")))).first()
+        if not open_ or (budget - (taken or 0.0)) / open_ <= level:
+            break
+        level = (budget - (taken or 0.0)) / open_
+        full = F.col("sum") <= F.col("share") * F.lit(level)
+    reach = F.when(F.col("share") > 0, F.least("sum", F.col("share") * level if open_ else F.col("sum"))).otherwise(0.0)
+    return stored(sizes.select(name, reach.alias("wanted")), "wanted")
+
+
+def _rake_distributed(cells: DataFrame, names: Sequence[str], targets: Sequence[Mapping[str, float] | None],
+                      power: float, budget: float, tolerance: float = 1e-4, most_rounds: int = 50) -> DataFrame:
+    """``cells`` with ``probability``, by aggregates and joins alone.
+
+    Ends when the sums of each dimension are off by ``tolerance`` of all tokens in total.
+    """
+    wanted = [_wanted(cells, name, given, power, budget) for name, given in zip(names, targets)]
+    raked = cells.withColumn("probability", F.lit(1.0))
+    for _ in range(most_rounds):
+        off = 0.0
+        for name, target in zip(names, wanted):
+            reached = stored(raked.groupBy(name).agg(F.sum(F.col("size") * F.col("probability")).alias("reached"))
+                             .join(target, name), "reached")
+            off = max(off, reached.agg(F.sum(F.abs(F.col("reached") - F.col("wanted")))).first()[0] or 0.0)
+            step = F.coalesce(F.try_divide("wanted", "reached"), F.lit(1.0))
+            raked = stored(join_groups(raked, reached.select(name, step.alias("step")), [name]).select(
+                *names, "size", F.least(F.col("probability") * F.col("step"), F.lit(1.0)).alias("probability")), "raked")
+        if off <= tolerance:
+            break
+    return raked
+
+
 def mixed(df: DataFrame, dimensions: Sequence[str] = ("source", "lang", "topic"), tokens: str = "tokens",
           targets: Mapping[str, Mapping[object, float]] | None = None, power: float = 0.5,
           budget: float = 0.8) -> DataFrame:
@@ -111,33 +175,50 @@ def mixed(df: DataFrame, dimensions: Sequence[str] = ("source", "lang", "topic")
     The sample holds about ``budget`` of all tokens. ``targets`` gives the wanted share of each
     value of a dimension; values left out get none. A dimension without targets gets its present
     token shares raised to ``power``, which makes large values smaller without levelling them.
+    ``reached_shares`` tells how near the sample comes to all this.
 
     A null is a value like any other. Equal rows are all kept or all left out. Rows without
     tokens take the probability of their combination (1 where nobody there has tokens). Input
     columns named like the two new ones are replaced. An empty table gives none.
     """
-    keys = [F.col(f"`{c}`").cast("string") for c in dimensions]
-    names = [f"__{i}" for i in range(len(keys))]
-    cells = df.groupBy(*[k.alias(n) for k, n in zip(keys, names)]).agg(F.sum(f"`{tokens}`").alias("n")).toPandas()
-    size = cells["n"].fillna(0).to_numpy(float)
-    size = size / max(size.sum(), 1.0)
-    codes, wanted = [], []
-    for dimension, name in zip(dimensions, names):
-        values = sorted(cells[name].unique(), key=lambda v: (v is None, v or ""))
-        code = cells[name].map({v: i for i, v in enumerate(values)}).to_numpy(int)
-        given = (targets or {}).get(dimension)
-        share = (np.array([given.get(v, 0.0) for v in values]) if given
-                 else tempered(np.bincount(code, size, len(values)), power))
-        codes.append(code)
-        wanted.append(within_reach(np.bincount(code, size, len(values)), share, budget))
-    chance = rake(np.stack(codes, 1), size, wanted) if len(cells) else size
-    chance = np.where(size > 0, chance, 1.0)
-    table = dict(zip(map(tuple, cells[names].astype(object).where(cells[names].notna(), None).to_numpy()), chance))
+    names = [f"__{i}" for i in range(len(dimensions))]
+    rows = df.select("*", *[_key(d).alias(n) for d, n in zip(dimensions, names)])
+    cells = stored(rows.groupBy(*names).agg(F.coalesce(F.sum(f"`{tokens}`").cast("double"), F.lit(0.0)).alias("n")), "cells")
+    count, total = cells.agg(F.count(F.lit(1)), F.sum("n")).first()
+    cells = cells.select(*names, (F.col("n") / max(total or 0.0, 1.0)).alias("size"))
+    given = [None if not (targets or {}).get(d) else
+             {"" if v is None else f"={v}": float(share) for v, share in targets[d].items()} for d in dimensions]
+    fit = _rake_locally if count <= MOST_LOCAL else _rake_distributed
+    chance = F.when(F.col("size") > 0, F.col("probability")).otherwise(1.0)
+    chances = fit(cells, names, given, power, budget).select(*names, chance.alias("__chance"))
+    joined = rows.join(chances, names) if count <= MOST_LOCAL else join_groups(rows, chances, names)
+    drawn = F.pmod(F.xxhash64(F.lit(11), *[F.col(f"`{c}`") for c in df.columns]), F.lit(1 << 40)) / (1 << 40)
+    return (joined.withColumn("__drawn", drawn).withColumn("probability", F.col("__chance"))
+            .withColumn("kept", F.col("__drawn") < F.col("__chance")).drop("__drawn", "__chance", *names))
 
-    @F.arrow_udf("double")
-    def probability(*columns: pa.Array) -> pa.Array:
-        return pa.array([table[key] for key in zip(*(c.to_pylist() for c in columns))], pa.float64())
 
-    drawn = F.pmod(F.xxhash64(F.lit(11), *[F.col(f"`{c}`") for c in df.columns]), F.lit(1 << 40)) / (1 << 40)
-    return (df.withColumn("__drawn", drawn).withColumn("probability", probability(*keys))
-            .withColumn("kept", F.col("__drawn") < F.col("probability")).drop("__drawn"))
+def _key(dimension: str) -> Column:
+    """A value as text that is never null, so that joins find it: empty for null, else behind an equals sign."""
+    return F.coalesce(F.concat(F.lit("="), F.col(f"`{dimension}`").cast("string")), F.lit(""))
+
+
+def reached_shares(sample: DataFrame, dimension: str, targets: Mapping[object, float] | None = None,
+                   tokens: str = "tokens") -> DataFrame:
+    """How near a result of ``mixed`` comes to its targets: one row per value of ``dimension``.
+
+    ``before``, ``expected`` and ``sampled`` are shares of the tokens of all rows, of the mean
+    sample and of this sample; ``target`` is the share asked for, null where none was. A value
+    that has too few tokens, or none, stays below its target. Values with a target but no rows are listed too.
+    """
+    n = F.coalesce(F.col(f"`{tokens}`"), F.lit(0))
+    sums = sample.groupBy(F.col(f"`{dimension}`").cast("string").alias("value")).agg(
+        F.sum(n).alias("a"), F.sum(n * F.col("probability")).alias("b"), F.sum(F.when(F.col("kept"), n)).alias("c"))
+    total = sums.agg(*[F.sum(c).alias(f"all_{c}") for c in "abc"])
+    asked = sample.sparkSession.createDataFrame(
+        [(None if v is None else str(v), float(share)) for v, share in (targets or {}).items()],
+        "asked string, target double")
+    shares = [F.coalesce(F.try_divide(c, f"all_{c}"), F.lit(0.0)).alias(name)
+              for c, name in zip("abc", ("before", "expected", "sampled"))]
+    return (sums.withColumn("found", F.lit(True)).join(asked, F.col("value").eqNullSafe(F.col("asked")), "full")
+            .crossJoin(F.broadcast(total))
+            .select(F.when(F.col("found"), F.col("value")).otherwise(F.col("asked")).alias("value"), "target", *shares))

@@ -1,13 +1,14 @@
 """Near-duplicate embeddings from a refined neighbour graph.
 
 Neighbour descent: a first graph comes from random hyperplanes, which put similar vectors into
-the same small block with known chance. It is cheap and misses many links. Then neighbours of neighbours are compared, round after
-round, because a neighbour's neighbour is likely to be one too; better ones replace the worst of
-a list. Only vectors within twice the angle of a link can lead to one, so the others are not
-followed. Lists that end up saturated, full of links, are enlarged to the whole group that their
-links connect, and there every link is counted exactly. Their vectors then look for neighbours
-outside their own group, until no group has a link to another. An audit compares a sample of
-vectors with all others; while it finds that links are missing, another search starts from a new first graph.
+the same small block with known chance. It is cheap and misses many links. Then neighbours of
+neighbours are compared, round after round, because a neighbour's neighbour is likely to be one
+too; better ones replace the worst of a list. Only vectors within twice the angle of a link can
+lead to one, so the others are not followed. Lists that end up saturated, full of links, are
+enlarged to the whole group that their links connect, and there every link is counted exactly.
+Their vectors then look for neighbours outside their own group, until no group has a link to
+another. An audit compares a sample of vectors with all others; while it finds that links are
+missing, another search starts from a new first graph.
 
 A group of very many similar vectors is never paired off: members so close to a common vector
 that any two of them must be linked are counted without a comparison.
@@ -199,30 +200,22 @@ def audit(links: DataFrame, vectors: DataFrame, threshold: float, sample: int =
 
 
 def _unit(column: Column) -> Column:
-    """A vector scaled to length one in double precision; null if it has none."""
+    """A vector scaled to length one in double precision; null if it has none.
+
+    Components whose squares would leave the range of a double are divided by the largest first.
+    """
     values = F.transform(column, lambda x: x.cast("double"))
+    largest = F.array_max(F.transform(values, F.abs))
+    values = F.when(largest.between(1e-100, 1e100), values).otherwise(
+        F.transform(values, lambda x: F.try_divide(x, largest)))
     length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda a, x: a + x * x))
     usable = (length > 0) & (length < float("inf"))  # false for null and NaN components too
     return F.when(usable, F.transform(values, lambda x: x / length))
 
 
-def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "embedding",
-                           threshold: float = 0.9, size: int = 10, least_recall: float = 0.98) -> DataFrame:
-    """One row per row of ``df``: its id, ``n_links``, ``component_id`` and ``kept``.
-
-    Vectors are linked at a cosine of ``threshold`` or more. ``component_id`` is the smallest id
-    reachable by links, ``kept`` marks the vector that has it. Vectors that are null, empty, zero
-    or hold null or non-finite components link with nothing, and so do those whose length differs
-    from that of most. Searches go on until an audit finds ``least_recall`` of the links. An id that repeats counts once, with the smallest of its vectors; a row
-    without an id has no component. Other columns are ignored; an empty table gives none.
-    """
-    rows = df.select(F.col(f"`{id}`").alias("id"), _unit(F.col(f"`{embedding}`")).alias("vector"))
-    vectors = rows.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
-    widths = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width, n = (widths["width"], widths["count"]) if widths else (1, 0)
-    vectors = stored(vectors.where(F.size("vector") == width), "vectors")
+def _linked(vectors: DataFrame, n: int, width: int, threshold: float, size: int, least_recall: float) -> DataFrame:
+    """``id``, links ``n`` and ``component`` of those of ``n`` vectors of one length that have links."""
     least = max(0.0, 2 * threshold ** 2 - 1)
-
     links = None
     for seed in range(1, MOST_SEARCHES + 1):
         graph = stored(_best(_first_graph(vectors, n, width, threshold, least, size, seed, FIRST_MISS), size), "graph")
@@ -243,8 +236,28 @@ def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "
         raise RuntimeError(f"{MOST_SEARCHES} searches left links of the audited vectors unfound")
     groups = components(links)
     groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "component")
-    counts = stored(_count_links(groups, vectors, threshold), "links")
-    found = counts.join(groups, "id")
+    return stored(_count_links(groups, vectors, threshold), "links").join(groups, "id")
+
+
+def near_duplicate_vectors(df: DataFrame, id: str = "vec_id", embedding: str = "embedding",
+                           threshold: float = 0.9, size: int = 10, least_recall: float = 0.98) -> DataFrame:
+    """One row per row of ``df``: its id, ``n_links``, ``component_id`` and ``kept``.
+
+    Vectors of the same length are linked at a cosine of ``threshold`` or more; each length that
+    several vectors have gets a search of its own, which goes on until an audit finds
+    ``least_recall`` of the links. ``component_id`` is the smallest id reachable by links, ``kept``
+    marks the vector that has it. Vectors that are null, empty, zero or hold null or non-finite
+    components link with nothing. An id that repeats counts once, with the smallest of its vectors;
+    a row without an id has no component. Other columns are ignored; an empty table gives none.
+    """
+    rows = df.select(F.col(f"`{id}`").alias("id"), _unit(F.col(f"`{embedding}`")).alias("vector"))
+    vectors = stored(rows.where("id is not null and vector is not null").groupBy("id").agg(
+        F.min("vector").alias("vector")), "vectors")
+    lengths = vectors.groupBy(F.size("vector").alias("width")).count().where("count > 1").collect()
+    found = df.sparkSession.createDataFrame([], "id bigint, n bigint, component bigint")
+    for width, n in lengths:
+        found = found.unionByName(
+            _linked(vectors.where(F.size("vector") == width), n, width, threshold, size, least_recall))
     return (rows.select("id").join(found, "id", "left").select(
         F.col("id").alias(id), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),

@@ -289,6 +289,21 @@ def test_raking_meets_the_targets(spark):
     assert abs((out.kept * out.tokens).sum() / out.tokens.sum() - 0.5) < 0.05
 
 
+def test_raking_is_the_same_for_tables_that_stay_distributed(spark, monkeypatch):
+    draw = random.Random(12)
+    rows = [(i, draw.choice(["big"] * 8 + ["s", None]), draw.choice("xyz"), draw.choice([None, 0, 5, 9])) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, source string, lang string, tokens long")
+    targets = {"lang": {"x": 0.2, "y": 0.8, "absent": 0.1}}
+    local = {r.id: r.probability for r in mixing.mixed(df, ("source", "lang"), targets=targets, budget=0.4).collect()}
+    monkeypatch.setattr(mixing, "MOST_LOCAL", 0)
+    sample = mixing.mixed(df, ("source", "lang"), targets=targets, budget=0.4)
+    assert {r.id: r.probability for r in sample.collect()} == pytest.approx(local, abs=1e-3)
+    shares = {r.value: r for r in mixing.reached_shares(sample, "lang", targets["lang"]).collect()}
+    assert set(shares) == {"x", "y", "z", "absent"} and shares["z"].expected == 0 and shares["z"].target is None
+    assert shares["absent"].expected == 0 and shares["absent"].target == 0.1
+    assert shares["y"].expected == pytest.approx(0.8, abs=1e-3)
+
+
 def test_empty_tables_give_empty_results(documents):
     none = documents.where("doc_id < 0")
     model = language.fit(*language.training_rows(none, lang="n_words"))

@@ -136,6 +136,15 @@ def test_vectors_link_as_by_brute_force(spark):
     assert neighbours.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_link_with_those_of_their_own_length(spark):
+    long, short = [3.0, 4.0, 0.0], [1.0, 1.0]
+    rows = [(0, long), (1, short), (2, [3.0, 4.1, 0.0]), (3, [1e300, 1e300]), (4, [1e-300, 1e-300]), (5, [3.0, 4.0]),
+            (6, [3.0, 4.0, 0.0, 0.0]), (7, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.near_duplicate_vectors(df).collect()}
+    assert got == {0: (1, 0), 2: (1, 0), 1: (3, 1), 3: (3, 1), 4: (3, 1), 5: (3, 1), 6: (0, 6), 7: (0, 7)}
+
+
 def test_the_descent_finds_links_that_the_first_graph_misses(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 32)  # as many hyperplanes as a large table has
     draw = np.random.default_rng(9)
