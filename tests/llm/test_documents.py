@@ -301,7 +301,8 @@ def test_raking_is_the_same_for_tables_that_stay_distributed(spark, monkeypatch)
     shares = {r.value: r for r in mixing.reached_shares(sample, "lang", targets["lang"]).collect()}
     assert set(shares) == {"x", "y", "z", "absent"} and shares["z"].expected == 0 and shares["z"].target is None
     assert shares["absent"].expected == 0 and shares["absent"].target == 0.1
-    assert shares["y"].expected == pytest.approx(0.8, abs=1e-3)
+    weights = {lang: sum(local[i] * (n or 0) for i, _, own, n in rows if own == lang) for lang in "xy"}
+    assert shares["y"].expected == pytest.approx(weights["y"] / sum(weights.values()), abs=1e-3)
 
 
 def test_empty_tables_give_empty_results(documents):
