@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import strip_whitespace
 from eventmart.operators.shapes import join_groups
+from eventmart.sources.workspace import checkpointed
 
 #: Shorter names have too many others within one typing error.
 LEAST_CHARACTERS = 5
@@ -21,26 +22,16 @@ def folded(name: Column | str) -> Column:
     return F.lower(strip_whitespace(name))
 
 
-def _typing_keys(name: Column) -> Column:
-    """Keys of a name: a name one typing error away has the same ``key``, under the ``side`` in ``wants``.
+def _shortened(names: DataFrame) -> DataFrame:
+    """Each name whole, as ``place`` 0, and without the character at each ``place``, which is its ``letter``.
 
-    Both names leave the same text when one character is taken out: a replaced one at the same place
-    in both, swapped ones next to each other, an added one only in the longer name.
+    Checksums stand for the texts, two of them, for a name has as many texts as characters.
     """
-    def entry(left: Column, what: str, place: Column, letter: Column, side: int, wants: int) -> Column:
-        # Two checksums, for a name has as many such texts as characters.
-        parts = (left, F.lit(what), place, letter)
-        return F.struct(F.xxhash64(*parts).alias("key"), F.xxhash64(F.lit(1), *parts).alias("check"),
-                        F.lit(side).alias("side"), F.lit(wants).alias("wants"))
-
-    def without(i: Column) -> Column:
-        left = F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.char_length(name)))
-        letter, none = F.substring(name, i, F.lit(1)), F.lit("")
-        return F.array(entry(left, "replaced", i, none, 0, 0), entry(left, "swapped", i, letter, 0, 0),
-                       entry(left, "swapped", i - 1, letter, 0, 0), entry(left, "added", F.lit(0), none, 1, 2))
-
-    return F.concat(F.flatten(F.transform(F.sequence(F.lit(1), F.char_length(name)), without)),
-                    F.array(entry(name, "added", F.lit(0), F.lit(""), 2, 1)))
+    company, place = F.col("company"), F.col("place")
+    left = F.concat(F.substring(company, F.lit(1), place - 1), F.substring(company, place + 1, F.char_length(company)))
+    return (names.select("rank", "company", F.explode(F.sequence(F.lit(0), F.char_length(company))).alias("place"))
+            .select(F.xxhash64(left).alias("key"), F.hash(left).alias("check"), "rank", "place",
+                    F.when(place > 0, F.substring(company, place, F.lit(1))).otherwise("").alias("letter")))
 
 
 def misspelt_companies(events: DataFrame) -> DataFrame:
@@ -49,17 +40,28 @@ def misspelt_companies(events: DataFrame) -> DataFrame:
     Names are compared without outer white space and case. A typing error adds, removes or replaces one
     character or swaps two neighbours; both names have five characters or more. Names rank by their
     events, of equals the first in code-point order; ``usual_company`` may itself be listed.
+
+    Two such names leave the same text when one character is taken out: a replaced one at the same
+    place in both, swapped ones next to each other, an added one only in the longer name.
     """
     names = events.where("company is not null").groupBy(folded("company").alias("company")).agg(
         F.count(F.lit(1)).alias("layoff_events"), F.sum("total_laid_off").alias("total_laid_off"))
-    rank = F.struct((-F.col("layoff_events")).alias("n"), F.col("company").alias("company"))
-    keys = (names.where(F.char_length("company") >= LEAST_CHARACTERS)
-            .select(rank.alias("rank"), F.inline(_typing_keys(F.col("company")))))
-    # Only the most frequent name under a key matters, so names never meet in pairs.
-    best = keys.groupBy("key", "check", "side").agg(F.min("rank").alias("usual")).withColumnRenamed("side", "wants")
-    usual = (join_groups(keys, best, ["key", "check", "wants"]).where(F.col("usual") < F.col("rank"))
-             .groupBy(F.col("rank.company").alias("company")).agg(F.min("usual")["company"].alias("usual_company")))
-    return names.join(usual, "company").select("company", "usual_company", "layoff_events", "total_laid_off")
+    # Stored, so that a name keeps its number; texts then carry this number instead of the name.
+    ranked = checkpointed(names.orderBy(F.desc("layoff_events"), "company").withColumn("rank", F.monotonically_increasing_id()))
+
+    text = Window.partitionBy("key", "check")
+    shared = (_shortened(ranked.where(F.char_length("company") >= LEAST_CHARACTERS))
+              .withColumns({"first": F.min("rank").over(text), "last": F.max("rank").over(text)}).where("first < last"))
+    # Only the most frequent name counts, so names never meet in pairs.
+    whole = F.col("place") == 0
+    replaced = F.min("rank").over(Window.partitionBy("key", "check", "place"))
+    swapped = F.min("rank").over(Window.partitionBy("key", "check", "letter").orderBy("place").rangeBetween(-1, 1))
+    added = F.when(whole, F.min(F.when(~whole, F.col("rank"))).over(text)).otherwise(F.min(F.when(whole, F.col("rank"))).over(text))
+    usual = (shared.select("rank", F.least(replaced, swapped, added).alias("usual")).where("usual < rank")
+             .groupBy("rank").agg(F.min("usual").alias("usual")))
+    return (ranked.join(usual, "rank")
+            .join(ranked.select(F.col("rank").alias("usual"), F.col("company").alias("usual_company")), "usual")
+            .select("company", "usual_company", "layoff_events", "total_laid_off"))
 
 
 def matched_uploads(uploads: DataFrame, reports: DataFrame, days: int = 7) -> DataFrame:

@@ -41,6 +41,13 @@ def test_misspelt_names_equal_those_of_all_pairs(spark):
     assert len(expected) > 50 and {tuple(r) for r in got.collect()} == expected and got.count() == len(expected)
 
 
+def test_a_name_is_compared_by_few_narrow_rows(spark):
+    names = spark.createDataFrame([(7, "x" * 299 + "y")], "rank bigint, company string")
+    texts = matching._shortened(names)
+    assert texts.count() == 301 and texts.agg({"letter": "max"}).first()[0] == "y"
+    assert all(len(str(v)) <= 20 for row in texts.collect() for v in row)
+
+
 def nearest(upload, reports):
     name, date, total = upload
     if name is None:
