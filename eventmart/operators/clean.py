@@ -9,8 +9,7 @@ before stripping, so a whitespace-only value ends as ``''``, not ``'Unknown'``.
 
 Every step is a narrow transformation except ``drop_duplicate_rows``, the one
 shuffle of profile A. It hashes whole rows, so a company holding a large share of
-the rows still spreads over many partitions, and exact repeats collapse map-side
-before the shuffle.
+the rows still spreads over many partitions.
 """
 
 from __future__ import annotations
@@ -31,8 +30,12 @@ METRICS = ("total_laid_off", "percentage_laid_off")
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one row of each set of rows equal in every column; nulls compare equal."""
-    return df.dropDuplicates()
+    """Keep one row of each set of rows equal in every column; nulls compare equal.
+
+    Rows are first dealt out by their content. Few of them repeat, so looking for repeats in each
+    part of the input before that would hold nearly all its rows in memory, or spill them, for nothing.
+    """
+    return df.repartition(*df.columns).dropDuplicates()
 
 
 def drop_all_null(df: DataFrame, cols: Iterable[str] = METRICS) -> DataFrame:

@@ -348,3 +348,10 @@ def test_cleaning_counts_the_rows_that_each_step_removes(spark, scanned):
     rows = [tuple(r) for r in counts.rows(spark).collect()]
     assert rows == [("drop repeated rows", len(EDGE_ROWS), len(EDGE_ROWS) - 1, 1),
                     ("drop rows without metrics", len(EDGE_ROWS) - 1, kept, len(EDGE_ROWS) - 1 - kept)]
+
+
+def test_repeated_rows_are_sought_only_where_they_meet(spark):
+    rows = [(0.0, None), (-0.0, None), (float("nan"), "a"), (float("nan"), "a"), (None, "a"), (None, "a"), (None, None)]
+    once = clean.drop_duplicate_rows(spark.createDataFrame(rows, "number double, word string").repartition(7))
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert once.count() == 4 and "Aggregate" in plan and "Aggregate" not in plan.partition("Exchange")[2]
