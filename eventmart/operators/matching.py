@@ -72,7 +72,8 @@ def matched_uploads(uploads: DataFrame, reports: DataFrame, days: int = 7) -> Da
     without a fitting report have nulls, and one report may serve several uploads.
 
     First the nearest dates are found, of which an upload has two at most; then the nearest counts
-    on those dates, next to the upload's own in their order.
+    on those dates, next to the upload's own in their order. Joins are merges, for Spark guesses
+    sizes from compressed files and would send large tables through the driver.
     """
     key = ["name", "date", "total_laid_off"]
     named = uploads.select(folded("company").alias("name"), "company", "date", "total_laid_off")
@@ -80,13 +81,17 @@ def matched_uploads(uploads: DataFrame, reports: DataFrame, days: int = 7) -> Da
     known = reports.select(folded("company").alias("name"), F.col("date").alias("report_date"),
                            F.col("total_laid_off").alias("found")).where("name is not null").distinct()
 
-    offsets = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("away")
-    around = (asked.select("name", "date").distinct().select("name", "date", offsets)
-              .withColumn("report_date", F.date_add("date", F.col("away"))))
-    nearest = (around.join(known.select("name", "report_date").distinct(), ["name", "report_date"])
-               .groupBy("name", "date").agg(F.min(F.abs("away")).alias("away")))
+    # A company's dates stand in one order, no more than the calendar has; each sees the next report on both sides.
+    dates = (asked.select("name", "date", F.lit(None).cast("date").alias("report_date"), F.lit(True).alias("asked"))
+             .unionByName(known.select("name", F.col("report_date").alias("date"), "report_date", F.lit(False).alias("asked")))
+             .groupBy("name", "date").agg(F.max("report_date").alias("report_date"), F.max("asked").alias("asked")))
+    company = Window.partitionBy("name")
+    before = F.last("report_date", True).over(company.orderBy("date"))
+    after = F.last("report_date", True).over(company.orderBy(F.desc("date")))
+    nearest = (dates.withColumn("away", F.least(F.date_diff("date", before), F.date_diff(after, "date")))
+               .where(F.col("asked") & (F.col("away") <= days)).select("name", "date", "away"))
     both = F.explode(F.array_distinct(F.array(F.date_sub("date", F.col("away")), F.date_add("date", F.col("away")))))
-    wanted = join_groups(asked, nearest, ["name", "date"]).select(*key, both.alias("report_date"))
+    wanted = join_groups(asked, nearest.hint("merge"), ["name", "date"]).select(*key, both.alias("report_date"))
 
     # On each date counts of reports and uploads stand in one order; reports are seen from both sides.
     line = (wanted.withColumn("found", F.lit(None).cast("bigint"))
@@ -99,6 +104,6 @@ def matched_uploads(uploads: DataFrame, reports: DataFrame, days: int = 7) -> Da
     chosen = (line.withColumn("near", F.array(below, above)).where("date is not null")
               .select(*key, "report_date", F.explode("near").alias("found")).where("found is not null")
               .groupBy(*key).agg(F.min(F.struct(apart.alias("apart"), "report_date", "found")).alias("r")))
-    return join_groups(named, chosen, key, "left").select(
+    return join_groups(named, chosen.hint("merge"), key, "left").select(
         "company", "date", "total_laid_off", F.col("r.report_date").alias("report_date"),
         F.col("r.found").alias("report_total_laid_off"))

@@ -70,6 +70,13 @@ def test_uploads_get_the_nearest_of_all_reports(spark):
     assert Counter(map(tuple, got.collect())) == Counter((*u, *nearest(u, reports)) for u in uploads)
 
 
+def test_no_uploads_or_reports_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([("Acme", dt.date(2023, 2, 20), 5)], EVENTS)
+    got = matching.matched_uploads(rows, rows)
+    before = got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == 1 and "SortMergeJoin" in before and "Broadcast" not in before
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_stored_uploads_are_answered(spark, folder):
     columns = ["company", "date", "total_laid_off"]
